@@ -1,9 +1,22 @@
-"""A lookup join for keys that may be hot."""
+"""Lookup joins whose strategy does not rest on Spark's estimates."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A lookup of narrow rows, marked for broadcast if it proves to have at most ``max_rows``; else it is shuffled.
+
+    Spark takes the distinct values of a large table to be as large as the table. By the time it knows better, it
+    has begun to shuffle the other side of the join.
+    """
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column) -> DataFrame:

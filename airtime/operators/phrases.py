@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.text import holds_phrase, is_cleaned_form, words_of
+from airtime.functions.text import is_cleaned_form
 
 
 def match_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phrase: str) -> DataFrame:
     """One row for each row and each lexicon entry whose phrase occurs in its cleaned text as whole words.
 
-    Each distinct word of a text is looked up among the phrases' first words by an equi-join, and only those
-    candidates are compared in full, so the cost follows the texts and not the size of the lexicon. The key is a
-    64-bit hash because Spark probes numbers about twice as fast as strings; the comparison removes collisions.
-    Spark broadcasts the lexicon if it is under its size threshold and shuffles on the key if not. Works on streams.
+    Each word of a text is looked up among the phrases' first words by an equi-join, and only those candidates are
+    compared in full, so the cost follows the texts and not the size of the lexicon. The key is a 64-bit hash because
+    Spark probes numbers several times as fast as strings; the comparison removes collisions. Spark broadcasts the
+    lexicon if it is under its size threshold and shuffles on the key if not. Works on streams.
     """
-    anchored = lexicon.where(is_cleaned_form(F.col(phrase))).withColumn(
-        "_anchor", F.xxhash64(F.substring_index(phrase, " ", 1))
+    entries = lexicon.where(is_cleaned_form(F.col(phrase))).selectExpr(
+        "*", f"substring_index({phrase}, ' ', 1) AS _anchor"
     )
-    return (
-        rows.withColumn("_word", F.explode(F.array_distinct(words_of(text))))
-        .join(anchored, (F.xxhash64("_word") == F.col("_anchor")) & holds_phrase(text, phrase))
-        .drop("_word", "_anchor")
+    # An inner explode would make Spark add a filter that splits every text twice more.
+    words = rows.selectExpr("*", f"split({text}, ' ') AS _words").selectExpr(
+        "*", "posexplode_outer(_words) AS (_index, _word)"
     )
+    first_occurrence = F.expr(f"""
+        xxhash64(_word) = xxhash64(_anchor) AND array_position(_words, _anchor) = _index + 1
+        AND (_anchor = {phrase} OR contains(concat(' ', {text}, ' '), concat(' ', {phrase}, ' ')))
+    """)
+    return words.join(entries, first_occurrence).drop("_words", "_index", "_word", "_anchor")

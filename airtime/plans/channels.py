@@ -3,33 +3,36 @@
 The table grows with the deployment, so no lookup forces a broadcast: Spark chooses one while its size allows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.settings import DEFAULT_ACTION_TERMS, DEFAULT_INTERVAL_MIN, DEFAULT_VIDEOS_PER_CYCLE, UNKNOWN_DOMAIN
 
+_DEFAULT_TERMS = f"array({', '.join(map(repr, DEFAULT_ACTION_TERMS))})"
+_TERMS = f"if(size(vocabulario) > 0, array_except(vocabulario, array('', NULL)), {_DEFAULT_TERMS})"
+
 
 def active_channels(channels: DataFrame) -> DataFrame:
     """The channels that are not switched off, with their interval and cap filled in."""
     defaults = {"intervalo_min": DEFAULT_INTERVAL_MIN, "max_videos_por_ciclo": DEFAULT_VIDEOS_PER_CYCLE}
-    return channels.where(F.col("ativo").isNull() | F.col("ativo")).fillna(defaults)
+    return channels.where("ativo IS NOT FALSE").fillna(defaults)
 
 
-def default_terms() -> Column:
-    """The action terms of a channel that has none of its own."""
-    return F.split(F.lit(",".join(DEFAULT_ACTION_TERMS)), ",")
+def channel_terms(channels: DataFrame) -> DataFrame:
+    """Each channel's distinct, non-empty action ``terms``. A vocabulary without any element stands for the default."""
+    return channels.selectExpr("channel_id", f"{_TERMS} AS terms")
 
 
-def own_terms(channels: DataFrame) -> DataFrame:
-    """The distinct, non-empty ``terms`` of each channel whose vocabulary has any element."""
-    terms = F.array_distinct(F.filter("vocabulario", lambda term: term != ""))
-    return channels.where(F.size("vocabulario") > 0).select("channel_id", terms.alias("terms"))
+def all_terms(channels: DataFrame) -> DataFrame:
+    """Every ``termo`` that a configured or unknown channel may have, with repeats."""
+    defaults = channels.sparkSession.sql(f"SELECT explode({_DEFAULT_TERMS}) AS termo")
+    return defaults.union(channels.selectExpr("explode(vocabulario)"))
 
 
 def with_terms(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the action ``terms`` of each row's channel, whether that is active, switched off or unknown."""
-    return rows.join(own_terms(channels), "channel_id", "left").withColumn(
-        "terms", F.coalesce("terms", default_terms())
+    return rows.join(channel_terms(channels), "channel_id", "left").withColumn(
+        "terms", F.expr(f"coalesce(terms, {_DEFAULT_TERMS})")
     )
 
 

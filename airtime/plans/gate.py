@@ -3,37 +3,39 @@
 A term may run across segments, which suggests joining each video's text. That would shuffle all of Silver and put
 a whole video into one task. The text is instead reduced in three steps, each of which keeps every possible match:
 
-1. In the scan, a segment shrinks to its gist. Most hold no word of any term and only keep their place, as a bit.
-2. The gists of a block of neighbouring segments are joined in order and searched.
+1. The scan notes the terms that lie within a segment, and keeps the text of only the few *open* segments, which
+   begin or end with a word of a longer term. The others keep nothing but their place, as one bit.
+2. Within a block of neighbouring places the open segments are joined, with a blank for every other, and searched.
 3. The first and last few words of each block are joined and searched, for the terms that cross a block's edge.
+
+The scan looks for the terms of all channels, so that the channel table is joined to blocks and never to the text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.text import holds_phrase, is_cleaned_form, words_of
-from airtime.plans.channels import default_terms, own_terms, with_terms
+from airtime.operators.joins import broadcast_if_small
+from airtime.operators.phrases import match_phrases
+from airtime.plans.channels import all_terms, with_terms
 from airtime.plans.copies import COPY, of_latest_copy
 
+BLOCK_SIZE = 4096
 _OWNER = [*COPY, "channel_id"]
-_BLANK = "_"
-_MASK_SIZE_BITS = 6
-_BLOCK_SIZE_BITS = 12
 
 
 def video_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per video's current copy: its number of ``segments``, its ``terms``, those ``found``, and ``passes``."""
-    return _join_blocks(of_latest_copy(_search_blocks(silver, channels)))
+    return of_latest_copy(copy_terms(silver, channels))
 
 
 def copy_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
     """As ``video_terms``, for outdated copies too."""
-    return _join_blocks(_search_blocks(silver, channels))
+    return _join_blocks(_search_blocks(with_terms(_blocks(silver, channels), channels)))
 
 
 def topic_gate(gate: DataFrame) -> DataFrame:
     """Whether each video of ``video_terms`` is on topic, and by how many different terms."""
-    return gate.select("video_id", "dominio", "channel_id", F.size("found").alias("terms_found"), "passes")
+    return gate.selectExpr("video_id", "dominio", "channel_id", "size(found) AS terms_found", "passes")
 
 
 def term_yield(gate: DataFrame) -> DataFrame:
@@ -50,88 +52,77 @@ def term_yield(gate: DataFrame) -> DataFrame:
     )
 
 
-def _words_in(terms: Column) -> dict[str, Column]:
-    """The words of all terms, and those of the terms that have several."""
-    phrases = F.filter(terms, lambda term: term.contains(" "))
-    return {"term_words": words_of(F.array_join(terms, " ")), "phrase_words": words_of(F.array_join(phrases, " "))}
+def _cues(channels: DataFrame) -> DataFrame:
+    """What the scan looks for: each term and each word of one. A word of a longer term ``is_part``."""
+    return broadcast_if_small(
+        all_terms(channels)
+        .selectExpr("termo", "explode(array_append(split(termo, ' '), termo)) AS cue")
+        .groupBy("cue")
+        .agg(F.expr("bool_or(cue != termo) AS is_part"))
+    )
 
 
-def _gists(silver: DataFrame, channels: DataFrame) -> DataFrame:
-    """Each segment's ``gist``: its text if it may be part of a phrase, else the terms it holds, else a blank."""
-    vocabulary = own_terms(channels).withColumns(_words_in(F.col("terms"))).drop("terms")
-    or_default = {name: F.coalesce(name, words) for name, words in _words_in(default_terms()).items()}
-    gist = (
-        F.when(~F.arrays_overlap("words", "term_words"), _BLANK)
-        .when(F.arrays_overlap("words", "phrase_words"), F.col("texto_limpo"))
-        .otherwise(F.array_join(F.array_intersect("words", "term_words"), " "))
+def _blocks(silver: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per block: the ``cues`` in it, its ``open`` segments, and its occupied ``places`` as masks of 64 bits."""
+    is_open = "is_part AND (startswith(texto_limpo, cue) OR endswith(texto_limpo, cue))"
+    hits = match_phrases(silver, "texto_limpo", _cues(channels), "cue").selectExpr(
+        *_OWNER, "ordem", "cue", f"if({is_open}, texto_limpo, NULL) AS text"
     )
-    return (
-        silver.join(vocabulary, "channel_id", "left")
-        .withColumns({"words": words_of("texto_limpo"), **or_default})
-        .select(*_OWNER, "ordem", gist.alias("gist"))
+    places = silver.groupBy(*_OWNER, F.expr("ordem - ordem % 64 AS ordem")).agg(
+        F.expr("bit_or(shiftleft(1L, int(ordem % 64))) AS mask")
     )
-
-
-def _collapse_blanks(gists: DataFrame) -> DataFrame:
-    """Pack neighbouring positions with one gist into a bit mask for the shuffle, and unpack them after it.
-
-    Of consecutive blanks only the first is unpacked. ``segments`` sums to the number of rows before.
-    """
-    last_bit = (1 << _MASK_SIZE_BITS) - 1
-    first_ordem = F.col("ordem").bitwiseAND(~last_bit).alias("first_ordem")
-    mask = F.col("mask")
-    run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
-    kept = F.when(F.col("gist") == _BLANK, run_starts).otherwise(mask)
-    is_first = F.expr("mask & ~shiftleft(-1L, bit) = 0")
     return (
-        gists.groupBy(*_OWNER, first_ordem, "gist")
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(ordem & {last_bit})))").alias("mask"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(last_bit))))
-        .where(F.getbit(kept, F.col("bit")) == 1)
-        .select(
-            *_OWNER,
-            (F.col("first_ordem") + F.col("bit")).alias("ordem"),
-            "gist",
-            F.when(is_first, F.bit_count(mask)).alias("segments"),
+        hits.unionByName(places, allowMissingColumns=True)
+        .groupBy(*_OWNER, F.expr(f"ordem div {BLOCK_SIZE} AS block"))
+        .agg(
+            F.expr("sum(bit_count(mask)) AS segments"),
+            F.expr("collect_set(cue) AS cues"),
+            F.expr("collect_set(struct(ordem, text)) FILTER (WHERE text IS NOT NULL) AS open"),
+            F.expr("collect_list(struct(ordem, mask)) FILTER (WHERE mask IS NOT NULL) AS places"),
         )
     )
 
 
-def _in_order(position: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text))).getField(text), " ")
-
+def _terms_in(text: str) -> str:
+    """SQL for those of a row's terms that a text holds. A blank, written '_', matches no term."""
+    return f"filter(terms, term -> contains(' ' || {text} || ' ', ' ' || term || ' ') AND NOT contains(term, '_'))"
 
-def _found_in(text: str) -> Column:
-    return F.filter("terms", lambda term: holds_phrase(text, term) & is_cleaned_form(term))
 
-
-def _search_blocks(silver: DataFrame, channels: DataFrame) -> DataFrame:
-    """Per block of positions: the terms ``found`` in it, and its ``edges``, each as long as the longest term."""
-    reach = F.array_max(F.transform("terms", lambda term: F.size(words_of(term))))
-    head = F.call_function("substring_index", F.col("text"), F.lit(" "), F.col("reach"))
-    tail = F.call_function("substring_index", F.col("text"), F.lit(" "), -F.col("reach"))
-    edges = F.when(head == F.col("text"), head).otherwise(F.concat_ws(" ", head, F.lit(_BLANK), tail))
-    blocks = (
-        _collapse_blanks(_gists(silver, channels))
-        .groupBy(*_OWNER, F.shiftright("ordem", _BLOCK_SIZE_BITS).alias("block"))
-        .agg(F.sum("segments").alias("segments"), _in_order("ordem", "gist").alias("text"))
-    )
+def _search_blocks(blocks: DataFrame) -> DataFrame:
+    """Per block: the terms ``found`` in it, and its ``edges``, each as long as the longest term."""
+    text = """
+        if(size(open) = 0, '_', concat_ws(' ', flatten(transform(sort_array(places), place ->
+            transform(sequence(0, 63), bit -> if(getbit(place.mask, bit) = 0, NULL,
+                coalesce(open[place.ordem + bit], '_')))))))
+    """
+    head, tail = "substring_index(text, ' ', reach)", "substring_index(text, ' ', -reach)"
     return (
-        with_terms(blocks, channels)
-        .withColumn("reach", reach)
-        .select(*_OWNER, "block", "segments", "terms", _found_in("text").alias("found"), edges.alias("edges"))
+        blocks.withColumn("open", F.map_from_entries("open"))
+        .selectExpr("*", f"{text} AS text", "array_max(transform(terms, term -> size(split(term, ' ')))) AS reach")
+        .selectExpr(
+            *_OWNER,
+            "block",
+            "segments",
+            "terms",
+            f"array_union(array_intersect(terms, cues), if(text = '_', array(), {_terms_in('text')})) AS found",
+            f"if(text = '_' OR text = {head}, text, {head} || ' _ ' || {tail}) AS edges",
+        )
     )
 
 
 def _join_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per copy. Partitioning by video alone also serves the choice of the current copy."""
     return (
-        blocks.groupBy(*_OWNER)
+        blocks.repartition("video_id")
+        .groupBy(*_OWNER)
         .agg(
-            F.sum("segments").alias("segments"),
-            F.first("terms").alias("terms"),
-            F.flatten(F.collect_set("found")).alias("found"),
-            _in_order("block", "edges").alias("seams"),
+            F.expr("sum(segments) AS segments"),
+            F.expr("first(terms) AS terms"),
+            F.expr("flatten(collect_set(found)) AS found"),
+            F.expr("array_join(sort_array(collect_list(struct(block, edges))).edges, ' ') AS seams"),
+        )
+        .selectExpr(
+            *_OWNER, "segments", "terms", f"if(seams = '_', found, array_union(found, {_terms_in('seams')})) AS found"
         )
-        .select(*_OWNER, "segments", "terms", F.array_union("found", _found_in("seams")).alias("found"))
-        .withColumn("passes", F.size("found") > 0)
+        .selectExpr("*", "size(found) > 0 AS passes")
     )

@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.queries import analytics, captions, gold, ingestion, models, network, operations, streams
+from airtime.queries import analytics, captions, estimates, gold, ingestion, models, network, operations, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
-GROUPS = (ingestion, captions, gold, analytics, operations, streams, network, models)
+GROUPS = (ingestion, captions, gold, analytics, operations, streams, network, estimates, models)
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtime.jobs.dashboards import analytics_page
 from airtime.jobs.gold import add_days, refresh_gold
+from airtime.jobs.imports import import_tables
 from airtime.jobs.rebuild import rebuild_lake
 from airtime.plans import gate, reports
 from airtime.plans.gold import cooccurrence, mention_totals
@@ -39,8 +40,9 @@ def gold_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both Gold tables from a partitioned Silver, and report per domain what was written."""
-    data = DataFolder(spark, data_dir)
-    return refresh_gold(working_lake(data, copied=(SILVER,)), data.configuration())
+    data, lake = DataFolder(spark, data_dir), empty_lake(spark)
+    import_tables(lake, data, (SILVER,))
+    return refresh_gold(lake, data.configuration())
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,59 @@
+"""Models that are trained on the lake. Those that predict are judged on a later period than they learn from."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airtime.models import clusters, forecast, terms, themes, video_scores
+from airtime.plans.agendas import channel_agendas
+from airtime.plans.copies import current_segments
+from airtime.plans.feeds import video_metadata
+from airtime.plans.gate import video_terms
+from airtime.queries.support import REPORT_TIME, TRAINING_END, coverage, read
+from airtime.schemas import CHANNELS, SILVER, STATE, VIDEO_RESOURCES
+from airtime.sources.scratch import Scratch
+
+
+def gate_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, model_path: str | None = None
+) -> DataFrame:
+    """Each later video's chance of being on topic, told from its metadata alone."""
+    labels = video_terms(read(spark, data_dir, SILVER), read(spark, data_dir, CHANNELS))
+    metadata = video_metadata(read(spark, data_dir, VIDEO_RESOURCES))
+    path = model_path or Scratch(spark).new_path()
+    return video_scores.backtest(metadata, labels, video_scores.ON_TOPIC, cutoff, path)
+
+
+def caption_failure_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, model_path: str | None = None
+) -> DataFrame:
+    """Each later video's chance of having no captions, told from its metadata alone."""
+    labels = video_scores.caption_labels(read(spark, data_dir, STATE))
+    metadata = video_metadata(read(spark, data_dir, VIDEO_RESOURCES))
+    path = model_path or Scratch(spark).new_path()
+    return video_scores.backtest(metadata, labels, video_scores.NO_CAPTION, cutoff, path)
+
+
+def channel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six groups of channels that cover like countries."""
+    covered = coverage(spark, data_dir)
+    return clusters.channel_clusters(channel_agendas(covered.video_mentions), covered.countries)
+
+
+def mention_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Each country's mentions per day from the cutoff on, beside what was to be expected the day before."""
+    daily = forecast.daily_mentions(coverage(spark, data_dir).video_mentions, read(spark, data_dir, STATE))
+    return forecast.mention_forecast(daily, cutoff.date(), as_of.date() - timedelta(days=1))
+
+
+def coverage_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of on-topic videos, and under which of them each country is covered."""
+    covered = coverage(spark, data_dir).with_stored_gate()
+    return themes.country_themes(covered.segments, covered.countries)
+
+
+def action_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain, the words that are used most like its action terms."""
+    return terms.term_suggestions(current_segments(read(spark, data_dir, SILVER)), read(spark, data_dir, CHANNELS))

@@ -1,0 +1,36 @@
+"""Countries and videos as networks, linked by joint mentions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airtime.plans import network, stories
+from airtime.plans.gold import cooccurrence
+from airtime.queries.support import coverage, read
+from airtime.schemas import STATE
+
+
+def country_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each country is in its domain's network of joint mentions."""
+    covered = coverage(spark, data_dir)
+    return network.country_centrality(cooccurrence(covered), covered.countries)
+
+
+def bloc_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocs that countries without one lean to, judged by whom they are named with."""
+    covered = coverage(spark, data_dir)
+    return network.bloc_inference(cooccurrence(covered), covered.countries)
+
+
+def country_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of countries that the coverage itself forms."""
+    covered = coverage(spark, data_dir)
+    return network.country_communities(cooccurrence(covered), covered.countries)
+
+
+def country_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of three or four countries that videos keep covering together."""
+    return network.country_sets(coverage(spark, data_dir).video_mentions)
+
+
+def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's videos, chained into running stories by the country pairs they share."""
+    return stories.story_threads(coverage(spark, data_dir).video_pairs, read(spark, data_dir, STATE))

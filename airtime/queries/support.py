@@ -32,14 +32,12 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, Scratch(spark).new_path())
 
 
-def working_lake(data: DataFolder, *adopted: Table, copied: tuple[Table, ...] = ()) -> Lake:
-    """A new lake that starts with some of the folder's tables: read in place, or ``copied`` into its own layout."""
+def working_lake(data: DataFolder, *tables: Table) -> Lake:
+    """A new lake that starts with those of the tables that the folder has. It reads them in place."""
     lake = empty_lake(data.spark)
-    with lake.transaction("import") as change:
-        for table in adopted:
+    with lake.transaction("adopt") as change:
+        for table in filter(data.has, tables):
             change.adopt(table, data.path(table))
-        for table in copied:
-            change.overwrite(table, data.read(table))
     return lake
 
 

@@ -5,7 +5,10 @@ Business columns have Portuguese names, as the analysts use them; the README has
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,11 @@ class Table:
         """Exactly this table's columns, in order and with the declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.fields.items()))
 
+    def of(self, spark: SparkSession, rows: list[dict]) -> DataFrame:
+        """A few rows given by hand, as a table whose size Spark knows. Missing fields are null."""
+        schema = StructType.fromDDL(self.ddl)
+        return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """A typed table without rows, which the optimizer prunes from any plan."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.fields.items())
@@ -218,6 +226,10 @@ WEEKLY_REACH = Table(
     "weekly_reach",
     {"pais": "string", "week": "date", "mencoes": "bigint", "video_sketch": "binary", "channel_sketch": "binary"},
 )
+COUNTRY_THEMES = Table(
+    "country_themes",
+    {"pais": "string", "theme": "int", "top_words": "string", "mencoes": "double", "share": "double", "lift": "double"},
+)
 
 # Control
 

@@ -11,6 +11,9 @@ _COMMON = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column costs more than planning the larger jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streams repeat the same plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 _CLUSTER = {
     # Streams that accept any lateness keep their keys, so their state belongs on disk.
@@ -22,7 +25,9 @@ _CLUSTER = {
 _LOCAL = {
     # Listing a local folder takes less time than scheduling a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader, code is compiled once and not again for the tasks.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
 }
 
 

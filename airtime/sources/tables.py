@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtime.schemas import CHANNELS, COUNTRIES, Table
 from airtime.settings import Configuration
+from airtime.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,9 @@ class DataFolder:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.{self.format}"
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.root).has(f"{table.name}.{self.format}")
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.load(self.path(table), self.format, table.ddl)
 
