@@ -7,23 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtime import schemas
 from airtime.queries.statements import statement
-
-INPUT_TABLES = (
-    schemas.CHANNELS,
-    schemas.COUNTRIES,
-    schemas.WATCH_PHRASES,
-    schemas.FEED_PAGES,
-    schemas.VIDEO_RESOURCES,
-    schemas.TRANSCRIPTS,
-    schemas.TRANSCRIPT_FILES,
-    schemas.STATE_CHANGES,
-    schemas.SILVER,
-    schemas.STATE,
-    schemas.WATERMARKS,
-    schemas.RUNS,
-)
+from tests.builders import INPUT_TABLES
 
 
 def sql_table(data_dir: str, name: str) -> pa.Table:
@@ -45,6 +30,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """Some columns as sorted tuples, or one as sorted values. Nulls come first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns or frame.columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [str(value.timestamp() if hasattr(value, "timestamp") else value) for value in values]
