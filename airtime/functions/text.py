@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # Fillers of spoken Portuguese. Shorter ones need no entry, since all words of one or two letters are dropped.
 STOP_WORDS = ("entao", "olha", "tipo", "veja", "bem", "que", "aqui", "isso", "pratica", "com", "para")
 
-_KEPT_WORD = rf"(?<![a-z])(?!(?:{'|'.join(STOP_WORDS)})(?![a-z]))[a-z]{{3,}}"
 _PLANES_WITH_LETTERS_AND_MARKS = (range(0x20000), range(0xE0000, 0xE1000))
 
 
@@ -36,7 +35,7 @@ def _folding() -> tuple[str, str]:
 def clean_words(text: Column) -> Column:
     """The words that matter in a raw text: lower case, unaccented, of three letters or more, and no fillers."""
     folded = F.translate(F.coalesce(text, F.lit("")), *_folding())
-    return F.regexp_extract_all(folded, F.lit(_KEPT_WORD), 0)
+    return F.filter(F.regexp_extract_all(folded, F.lit("[a-z]{3,}"), 0), lambda word: ~word.isin(*STOP_WORDS))
 
 
 def clean_text(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import share_within
 from airtime.functions.text import is_cleaned_form, words_of
+from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_per_group
 from airtime.plans.channels import with_terms
 from airtime.sources.scratch import materialize
@@ -80,7 +81,7 @@ def _company(segments: DataFrame, contexts: DataFrame) -> DataFrame:
     return (
         segments.selectExpr("dominio", "split(texto_limpo, ' ') AS words")
         .selectExpr("*", "posexplode_outer(words) AS (index, near)")
-        .join(keyed, F.expr("xxhash64(dominio, near) = key"))
+        .join(broadcast_if_small(keyed), F.expr("xxhash64(dominio, near) = key"))
         .selectExpr("dominio", "words", "index", "context", f"explode(array({offsets})) AS offset")
         .selectExpr("dominio", "get(words, index + offset) AS word", "context")
         .where("word IS NOT NULL")

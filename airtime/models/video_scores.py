@@ -18,7 +18,7 @@ from airtime.sources.scratch import materialize
 # A trait counts as this many words, so the penalty holds the many rare words back far more than the few traits.
 _TRAIT_WEIGHT = 6
 _PENALTY = 100.0
-_MAX_ITERATIONS = 40
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,7 @@ class VideoScorer:
         labelled = with_features(labelled_metadata).selectExpr(target.features, f"double({target.label}) AS label")
         examples = materialize(labelled.union(prior))
         hashing = HashingTF(inputCol=target.features, outputCol="features", numFeatures=target.slots)
-        regression = LogisticRegression(
-            regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS
-        )
+        regression = LogisticRegression(regParam=_PENALTY / examples.count(), standardization=False, tol=_TOLERANCE)
         return cls(Pipeline(stages=[hashing, regression]).fit(examples))
 
     @classmethod

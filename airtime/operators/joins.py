@@ -1,22 +1,21 @@
-"""Lookup joins whose strategy does not rest on Spark's estimates."""
+"""Lookup joins for when the other side must not be shuffled, or has hot keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 8 << 20
+BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A lookup of narrow rows, marked for broadcast if it proves to have at most ``max_rows``; else it is shuffled.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A lookup of narrow rows, marked for broadcast if it is small. A larger one is left to be shuffled.
 
-    Spark takes the distinct values of a large table to be as large as the table. By the time it knows better, it
-    has begun to shuffle the other side of the join.
+    It is small if its size on disk says so, or else if counting does. Spark takes the few distinct values of a large
+    table to be as large as the table, and by the time it knows better it has begun to shuffle the join's other side.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS else lookup
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column) -> DataFrame:

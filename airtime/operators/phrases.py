@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import is_cleaned_form
+from airtime.operators.joins import broadcast_if_small
 
 
 def match_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phrase: str) -> DataFrame:
     """One row for each row and each lexicon entry whose phrase occurs in its cleaned text as whole words.
 
-    Each word of a text is looked up among the phrases' first words by an equi-join, and only those candidates are
-    compared in full, so the cost follows the texts and not the size of the lexicon. The key is a 64-bit hash because
-    Spark probes numbers several times as fast as strings; the comparison removes collisions. Spark broadcasts the
-    lexicon if it is under its size threshold and shuffles on the key if not. Works on streams.
+    Each word of a text is looked up among the phrases' first words by an equi-join, and only candidates whose
+    second word fits too are compared in full, so the cost follows the texts and not the size of the lexicon. The key
+    is a 64-bit hash because Spark probes numbers several times as fast as strings; the comparison removes collisions.
+    The lexicon is broadcast after a check of its size. The rows may be a stream.
     """
     entries = lexicon.where(is_cleaned_form(F.col(phrase))).selectExpr(
-        "*", f"substring_index({phrase}, ' ', 1) AS _anchor"
+        "*", f"split({phrase}, ' ')[0] AS _first", f"get(split({phrase}, ' '), 1) AS _second"
     )
     # An inner explode would make Spark add a filter that splits every text twice more.
     words = rows.selectExpr("*", f"split({text}, ' ') AS _words").selectExpr(
         "*", "posexplode_outer(_words) AS (_index, _word)"
     )
-    first_occurrence = F.expr(f"""
-        xxhash64(_word) = xxhash64(_anchor) AND array_position(_words, _anchor) = _index + 1
-        AND (_anchor = {phrase} OR contains(concat(' ', {text}, ' '), concat(' ', {phrase}, ' ')))
+    padded = f"' ' || {text} || ' '"
+    first_occurs_here = F.expr(f"""
+        xxhash64(_word) = xxhash64(_first) AND CASE
+            WHEN _second IS NULL THEN array_position(_words, _first) = _index + 1
+            WHEN _second = get(_words, _index + 1)
+            THEN instr({padded}, ' ' || {phrase} || ' ') = length(substring_index({padded}, ' ', _index + 1)) + 1
+        END
     """)
-    return words.join(entries, first_occurrence).drop("_words", "_index", "_word", "_anchor")
+    return words.join(broadcast_if_small(entries), first_occurs_here).selectExpr(*rows.columns, *lexicon.columns)

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.operators.ranking import best_per_group
+from airtime.schemas import WRITE_NUMBER
 from airtime.sources.scratch import Materializer, materialize
 
 COPY = ["video_id", "dominio", "dt"]
 
 
+def copy_key(silver: DataFrame) -> list[str]:
+    """The columns that identify a copy. Where replaced rows are still present, the write is one of them."""
+    return [*COPY, WRITE_NUMBER] if WRITE_NUMBER in silver.columns else COPY
+
+
 def _latest_first() -> list[Column]:
     return [F.desc("dt"), F.desc("dominio")]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.times import monday_of, utc_day
 from airtime.operators.phrases import match_phrases
-from airtime.plans.copies import COPY
+from airtime.plans.copies import copy_key
 from airtime.plans.gate import video_terms
 from airtime.sources.scratch import Materializer, materialize
 
@@ -32,7 +32,7 @@ def name_pairs(segments: DataFrame, countries: DataFrame) -> DataFrame:
 
 def tally(named: DataFrame, *keys: str) -> DataFrame:
     """Reduce matched segments to their number (``mencoes``) and length (``seconds``) per copy and keys."""
-    return named.groupBy(*COPY, "channel_id", *keys).agg(
+    return named.groupBy(*copy_key(named), "channel_id", *keys).agg(
         F.count("*").alias("mencoes"), F.sum("duration").alias("seconds")
     )
 
@@ -61,7 +61,7 @@ class Coverage:
 
     def with_stored_gate(self, store: Materializer = materialize) -> "Coverage":
         """The same views over a gate that is computed now, for work that consults it more than once."""
-        gate = store(self.gate.select(*COPY, "channel_id", "segments", "passes"))
+        gate = store(self.gate.drop("terms", "found"))
         return Coverage(self.silver, self.channels, self.countries, gate)
 
     @cached_property
@@ -74,7 +74,12 @@ class Coverage:
 
         This is an inner join on a unique key: Spark would move a semi-join below the matching, onto the text.
         """
-        return rows.join(self.passing.select(*COPY), COPY)
+        copy = copy_key(self.silver)
+        return rows.join(self.passing.select(*copy), copy)
+
+    def per_video(self, named: DataFrame, *keys: str) -> DataFrame:
+        """``mencoes`` and ``seconds`` of matched segments, per on-topic video and keys."""
+        return self.on_topic(tally(named, *keys))
 
     @cached_property
     def named(self) -> DataFrame:
@@ -95,9 +100,9 @@ class Coverage:
     @cached_property
     def video_mentions(self) -> DataFrame:
         """``mencoes`` and ``seconds`` per on-topic video and country."""
-        return self.on_topic(tally(self.named, "pais"))
+        return self.per_video(self.named, "pais")
 
     @cached_property
     def video_pairs(self) -> DataFrame:
         """``mencoes`` and ``seconds`` per on-topic video and pair of ``name_pairs``."""
-        return self.on_topic(tally(name_pairs(self.silver, self.countries), *PAIR))
+        return self.per_video(name_pairs(self.silver, self.countries), *PAIR)

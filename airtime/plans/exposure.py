@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtime.functions.numbers import or_zero, share_within
 from airtime.functions.text import clean_text, holds_phrase
 from airtime.operators.phrases import match_phrases
-from airtime.plans.coverage import Coverage, name_countries, tally
+from airtime.plans.coverage import Coverage, name_countries
 from airtime.plans.reports import country_blocs
 from airtime.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def bloc_share_of_voice(coverage: Coverage) -> DataFrame:
     named = match_phrases(coverage.silver, "texto_limpo", members, "pais")
     once = named.where(~F.exists("earlier", lambda other: holds_phrase("texto_limpo", other)))
     return (
-        coverage.on_topic(tally(once, "bloco"))
+        coverage.per_video(once, "bloco")
         .groupBy("dominio", "bloco")
         .agg(F.sum("mencoes").alias("segments"), (F.sum("seconds") / 60).alias("minutes"))
         .withColumn("share", share_within("minutes", "dominio"))

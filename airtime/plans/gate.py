@@ -14,13 +14,11 @@ The scan looks for the terms of all channels, so that the channel table is joine
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.joins import broadcast_if_small
 from airtime.operators.phrases import match_phrases
 from airtime.plans.channels import all_terms, with_terms
-from airtime.plans.copies import COPY, of_latest_copy
+from airtime.plans.copies import copy_key, of_latest_copy
 
 BLOCK_SIZE = 4096
-_OWNER = [*COPY, "channel_id"]
 
 
 def video_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
@@ -30,7 +28,9 @@ def video_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
 
 def copy_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
     """As ``video_terms``, for outdated copies too."""
-    return _join_blocks(_search_blocks(with_terms(_blocks(silver, channels), channels)))
+    owner = [*copy_key(silver), "channel_id"]
+    blocks = with_terms(_blocks(silver, _cues(channels), owner), channels)
+    return _join_blocks(_search_blocks(blocks), owner)
 
 
 def topic_gate(gate: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def term_yield(gate: DataFrame) -> DataFrame:
 
 def _cues(channels: DataFrame) -> DataFrame:
     """What the scan looks for: each term and each word of one. A word of a longer term ``is_part``."""
-    return broadcast_if_small(
+    return (
         all_terms(channels)
         .selectExpr("termo", "explode(array_append(split(termo, ' '), termo)) AS cue")
         .groupBy("cue")
@@ -62,18 +62,18 @@ def _cues(channels: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(silver: DataFrame, channels: DataFrame) -> DataFrame:
+def _blocks(silver: DataFrame, cues: DataFrame, owner: list[str]) -> DataFrame:
     """Per block: the ``cues`` in it, its ``open`` segments, and its occupied ``places`` as masks of 64 bits."""
     is_open = "is_part AND (startswith(texto_limpo, cue) OR endswith(texto_limpo, cue))"
-    hits = match_phrases(silver, "texto_limpo", _cues(channels), "cue").selectExpr(
-        *_OWNER, "ordem", "cue", f"if({is_open}, texto_limpo, NULL) AS text"
+    hits = match_phrases(silver, "texto_limpo", cues, "cue").selectExpr(
+        *owner, "ordem", "cue", f"if({is_open}, texto_limpo, NULL) AS text"
     )
-    places = silver.groupBy(*_OWNER, F.expr("ordem - ordem % 64 AS ordem")).agg(
+    places = silver.groupBy(*owner, F.expr("ordem - ordem % 64 AS ordem")).agg(
         F.expr("bit_or(shiftleft(1L, int(ordem % 64))) AS mask")
     )
     return (
         hits.unionByName(places, allowMissingColumns=True)
-        .groupBy(*_OWNER, F.expr(f"ordem div {BLOCK_SIZE} AS block"))
+        .groupBy(*owner, F.expr(f"ordem div {BLOCK_SIZE} AS block"))
         .agg(
             F.expr("sum(bit_count(mask)) AS segments"),
             F.expr("collect_set(cue) AS cues"),
@@ -100,21 +100,18 @@ def _search_blocks(blocks: DataFrame) -> DataFrame:
         blocks.withColumn("open", F.map_from_entries("open"))
         .selectExpr("*", f"{text} AS text", "array_max(transform(terms, term -> size(split(term, ' ')))) AS reach")
         .selectExpr(
-            *_OWNER,
-            "block",
-            "segments",
-            "terms",
+            "*",
             f"array_union(array_intersect(terms, cues), if(text = '_', array(), {_terms_in('text')})) AS found",
             f"if(text = '_' OR text = {head}, text, {head} || ' _ ' || {tail}) AS edges",
         )
     )
 
 
-def _join_blocks(blocks: DataFrame) -> DataFrame:
+def _join_blocks(blocks: DataFrame, owner: list[str]) -> DataFrame:
     """One row per copy. Partitioning by video alone also serves the choice of the current copy."""
     return (
         blocks.repartition("video_id")
-        .groupBy(*_OWNER)
+        .groupBy(*owner)
         .agg(
             F.expr("sum(segments) AS segments"),
             F.expr("first(terms) AS terms"),
@@ -122,7 +119,7 @@ def _join_blocks(blocks: DataFrame) -> DataFrame:
             F.expr("array_join(sort_array(collect_list(struct(block, edges))).edges, ' ') AS seams"),
         )
         .selectExpr(
-            *_OWNER, "segments", "terms", f"if(seams = '_', found, array_union(found, {_terms_in('seams')})) AS found"
+            *owner, "segments", "terms", f"if(seams = '_', found, array_union(found, {_terms_in('seams')})) AS found"
         )
         .selectExpr("*", "size(found) > 0 AS passes")
     )

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from airtime.functions.numbers import total
 from airtime.functions.text import clean_text
 from airtime.operators.phrases import match_phrases
-from airtime.plans.coverage import Coverage, tally
+from airtime.plans.coverage import Coverage
 
 
 def phrase_totals(coverage: Coverage, phrases: DataFrame) -> DataFrame:
     """``mencoes``, ``videos`` and ``minutes`` over all domains for each distinct ``phrase`` that occurs."""
     matched = match_phrases(coverage.silver, "texto_limpo", phrases.select("phrase").distinct(), "phrase")
     return (
-        coverage.on_topic(tally(matched, "phrase"))
+        coverage.per_video(matched, "phrase")
         .groupBy("phrase")
         .agg(F.sum("mencoes").alias("mencoes"), F.count("*").alias("videos"), (F.sum("seconds") / 60).alias("minutes"))
     )

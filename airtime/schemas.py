@@ -45,6 +45,8 @@ class Table:
 
 RAW_SEGMENTS = "array<struct<text: string, start: double, duration: double>>"
 RUN_COUNTERS = ("descobertos", "ingeridos", "pulados", "falhas")
+# The column that tells apart the rows which successive writes have stored under one key.
+WRITE_NUMBER = "_write"
 
 # Configuration
 

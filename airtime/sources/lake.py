@@ -24,7 +24,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.schemas import Table
+from airtime.schemas import WRITE_NUMBER, Table
 from airtime.sources.files import Folder
 from airtime.sources.scratch import Scratch
 
@@ -55,35 +55,52 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
-        return self._combine(table, self.writes[table.name]) if self.has(table) else table.empty(self.spark)
+        return self.drop_replaced(table, self.read_stored(table)).drop(WRITE_NUMBER)
+
+    def read_stored(self, table: Table) -> DataFrame:
+        """The table's rows and those that they replaced, each with the number of its write."""
+        return self._rows(table, self._finished_writes(table))
+
+    def drop_replaced(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Of stored rows, those that no later write replaced.
+
+        Summaries that keep the key and the write's number will do as well, which spares wide rows the join.
+        """
+        return self._unreplaced(table, rows, self._finished_writes(table))
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """One of the given rows for each key that the table does not hold yet."""
         key = list(table.key)
         return rows.dropDuplicates(key).join(self.read(table).select(*key), key, "left_anti")
 
+    def _finished_writes(self, table: Table) -> list[Write]:
+        return self.writes.get(table.name, [])
+
     def _scan(self, table: Table, path: str) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(path)
         # Spark reads the folder of an empty text back as null.
         blank = {name: "" for name in table.folders if table.fields[name] == "string"}
         return rows.fillna(blank) if blank else rows
 
+    def _rows(self, table: Table, writes: list[Write]) -> DataFrame:
+        parts = [self._scan(table, write.rows) for write in writes] or [table.empty(self.spark)]
+        numbered = (part.selectExpr(*table.columns, f"{number} AS {WRITE_NUMBER}") for number, part in enumerate(parts))
+        return reduce(DataFrame.union, numbered)
+
     def _replaced_keys(self, table: Table, writes: list[Write]) -> DataFrame | None:
         keys = [
-            self._scan(table, write.keys).select(F.struct(*table.key).alias("_key"), F.lit(age).alias("_replaced_by"))
-            for age, write in enumerate(writes)
+            self._scan(table, write.keys).selectExpr(f"struct({', '.join(table.key)}) AS _key", f"{number} AS _later")
+            for number, write in enumerate(writes)
             if write.keys
         ]
-        return reduce(DataFrame.unionByName, keys) if keys else None
+        return reduce(DataFrame.union, keys) if keys else None
 
-    def _combine(self, table: Table, writes: list[Write]) -> DataFrame:
-        parts = [self._scan(table, write.rows).withColumn("_write", F.lit(age)) for age, write in enumerate(writes)]
-        rows = reduce(DataFrame.unionByName, parts)
+    def _unreplaced(self, table: Table, rows: DataFrame, writes: list[Write]) -> DataFrame:
         replaced = self._replaced_keys(table, writes)
-        if replaced is not None:
-            same_key = [F.col(name) == F.col("_key")[name] for name in table.key]
-            rows = rows.join(replaced, [*same_key, F.col("_write") < F.col("_replaced_by")], "left_anti")
-        return rows.select(*table.columns)
+        if replaced is None:
+            return rows
+        same_key = " AND ".join(f"{name} = _key.{name}" for name in table.key)
+        return rows.join(replaced, F.expr(f"{same_key} AND {WRITE_NUMBER} < _later"), "left_anti")
 
 
 class Transaction(Snapshot):
@@ -97,10 +114,6 @@ class Transaction(Snapshot):
         self._scratch = scratch
         self._running: dict[str, list[Future]] = {}
 
-    def read(self, table: Table) -> DataFrame:
-        self.wait(table)
-        return super().read(table)
-
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps need, once. The result is valid until the transaction ends."""
         return self._scratch.store(rows)
@@ -136,6 +149,10 @@ class Transaction(Snapshot):
         for job in jobs:
             job.result()
 
+    def _finished_writes(self, table: Table) -> list[Write]:
+        self.wait(table)
+        return super()._finished_writes(table)
+
     def _write(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, merges: int = 0) -> Write:
         folder = f"{self._root}/{table.name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
         write = Write(f"{folder}/rows", None if keys is None else f"{folder}/keys", merges)
@@ -160,7 +177,8 @@ class Transaction(Snapshot):
             run = writes[-WRITES_PER_MERGE:]
             replaced = self._replaced_keys(table, run)
             keys = None if replaced is None else replaced.select("_key.*").distinct()
-            writes[-WRITES_PER_MERGE:] = [self._write(table, self._combine(table, run), keys, run[0].merges + 1)]
+            rows = self._unreplaced(table, self._rows(table, run), run)
+            writes[-WRITES_PER_MERGE:] = [self._write(table, rows, keys, run[0].merges + 1)]
         self.writes[table.name] = writes
 
 

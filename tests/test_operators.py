@@ -52,8 +52,10 @@ def test_phrases_match_once_and_as_whole_words(frame, chance):
 
 
 @pytest.mark.parametrize(("max_rows", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_its_bound(frame, capsys, max_rows, strategy):
-    joined = frame(zip(range(9)), key="int").join(broadcast_if_small(frame(zip(range(3)), key="int"), max_rows), "key")
+def test_a_lookup_is_broadcast_only_within_its_bound(frame, capsys, monkeypatch, max_rows, strategy):
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_ROWS", max_rows)
+    joined = frame(zip(range(9)), key="int").join(broadcast_if_small(frame(zip(range(3)), key="int")), "key")
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert values(joined, "key") == [0, 1, 2]
