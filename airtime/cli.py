@@ -38,6 +38,8 @@ _ARGUMENTS = {
     "--format": {"default": "parquet", "choices": ("parquet", "json"), "help": "the format of the input tables"},
     "--config": {"help": "a YAML or JSON file of channels and settings, in place of the tables in --data"},
     "--as-of": {"type": _instant, "help": "an ISO 8601 time, in UTC unless it has a zone (default: now)"},
+    "--due": {"action": "store_true", "help": "leave out the channels whose interval has not passed yet"},
+    "--files-per-batch": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "a day of ingestion, such as 2025-03-02"},
     "--dominio": {"help": "one domain (default: all)"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
@@ -71,7 +73,7 @@ class _Call:
 
     @cached_property
     def data(self) -> DataFolder:
-        return DataFolder(self.spark, self.args.data, self.args.format)
+        return DataFolder(self.spark, self.args.data, self.args.format, self.args.files_per_batch)
 
     @cached_property
     def config(self) -> Configuration:
@@ -83,7 +85,7 @@ class _Call:
 
     def deliver(self, **results: DataFrame) -> None:
         for name, rows in results.items():
-            if getattr(self.args, "out", None):
+            if self.args.out:
                 rows.write.parquet(f"{self.args.out}/{name}.parquet")
             else:
                 print(name)
@@ -104,15 +106,16 @@ def _import(call: _Call) -> None:
     print("Imported:", ", ".join(table.name for table in imports.import_tables(call.lake, call.data)) or "nothing")
 
 
-@_command("cycle", *_JOB, "--as-of")
+@_command("cycle", *_JOB, "--as-of", "--due")
 def _cycle(call: _Call) -> None:
     """Run one ingestion cycle for all active channels."""
-    if not cycle.run_cycle(call.lake, call.data, call.config, call.as_of):
+    config = cycle.only_due(call.lake, call.config, call.as_of) if call.args.due else call.config
+    if not cycle.run_cycle(call.lake, call.data, config, call.as_of):
         print("A cycle at that time or later is already in the lake.")
     _status(call)
 
 
-@_command("stream", "stream", *_JOB, "--every")
+@_command("stream", "stream", *_JOB, "--every", "--files-per-batch")
 def _stream(call: _Call) -> None:
     """Run a stream until it has caught up or, with --every, as a service."""
     stream = STREAMS[call.args.stream](call.lake, call.data, call.config)
@@ -229,7 +232,7 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, out=None, files_per_batch=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtime.plans import monitoring, reports
 from airtime.schemas import GOLD_COOCCURRENCE, GOLD_DOMAINS, GOLD_MENTIONS, RUNS, STATE, WATERMARKS
@@ -46,7 +47,12 @@ def analytics_page(lake: Lake, config: Configuration) -> AnalyticsPage:
     blocs = reports.bloc_mentions(mentions, config.countries)
     pairs = reports.top_pairs(gold.read(GOLD_COOCCURRENCE), config.countries)
     domains = config.channels.select("dominio").distinct().join(gold.read(GOLD_DOMAINS), "dominio", "full")
-    return AnalyticsPage(reports.headlines(domains, blocs, ranking, pairs), ranking, blocs, pairs)
+    return AnalyticsPage(
+        headlines=reports.headlines(domains, blocs, ranking, pairs),
+        country_ranking=ranking.orderBy("dominio", "position"),
+        bloc_mentions=blocs.orderBy("dominio", F.desc("mencoes"), "bloco"),
+        top_pairs=pairs.orderBy("dominio", "position"),
+    )
 
 
 def operations_page(lake: Lake, as_of: datetime) -> OperationsPage:
@@ -60,7 +66,7 @@ def operations_page(lake: Lake, as_of: datetime) -> OperationsPage:
         headlines=monitoring.service_health(runs, state, watermarks, as_of),
         status_summary=monitoring.status_summary(state),
         ingestions_per_day=monitoring.ingestions_per_day(state).orderBy("dia"),
-        watermark_board=monitoring.watermark_board(watermarks),
+        watermark_board=monitoring.watermark_board(watermarks).orderBy("position"),
         recent_runs=monitoring.recent_runs(runs),
         recent_failures=monitoring.recent_failures(state),
     )

@@ -49,7 +49,9 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     Sets grow one item at a time and only while they stay frequent. Spark's FPGrowth has no greatest size, so a few
     long baskets would make it list billions of sets.
     """
-    grown = baskets.selectExpr("slice(items, 1, 0) AS members", "items", "count")
+    # Few baskets make many sets, so their size on disk is no guide to the number of tasks.
+    spread = baskets.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    grown = spread.selectExpr("slice(items, 1, 0) AS members", "items", "count")
     levels = []
     for size in range(1, max_size + 1):
         grown = grown.selectExpr("*", "posexplode(items) AS (index, item)").selectExpr(

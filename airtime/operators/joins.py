@@ -8,14 +8,19 @@ BROADCAST_BYTES = 8 << 20
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """A lookup of narrow rows, marked for broadcast if it is small. A larger one is left to be shuffled.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a lookup of narrow rows may be broadcast: by its size on disk or, failing that, by counting its rows.
 
-    It is small if its size on disk says so, or else if counting does. Spark takes the few distinct values of a large
-    table to be as large as the table, and by the time it knows better it has begun to shuffle the join's other side.
+    Spark takes the few distinct values of a large table to be as large as the table, and by the time it knows better
+    it has begun to shuffle the other side of the join.
     """
     size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS else lookup
+    return size <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for broadcast if it ``is_small``. A larger one is shuffled, and Spark splits its hot keys."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column) -> DataFrame:

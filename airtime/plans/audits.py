@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.numbers import or_zero
+from airtime.functions.numbers import or_zero, total
 from airtime.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, floor_div, micros, parse_duration, utc_day
+from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import best_per_group
 from airtime.operators.sequences import fold_earlier, session_slots
 from airtime.plans.copies import COPY, of_latest_copy
+from airtime.plans.feeds import PAGE
 from airtime.plans.state import INGESTED
 from airtime.settings import DEFAULT_INTERVAL_MIN
 
 UNATTENDED_GOAL_DAYS = 7
 LATENCY_GOAL = DAY
 LATENCY_PERCENTILES = (50, 95)
+DAILY_QUOTA_UNITS = 10_000
+VIDEOS_PER_REQUEST = 50
 
 
 def schedule_gaps(channels: DataFrame, runs: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def schedule_gaps(channels: DataFrame, runs: DataFrame) -> DataFrame:
     half = F.col("half_interval")
     pause = F.unix_micros("first_at") - F.unix_micros("previous_at")
     return (
-        session_slots(runs.join(schedule, "channel_id"), schedule.columns, "run_at", 3 * half)
+        session_slots(runs.join(broadcast_if_small(schedule), "channel_id"), schedule.columns, "run_at", 3 * half)
         .where(F.col("opens") & F.col("previous_at").isNotNull())
         .select(
             "channel_id",
@@ -104,6 +108,49 @@ def lake_reconciliation(silver: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+def watermark_drift(watermarks: DataFrame, state: DataFrame) -> DataFrame:
+    """The channels whose watermark disagrees with the videos that the control table shows as once ingested.
+
+    A missing or lagging watermark makes every cycle spend its cap on videos that are already in the lake.
+    """
+    ingested = (
+        state.where(F.col("ingested_at").isNotNull())
+        .groupBy("channel_id")
+        .agg(F.max("published_at").alias("newest_ingested"), F.count("*").alias("videos_ingested"))
+    )
+    issue = (
+        F.when(F.col("last_published_at").isNull() & F.col("newest_ingested").isNotNull(), "no_watermark")
+        .when(F.col("last_published_at") < F.col("newest_ingested"), "behind")
+        .when(or_zero("videos_total") < F.col("videos_ingested"), "undercounted")
+    )
+    return (
+        ingested.join(watermarks, "channel_id", "left")
+        .withColumn("issue", issue)
+        .where(F.col("issue").isNotNull())
+        .select("channel_id", "issue", "last_published_at", "newest_ingested", "videos_total", "videos_ingested")
+    )
+
+
+def quota_usage(pages: DataFrame, resources: DataFrame, daily_units: int = DAILY_QUOTA_UNITS) -> DataFrame:
+    """The platform's quota units that the landed answers cost per UTC day, and their share of the daily allowance.
+
+    A page costs one unit, and so does a metadata request. A channel's answers of one instant count as one request
+    for every fifty videos.
+    """
+    page_requests = pages.select(*PAGE).distinct().select(utc_day("polled_at").alias("day"), F.lit(1).alias("pages"))
+    metadata_requests = (
+        resources.groupBy("channel_id", "fetched_at")
+        .agg(F.ceil(F.count_distinct("video_id") / VIDEOS_PER_REQUEST).alias("requests"))
+        .select(utc_day("fetched_at").alias("day"), "requests")
+    )
+    return (
+        page_requests.unionByName(metadata_requests, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(total("pages").alias("page_units"), total("requests").alias("metadata_units"))
+        .withColumn("quota_share", (F.col("page_units") + F.col("metadata_units")) / daily_units)
+    )
+
+
 def caption_coverage(silver: DataFrame, metadata: DataFrame) -> DataFrame:
     """How far into each video's running time its current captions reach."""
     ends = silver.groupBy(*COPY).agg(F.max(F.col("start") + F.col("duration")).alias("caption_end"))

@@ -1,11 +1,12 @@
 """The channel configuration with its defaults, and lookups in it.
 
-The table grows with the deployment, so no lookup forces a broadcast: Spark chooses one while its size allows.
+The table grows with the deployment, so a lookup broadcasts it only after a check of its size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.operators.joins import broadcast_if_small
 from airtime.settings import DEFAULT_ACTION_TERMS, DEFAULT_INTERVAL_MIN, DEFAULT_VIDEOS_PER_CYCLE, UNKNOWN_DOMAIN
 
 _DEFAULT_TERMS = f"array({', '.join(map(repr, DEFAULT_ACTION_TERMS))})"
@@ -31,11 +32,12 @@ def all_terms(channels: DataFrame) -> DataFrame:
 
 def with_terms(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the action ``terms`` of each row's channel, whether that is active, switched off or unknown."""
-    return rows.join(channel_terms(channels), "channel_id", "left").withColumn(
+    return rows.join(broadcast_if_small(channel_terms(channels)), "channel_id", "left").withColumn(
         "terms", F.expr(f"coalesce(terms, {_DEFAULT_TERMS})")
     )
 
 
 def with_domain(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the ``dominio`` of each row's channel."""
-    return rows.join(channels.select("channel_id", "dominio"), "channel_id", "left").fillna({"dominio": UNKNOWN_DOMAIN})
+    domains = broadcast_if_small(channels.select("channel_id", "dominio"))
+    return rows.join(domains, "channel_id", "left").fillna({"dominio": UNKNOWN_DOMAIN})

@@ -73,7 +73,7 @@ def country_context_words(
     coverage: Coverage, limit: int = CONTEXT_WORDS, min_segments: int = MIN_CONTEXT_SEGMENTS
 ) -> DataFrame:
     """The words whose segments most often name each country, with their lift. Parts of names are left out."""
-    segments = coverage.with_stored_gate().segments.select("texto_limpo")
+    segments = coverage.segments.select("texto_limpo")
 
     def word_counts(rows: DataFrame, *keys: str) -> DataFrame:
         word = _each_and_null(F.array_distinct(words_of("texto_limpo")))

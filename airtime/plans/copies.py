@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import best_per_group
 from airtime.schemas import WRITE_NUMBER
 from airtime.sources.scratch import Materializer, materialize
@@ -27,9 +28,9 @@ def of_latest_copy(summaries: DataFrame) -> DataFrame:
 def current_segments(silver: DataFrame, store: Materializer = materialize) -> DataFrame:
     """All rows of each video's current copy.
 
-    Copies are ranked on their keys alone. The outdated ones, a small minority, are stored so that Spark knows
-    their size, and can drop their rows in the scan as long as they are few enough to broadcast.
+    Copies are ranked on their keys alone. The outdated ones, a small minority, are stored so that their size
+    is known; as long as they are few enough to broadcast, their rows are dropped in the scan.
     """
     age = F.row_number().over(Window.partitionBy("video_id").orderBy(*_latest_first()))
     outdated = silver.select(*COPY).distinct().withColumn("age", age).where(F.col("age") > 1)
-    return silver.join(store(outdated), COPY, "left_anti").select(*silver.columns)
+    return silver.join(broadcast_if_small(store(outdated.drop("age"))), COPY, "left_anti").select(*silver.columns)

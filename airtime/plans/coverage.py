@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.times import monday_of, utc_day
+from airtime.operators.joins import broadcast_if_small
 from airtime.operators.phrases import match_phrases
 from airtime.plans.copies import copy_key
 from airtime.plans.gate import video_terms
@@ -88,8 +89,9 @@ class Coverage:
 
     @cached_property
     def segments(self) -> DataFrame:
-        """Whole on-topic segments. Over a stored gate, whose size Spark knows, a small gate spares the shuffle."""
-        return self.on_topic(self.silver)
+        """Whole on-topic segments. The gate is computed now, since a small one spares the text a shuffle."""
+        copy = copy_key(self.silver)
+        return self.silver.join(broadcast_if_small(materialize(self.passing.select(*copy))), copy)
 
     @cached_property
     def mentions(self) -> DataFrame:

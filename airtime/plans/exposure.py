@@ -1,6 +1,6 @@
 """Share of voice: for how long, on which channels and before how many viewers each country is named."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import or_zero, share_within
@@ -19,22 +19,25 @@ def share_of_voice(mentions: DataFrame) -> DataFrame:
 
 
 def bloc_share_of_voice(coverage: Coverage) -> DataFrame:
-    """Segments, minutes and share per bloc.
-
-    A segment counts once per bloc: for the first member that it names, which is known without a shuffle.
-    """
-    members = (
-        country_blocs(coverage.countries)
-        .groupBy("bloco")
-        .agg(F.sort_array(F.collect_list("pais")).alias("members"))
-        .select("bloco", "members", F.posexplode("members").alias("index", "pais"))
-        .select("bloco", "pais", F.slice("members", 1, F.col("index")).alias("earlier"))
-    )
+    """Segments, minutes and share per bloc."""
+    return _group_share_of_voice(coverage, country_blocs(coverage.countries), "bloco")
+
+
+def nation_share_of_voice(coverage: Coverage) -> DataFrame:
+    """Segments, minutes and share per nation: all names with one English name, or a name that has none."""
+    nations = coverage.countries.selectExpr("pais", "coalesce(pais_ingles, pais) AS nation")
+    return _group_share_of_voice(coverage, nations, "nation")
+
+
+def _group_share_of_voice(coverage: Coverage, grouped_names: DataFrame, group: str) -> DataFrame:
+    """A segment counts once per group: for the first member that it names, which is known without a shuffle."""
+    earlier = Window.partitionBy(group).orderBy("pais").rowsBetween(Window.unboundedPreceding, -1)
+    members = grouped_names.withColumn("earlier", F.collect_list("pais").over(earlier))
     named = match_phrases(coverage.silver, "texto_limpo", members, "pais")
     once = named.where(~F.exists("earlier", lambda other: holds_phrase("texto_limpo", other)))
     return (
-        coverage.per_video(once, "bloco")
-        .groupBy("dominio", "bloco")
+        coverage.per_video(once, group)
+        .groupBy("dominio", group)
         .agg(F.sum("mencoes").alias("segments"), (F.sum("seconds") / 60).alias("minutes"))
         .withColumn("share", share_within("minutes", "dominio"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.times import floor_div, milliseconds
+from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_per_group
 from airtime.plans.copies import COPY
 from airtime.plans.coverage import Coverage, with_publication
@@ -99,14 +100,14 @@ def _excerpts(silver: DataFrame, quotes: DataFrame) -> DataFrame:
     ordem, quoted = F.col("ordem"), F.col("quoted")
     around = F.array(F.max(F.when(ordem < quoted, ordem)), quoted, F.min(F.when(ordem > quoted, ordem)))
     wanted = (
-        silver.join(quotes, COPY)
+        silver.join(broadcast_if_small(quotes), COPY)
         .groupBy(*COPY, "quoted")
         .agg(around.alias("around"))
         .select(*COPY, "quoted", F.explode("around").alias("ordem"))
     )
     texts = F.sort_array(F.collect_list(F.struct("ordem", "texto_limpo"))).getField("texto_limpo")
     return (
-        silver.join(materialize(wanted), [*COPY, "ordem"])
+        silver.join(broadcast_if_small(materialize(wanted)), [*COPY, "ordem"])
         .groupBy(*COPY, "quoted")
         .agg(F.array_join(texts, " ").alias("excerpt"))
     )

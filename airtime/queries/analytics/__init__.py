@@ -18,6 +18,11 @@ def bloc_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.bloc_share_of_voice(coverage(spark, data_dir))
 
 
+def nation_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of voice with the several names of one country, such as its abbreviation, counted as one."""
+    return exposure.nation_share_of_voice(coverage(spark, data_dir))
+
+
 def audience_weighted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's minutes of exposure, weighted by views."""
     metadata = video_metadata(read(spark, data_dir, VIDEO_RESOURCES))

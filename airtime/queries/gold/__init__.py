@@ -1,6 +1,7 @@
 """From Silver to Gold and the analysts' page."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.jobs.dashboards import analytics_page
 from airtime.jobs.gold import add_days, refresh_gold
@@ -29,13 +30,15 @@ def segment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return how many segments name each country."""
-    return published(GOLD_MENTIONS, mention_totals(coverage(spark, data_dir))).select("dominio", "pais", "mencoes")
+    """Publish and return how many segments name each country, the most named first."""
+    mentions = published(GOLD_MENTIONS, mention_totals(coverage(spark, data_dir)))
+    return mentions.select("dominio", "pais", "mencoes").orderBy("dominio", F.desc("mencoes"), "pais")
 
 
 def gold_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return how many segments name each pair of countries."""
-    return published(GOLD_COOCCURRENCE, cooccurrence(coverage(spark, data_dir)))
+    """Publish and return how many segments name each pair of countries, the most named first."""
+    pairs = published(GOLD_COOCCURRENCE, cooccurrence(coverage(spark, data_dir)))
+    return pairs.orderBy("dominio", F.desc("mencoes_juntos"), "pais_a", "pais_b")
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.jobs.cycle import run_cycle
+from airtime.jobs.cycle import last_run_id, run_cycle
 from airtime.jobs.state import merge_state
 from airtime.plans import discovery, feeds
 from airtime.queries.support import CYCLE_TIME, read, working_lake
@@ -63,7 +63,7 @@ def ingest_cycle(spark: SparkSession, data_dir: str, as_of: datetime = CYCLE_TIM
     data = DataFolder(spark, data_dir)
     lake = working_lake(data, SILVER, STATE, WATERMARKS, RUNS)
     run_cycle(lake, data, data.configuration(), as_of)
-    return _new_runs(lake, data)
+    return _new_runs(lake)
 
 
 def ingest_cycle_state(spark: SparkSession, data_dir: str, as_of: datetime = CYCLE_TIME) -> DataFrame:
@@ -89,7 +89,7 @@ def ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     lake = working_lake(data, SILVER, STATE, WATERMARKS, RUNS)
     ingestion_service(lake, data, data.configuration()).catch_up()
-    return _new_runs(lake, data)
+    return _new_runs(lake)
 
 
 def _cycle_without_gold(data: DataFolder, as_of: datetime) -> Lake:
@@ -98,7 +98,8 @@ def _cycle_without_gold(data: DataFolder, as_of: datetime) -> Lake:
     return lake
 
 
-def _new_runs(lake: Lake, data: DataFolder) -> DataFrame:
+def _new_runs(lake: Lake) -> DataFrame:
+    """The rows that the run log has gained since the lake's first commit."""
     counters = (F.col(name).cast("bigint") for name in RUN_COUNTERS)
-    added = lake.read(RUNS).join(data.read(RUNS), "run_id", "left_anti")
+    added = lake.read(RUNS).where(F.col("run_id") > last_run_id(lake.snapshot(1)))
     return added.select("channel_id", "run_at", "canal", "dominio", *counters)

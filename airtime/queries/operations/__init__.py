@@ -8,7 +8,7 @@ from airtime.jobs.dashboards import operations_page
 from airtime.plans import audits, monitoring
 from airtime.plans.feeds import video_metadata
 from airtime.queries.support import REPORT_TIME, read, working_lake
-from airtime.schemas import CHANNELS, RUNS, SILVER, STATE, VIDEO_RESOURCES, WATERMARKS
+from airtime.schemas import CHANNELS, FEED_PAGES, RUNS, SILVER, STATE, VIDEO_RESOURCES, WATERMARKS
 from airtime.sources.tables import DataFolder
 
 
@@ -72,6 +72,16 @@ def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lake_reconciliation(read(spark, data_dir, SILVER), read(spark, data_dir, STATE))
 
 
+def watermark_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels whose watermark is missing or behind what they have ingested."""
+    return audits.watermark_drift(read(spark, data_dir, WATERMARKS), read(spark, data_dir, STATE))
+
+
+def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the platform's daily request quota discovery has used."""
+    return audits.quota_usage(read(spark, data_dir, FEED_PAGES), read(spark, data_dir, VIDEO_RESOURCES))
+
+
 def caption_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each video's running time its stored captions reach."""
     metadata = video_metadata(read(spark, data_dir, VIDEO_RESOURCES))

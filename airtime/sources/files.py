@@ -20,6 +20,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self._system.isDirectory(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

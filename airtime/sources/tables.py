@@ -19,22 +19,27 @@ class DataFolder:
     spark: SparkSession
     root: str
     format: str = "parquet"
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.{self.format}"
+        return f"{self.root}/{self._name(table)}"
 
     def has(self, table: Table) -> bool:
-        return Folder(self.spark, self.root).has(f"{table.name}.{self.format}")
+        return Folder(self.spark, self.root).has(self._name(table))
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.load(self.path(table), self.format, table.ddl)
 
     def stream(self, table: Table) -> DataFrame:
-        """The table's files as they land. A pattern is used because it admits a single file as well as a folder."""
-        pattern = f"{self.root}/{table.name}.{{{self.format}}}"
-        return self.spark.readStream.load(pattern, self.format, table.ddl, maxFilesPerTrigger=self.files_per_batch)
+        """The table's files as they land. Only through a pattern does Spark stream a lone file or await a folder."""
+        is_folder = Folder(self.spark, self.root).has_folder(self._name(table))
+        path = self.path(table) if is_folder else f"{self.root}/{{{self._name(table)}}}"
+        bound = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.load(path, self.format, table.ddl, **bound)
 
     def configuration(self) -> Configuration:
         """The channels and countries of this folder, with the default settings."""
         return Configuration(self.read(CHANNELS), self.read(COUNTRIES))
+
+    def _name(self, table: Table) -> str:
+        return f"{table.name}.{self.format}"

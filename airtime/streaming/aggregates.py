@@ -80,7 +80,9 @@ def video_register(lake: Lake, pages: DataFrame) -> LakeStream:
     return keep_current(lake, VIDEO_REGISTER, register)
 
 
-def caption_wait(lake: Lake, pages: DataFrame, captures: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> LakeStream:
+def caption_wait(
+    lake: Lake, pages: DataFrame, captures: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> LakeStream:
     """Whether each listed video got usable captions in time.
 
     The two streams meet in one aggregate and not in a join, so a video's state is two instants, whichever side

@@ -7,7 +7,7 @@ import pytest
 
 from airtime import schemas
 from airtime.jobs.bronze import load_bronze
-from airtime.jobs.cycle import run_cycle
+from airtime.jobs.cycle import only_due, run_cycle
 from airtime.jobs.dashboards import analytics_page, operations_page
 from airtime.jobs.gold import add_days, refresh_gold
 from airtime.jobs.imports import import_tables
@@ -82,6 +82,14 @@ def test_a_cycle_takes_effect_once_however_often_it_is_tried(lake, landing, conf
     assert values(lake.read(schemas.GOLD_COOCCURRENCE)) == [("mundo", "alfa", "beta", 1)]
 
 
+def test_each_channel_is_due_at_its_own_interval(lake, landing, config):
+    landing.land(CHANNELS, [channel("fast", intervalo_min=30)])
+    landing.land(RUNS, [{"run_id": len(name), "run_at": hour(0), "channel_id": name} for name in ("c", "fast")])
+    import_tables(lake, landing, (RUNS,))
+    due = only_due(lake, landing.configuration(), hour(0.5)).channels
+    assert values(due, "channel_id", "ativo") == [("c", False), ("fast", True), ("idle", True), ("off", False)]
+
+
 def test_building_silver_twice_leaves_the_same_rows(spark, lake, config):
     captures = TRANSCRIPTS.of(spark, [capture(1, "v", "?", "Guerra"), capture(2, "w", "boa"), capture(3, "w", None)])
     for _ in range(2):

@@ -6,8 +6,8 @@ import pytest
 
 from airtime.jobs.imports import import_tables
 from airtime.queries.catalog import all_queries
-from airtime.schemas import SILVER
-from tests.builders import copy
+from airtime.schemas import CHANNELS, SILVER, WATERMARKS
+from tests.builders import channel, copy
 
 GOLD_PATHS = (
     "topic_gate",
@@ -22,13 +22,17 @@ GOLD_PATHS = (
 
 
 @pytest.fixture
-def operators_of(spark, empty_dir, capsys):
-    """The operators in a query's plan, in a session in which no table counts as small."""
+def operators_of(spark, landing, capsys, monkeypatch):
+    """The operators in a query's plan when the channels are too many to broadcast, but their terms are not."""
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_ROWS", 99)
+    for table in (CHANNELS, WATERMARKS):
+        landing.land(table, [channel(str(number), vocabulario=["cessar fogo"]) for number in range(100)])
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def explain(name: str) -> list[str]:
-        all_queries()[name](session, empty_dir).explain("formatted")
+        all_queries()[name](session, landing.root).explain("formatted")
         return re.split(r"\n\(\d+\) ", capsys.readouterr().out)[1:]
 
     return explain

@@ -9,13 +9,15 @@ import pytest
 
 from airtime import schemas
 from airtime.jobs.imports import import_tables
+from airtime.plans.replay import ENTRIES_PER_STRETCH
 from airtime.queries.ingestion import ingest_service
 from airtime.schemas import FEED_PAGES, RUNS, SILVER, STATE, STATE_CHANGES, TRANSCRIPTS, WATERMARKS
+from airtime.settings import Configuration
 from airtime.sources.lake import Lake
 from airtime.sources.tables import DataFolder
 from airtime.streaming import aggregates
 from airtime.streaming.catalog import STREAMS
-from tests.builders import INPUT_TABLES, capture, change, day, hour, stored_rows
+from tests.builders import INPUT_TABLES, capture, change, copy, countries, day, hour, stored_rows
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values
 from tests.plain_rules import service_runs
 
@@ -84,7 +86,9 @@ def test_arrival_and_restarts_do_not_matter(lake, landing, odd_dir, name, stream
         assert values(lake.read(schemas.BRONZE_CAPTURES), "capture_id") == landed
 
 
-def test_the_service_runs_each_channels_polls_in_order(spark, any_dir):
+@pytest.mark.parametrize("entries_per_stretch", [ENTRIES_PER_STRETCH, 8])
+def test_the_service_runs_each_channels_polls_in_order(spark, any_dir, monkeypatch, entries_per_stretch):
+    monkeypatch.setattr("airtime.plans.replay.ENTRIES_PER_STRETCH", entries_per_stretch)
     expected = service_runs(
         stored_rows(any_dir, schemas.CHANNELS),
         stored_rows(any_dir, FEED_PAGES),
@@ -110,6 +114,15 @@ def test_late_pages_leave_the_lake_of_punctual_ones(spark, lake, landing, data_d
     assert lake.read(RUNS).select("run_id").distinct().count() == lake.read(RUNS).count()
 
 
+def test_silver_can_be_streamed_from_partition_folders(spark, lake, tmp_path):
+    data = DataFolder(spark, str(tmp_path), files_per_batch=1)
+    copies = [*copy("v", ["guerra alfa"]), *copy("v", ["guerra beta"], dt=day(1), dominio="clima")]
+    SILVER.of(spark, copies).write.partitionBy(*SILVER.folders).parquet(data.path(SILVER))
+    config = Configuration(schemas.CHANNELS.empty(spark), schemas.COUNTRIES.of(spark, countries("alfa", "beta")))
+    STREAMS["mentions"](lake, data, config).catch_up()
+    assert values(lake.read(schemas.MENTION_TOTALS)) == [("clima", "beta", 1, 0.05)]
+
+
 def test_a_late_refusal_joins_two_episodes(lake, landing):
     def episodes_after(*hours: int) -> list:
         landing.land(TRANSCRIPTS, [capture(at, "v", error="blocked") for at in hours])
