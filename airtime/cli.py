@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import schemas
-from airtime.jobs import bronze, cycle, dashboards, gold, imports, rebuild, silver, state
+from airtime.jobs import bronze, cycle, dashboards, gold, imports, rebuild, silver, state, totals
 from airtime.models.video_scores import VideoScorer
+from airtime.plans.estimates import reach_between
 from airtime.plans.feeds import video_metadata
 from airtime.plans.monitoring import status_summary
 from airtime.queries import models
@@ -41,6 +42,7 @@ _ARGUMENTS = {
     "--due": {"action": "store_true", "help": "leave out the channels whose interval has not passed yet"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "a day of ingestion, such as 2025-03-02"},
+    "--weeks": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "the first and the last Monday"},
     "--dominio": {"help": "one domain (default: all)"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
     "--model": {"required": True, "help": "the model's folder"},
@@ -162,10 +164,22 @@ def _refresh_gold(call: _Call) -> None:
     call.deliver(gold_refresh=gold.refresh_gold(call.lake, call.config, call.args.dominio))
 
 
+@_command("refresh-reach", *_JOB)
+def _refresh_reach(call: _Call) -> None:
+    """Recompute the weekly sketches of the videos and channels that name each country."""
+    gold.refresh_reach(call.lake, call.config)
+
+
+@_command("reach", "--lake", "--weeks", "--out")
+def _reach(call: _Call) -> None:
+    """Estimate each country's videos and channels over a range of weeks, from the stored sketches."""
+    call.deliver(reach=reach_between(call.lake.read(schemas.WEEKLY_REACH), *call.args.weeks))
+
+
 @_command("add-day", *_JOB, "--day")
 def _add_day(call: _Call) -> None:
     """Add one day of Silver to the running mention totals."""
-    gold.add_days(call.lake, call.lake.read(schemas.SILVER).where(F.col("dt") == call.args.day), call.config)
+    totals.add_days(call.lake, call.lake.read(schemas.SILVER).where(F.col("dt") == call.args.day), call.config)
 
 
 @_command("rebuild", *_JOB)

@@ -10,6 +10,6 @@ from airtime.sources.lake import Lake
 def merge_state(lake: Lake, changes: DataFrame) -> None:
     """Apply the changes that are not merged yet. They are logged in the same commit, so none is applied twice."""
     with lake.transaction("merge state") as change:
-        fresh = change.stage(change.unseen(STATE_CHANGES, changes))
+        fresh = change.stage(change.unseen(STATE_CHANGES, changes, "changed_at"))
         change.append(STATE_CHANGES, fresh)
         change.upsert(STATE, apply_changes(change.read(STATE), fresh))

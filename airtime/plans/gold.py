@@ -40,6 +40,26 @@ def cooccurrence(coverage: Coverage) -> DataFrame:
     return cooccurrence_in(pair_totals(coverage))
 
 
+def domain_totals(coverage: Coverage) -> DataFrame:
+    """Each domain's videos, and how many of them are on topic."""
+    counts = F.count("*").alias("videos"), F.count_if("passes").alias("passing_videos")
+    return coverage.gate.groupBy("dominio").agg(*counts)
+
+
+def exchanged(totals: DataFrame, old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """Totals per domain and keys, less an old part and plus a new one. A row goes if its first figure falls to 0."""
+    figures = [name for name in new.columns if name not in ("dominio", *keys)]
+    taken_back = old.withColumns({name: -F.col(name) for name in figures})
+    return (
+        totals.select(*new.columns)
+        .unionByName(taken_back)
+        .unionByName(new)
+        .groupBy("dominio", *keys)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .where(F.col(figures[0]) > 0)
+    )
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair once from either member's side, as ``pais`` and ``partner``."""
     sides = [F.struct(F.col(own).alias("pais"), F.col(other).alias("partner")) for own, other in (PAIR, PAIR[::-1])]

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtime.jobs.gold import refresh_reach
 from airtime.plans import agendas, estimates
-from airtime.queries.support import coverage, published, read
-from airtime.schemas import STATE, WEEKLY_REACH
+from airtime.queries.support import coverage, working_lake
+from airtime.schemas import SILVER, STATE, WEEKLY_REACH
+from airtime.sources.tables import DataFolder
 
 
 def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly sketches, and estimate from them how many videos and channels name each country."""
-    sketches = estimates.weekly_sketches(coverage(spark, data_dir).video_mentions, read(spark, data_dir, STATE))
-    return estimates.weekly_reach(published(WEEKLY_REACH, sketches))
+    data = DataFolder(spark, data_dir)
+    lake = working_lake(data, SILVER, STATE)
+    refresh_reach(lake, data.configuration())
+    return estimates.weekly_reach(lake.read(WEEKLY_REACH))
 
 
 def approx_exposure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.jobs.dashboards import analytics_page
-from airtime.jobs.gold import add_days, refresh_gold
+from airtime.jobs.gold import refresh_gold
 from airtime.jobs.imports import import_tables
 from airtime.jobs.rebuild import rebuild_lake
+from airtime.jobs.totals import add_days
 from airtime.plans import gate, reports
 from airtime.plans.gold import cooccurrence, mention_totals
 from airtime.queries.support import coverage, empty_lake, published, read, working_lake

@@ -36,8 +36,8 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("airtime").config(map=_COMMON | _CLUSTER).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(cores: int, memory: str = "8g", overrides: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("airtime")
-    return builder.config(map=_COMMON | _LOCAL | sizing).getOrCreate()
+    return builder.config(map=_COMMON | _LOCAL | sizing | (overrides or {})).getOrCreate()

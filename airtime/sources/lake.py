@@ -13,6 +13,7 @@ drop the replaced rows with an anti-join. No published file is ever altered or r
 
 import itertools
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -31,6 +32,8 @@ from airtime.sources.scratch import Scratch
 WRITES_PER_MERGE = 8
 CONCURRENT_WRITES = 8
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -53,6 +56,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.writes
 
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's rows lie. The list changes whenever the table does."""
+        return [write.rows for write in self.writes.get(table.name, [])]
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
         return self.drop_replaced(table, self.read_stored(table)).drop(WRITE_NUMBER)
@@ -68,10 +75,16 @@ class Snapshot:
         """
         return self._unreplaced(table, rows, self._finished_writes(table))
 
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """One of the given rows for each key that the table does not hold yet."""
-        key = list(table.key)
-        return rows.dropDuplicates(key).join(self.read(table).select(*key), key, "left_anti")
+    def unseen(self, table: Table, rows: DataFrame, instant: str) -> DataFrame:
+        """One of the given rows for each key that the table does not hold yet.
+
+        Rows with one key have one ``instant``, so the stored files from before the earliest of them are skipped.
+        """
+        distinct = rows.dropDuplicates(list(table.key))
+        if not self.has(table):
+            return distinct
+        recent = self.read(table).where(F.col(instant) >= rows.agg(F.min(instant)).scalar())
+        return distinct.join(recent, list(table.key), "left_anti")
 
     def _finished_writes(self, table: Table) -> list[Write]:
         return self.writes.get(table.name, [])
@@ -109,10 +122,12 @@ class Transaction(Snapshot):
     def __init__(self, label: str, root: str, base: Snapshot, pool: ThreadPoolExecutor, scratch: Scratch):
         super().__init__(base.spark, base.version + 1, dict(base.writes), dict(base.marks))
         self.label = label
+        self.base = base
         self._root = root
         self._pool = pool
         self._scratch = scratch
         self._running: dict[str, list[Future]] = {}
+        self._upserts: dict[str, list[Write]] = {}
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps need, once. The result is valid until the transaction ends."""
@@ -140,8 +155,14 @@ class Transaction(Snapshot):
         if not self.has(table):
             self.overwrite(table, rows)
             return
-        write = self._write(table, rows, keys)
-        self._extend(table, Write(write.rows, write.keys or write.rows))
+        written = self._write(table, rows, keys)
+        write = Write(written.rows, written.keys or written.rows)
+        self._upserts.setdefault(table.name, []).append(write)
+        self._extend(table, write)
+
+    def upserted(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The rows and the keys that this transaction has upserted into a table that was there before."""
+        return self._net_effect(table, self._upserts[table.name])
 
     def wait(self, table: Table | None = None) -> None:
         """Wait for the writes to one table or to all, and raise the error of any that failed."""
@@ -169,16 +190,19 @@ class Transaction(Snapshot):
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running.setdefault(table.name, []).append(self._pool.submit(save, path))
 
+    def _net_effect(self, table: Table, writes: list[Write]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that consecutive writes leave, and the keys that they replace."""
+        self.wait(table)
+        replaced = self._replaced_keys(table, writes)
+        keys = None if replaced is None else replaced.select("_key.*").distinct()
+        return self._unreplaced(table, self._rows(table, writes), writes), keys
+
     def _extend(self, table: Table, write: Write) -> None:
         """Add a write, merging runs of like-sized ones so that a table's folders grow only logarithmically."""
         writes = [*self.writes.get(table.name, []), write]
         while len(writes) > WRITES_PER_MERGE and writes[-WRITES_PER_MERGE].merges == writes[-1].merges:
-            self.wait(table)
-            run = writes[-WRITES_PER_MERGE:]
-            replaced = self._replaced_keys(table, run)
-            keys = None if replaced is None else replaced.select("_key.*").distinct()
-            rows = self._unreplaced(table, self._rows(table, run), run)
-            writes[-WRITES_PER_MERGE:] = [self._write(table, rows, keys, run[0].merges + 1)]
+            rows, keys = self._net_effect(table, writes[-WRITES_PER_MERGE:])
+            writes[-WRITES_PER_MERGE:] = [self._write(table, rows, keys, writes[-1].merges + 1)]
         self.writes[table.name] = writes
 
 
@@ -216,6 +240,7 @@ class Lake:
             tables = {name: [asdict(write) for write in writes] for name, writes in change.writes.items()}
             commit = json.dumps({"label": label, "tables": tables, "marks": change.marks}, indent=1)
             self._commits.publish_text(_commit_name(change.version), commit)
+            log.info("Committed '%s' as version %d of %s.", label, change.version, self.root)
         finally:
             scratch.discard()
 

@@ -40,7 +40,7 @@ def block_episodes(lake: Lake, captures: DataFrame) -> LakeStream:
 
 
 def _update_episodes(change: Transaction, batch: DataFrame) -> None:
-    fresh = change.stage(change.unseen(BLOCKED_CAPTURES, batch))
+    fresh = change.stage(change.unseen(BLOCKED_CAPTURES, batch, "fetched_at"))
     earliest = fresh.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
     if earliest is None:
         return

@@ -6,8 +6,8 @@ Their state is as large as the lake, so it lives in lake tables and not in Spark
 from pyspark.sql import DataFrame
 
 from airtime.functions.times import utc_day
-from airtime.jobs.gold import advance_totals, stage_successions
 from airtime.jobs.silver import log_tracks, store_tracks
+from airtime.jobs.totals import advance_totals, stage_successions
 from airtime.plans.captions import assess, preferred, usable
 from airtime.plans.channels import with_domain
 from airtime.plans.state import apply_changes
@@ -23,7 +23,7 @@ def silver_stream(lake: Lake, captures: DataFrame, config: Configuration) -> Lak
     """Append captures to Bronze, and let one replace its video in Silver if it is preferred to all before it."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        fresh = change.stage(change.unseen(BRONZE_CAPTURES, batch))
+        fresh = change.stage(change.unseen(BRONZE_CAPTURES, batch, "fetched_at"))
         change.append(BRONZE_CAPTURES, fresh.withColumn("dt", utc_day("fetched_at")))
 
         ranking = ["video_id", "capture_id", "lang", "fetched_at"]
@@ -47,7 +47,7 @@ def state_stream(lake: Lake, changes: DataFrame) -> LakeStream:
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         origin = lake.snapshot(change.marks.setdefault(_STATE_ORIGIN, change.version - 1))
-        fresh = change.stage(change.unseen(STATE_CHANGES, batch))
+        fresh = change.stage(change.unseen(STATE_CHANGES, batch, "changed_at"))
         earlier = (
             change.read(STATE_CHANGES)
             .join(fresh.select("video_id").distinct(), "video_id", "left_semi")

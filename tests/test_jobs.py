@@ -9,11 +9,12 @@ from airtime import schemas
 from airtime.jobs.bronze import load_bronze
 from airtime.jobs.cycle import only_due, run_cycle
 from airtime.jobs.dashboards import analytics_page, operations_page
-from airtime.jobs.gold import add_days, refresh_gold
+from airtime.jobs.gold import refresh_gold, update_gold
 from airtime.jobs.imports import import_tables
 from airtime.jobs.rebuild import rebuild_lake
 from airtime.jobs.silver import build_silver, upsert_silver
 from airtime.jobs.state import merge_state
+from airtime.jobs.totals import add_days
 from airtime.queries.captions import bronze_load
 from airtime.queries.gold import analytics_dashboard, lake_rebuild
 from airtime.schemas import CHANNELS, COUNTRIES, GOLD_MENTIONS, QUARANTINE, RUNS, SILVER, STATE, TRANSCRIPTS
@@ -135,6 +136,25 @@ def test_gold_is_replaced_domain_by_domain(spark, lake, config):
     assert refresh(a="turismo beta") == [("b", "alfa")]
 
 
+def test_updated_gold_reads_only_changed_videos_until_the_rules_change(spark, lake, landing, config):
+    def update(label: str, videos: list[str], segments: list[dict]) -> list:
+        with lake.transaction(label) as cycle:
+            cycle.upsert(SILVER, SILVER.of(spark, segments), SILVER.of(spark, [{"video_id": each} for each in videos]))
+            update_gold(cycle, landing.configuration())
+        return values(lake.read(GOLD_MENTIONS), "dominio", "pais", "mencoes", "videos")
+
+    kept = copy("kept", ["guerra alfa", "alfa gama", "nada"])
+    update("first", [], [*kept, *copy("leaves", ["guerra alfa beta"]), *copy("goes", ["acordo beta"], dominio="clima")])
+    changed = [*copy("leaves", ["turismo alfa beta"]), *copy("enters", ["tropas alfa"])]
+    assert update("second", ["leaves", "goes", "enters"], changed) == [("mundo", "alfa", 3, 2)]
+    assert values(lake.read(schemas.GOLD_COOCCURRENCE)) == []
+    assert values(lake.read(schemas.GOLD_DOMAINS), "dominio", "videos", "passing_videos") == [("mundo", 3, 2)]
+
+    landing.land(COUNTRIES, countries("gama"))
+    assert update("third", [], []) == [("mundo", "alfa", 3, 2), ("mundo", "gama", 1, 1)]
+    assert values(lake.read(schemas.LINEAGE), "batch", "rows_read") == [("first", 5), ("second", 2), ("third", 5)]
+
+
 def test_an_empty_lake_gives_warnings_and_no_figures(lake, config, caplog):
     assert values(refresh_gold(lake, config), "dominio", "written") == [("clima", False), ("mundo", False)]
     assert values(analytics_page(lake, config).headlines)[0] == ("clima", False, 0, None, None, None, None, None)
