@@ -18,21 +18,21 @@ from airtime.sources.scratch import materialize
 # A trait counts as this many words, so the penalty holds the many rare words back far more than the few traits.
 _TRAIT_WEIGHT = 6
 _PENALTY = 100.0
+_SLOTS = 1 << 17
 _TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Target:
-    """What is predicted, from which column of ``with_features``, hashed into how many ``slots``."""
+    """What is predicted, and from which column of ``with_features``."""
 
     label: str
     features: str
-    slots: int
 
 
-ON_TOPIC = Target("passes", "traits_and_words", 1 << 16)
+ON_TOPIC = Target("passes", "traits_and_words")
 # What a video is about says nothing about whether it has captions; its words would only add noise.
-NO_CAPTION = Target("no_caption", "traits", 1 << 12)
+NO_CAPTION = Target("no_caption", "traits")
 
 
 def caption_labels(state: DataFrame) -> DataFrame:
@@ -42,19 +42,17 @@ def caption_labels(state: DataFrame) -> DataFrame:
 
 
 def with_features(metadata: DataFrame) -> DataFrame:
-    """Add each video's ``traits`` (language, category, kind, length), alone and with its channel and words."""
+    """Add each video's ``traits`` (language, category, kind, channel, length), alone and with its words."""
 
     def named(column: str) -> Column:
         return F.concat_ws("=", F.lit(column), column)
 
     # A video has a token for every power of two that its length reaches, so like lengths share most of theirs.
     doublings = F.sequence(F.lit(0), F.log2(parse_duration(F.col("duration_iso"))).cast("int")).cast("array<string>")
-    kinds = F.array(*map(named, ("default_audio_language", "category_id", "live_broadcast_content")))
+    kinds = F.array(*map(named, ("default_audio_language", "category_id", "live_broadcast_content", "channel_id")))
     traits = F.flatten(F.array_repeat(F.concat(kinds, F.coalesce(doublings, F.lit(["no length"]))), _TRAIT_WEIGHT))
     words = (F.array_distinct(clean_words(F.col(text))) for text in ("title", "description", "tags"))
-    return metadata.withColumn("traits", traits).withColumn(
-        "traits_and_words", F.concat("traits", F.array(named("channel_id")), *words)
-    )
+    return metadata.withColumn("traits", traits).withColumn("traits_and_words", F.concat("traits", *words))
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,7 @@ class VideoScorer:
         prior = labelled_metadata.sparkSession.sql("SELECT array(), explode(array(0D, 1D))")
         labelled = with_features(labelled_metadata).selectExpr(target.features, f"double({target.label}) AS label")
         examples = materialize(labelled.union(prior))
-        hashing = HashingTF(inputCol=target.features, outputCol="features", numFeatures=target.slots)
+        hashing = HashingTF(inputCol=target.features, outputCol="features", numFeatures=_SLOTS)
         regression = LogisticRegression(regParam=_PENALTY / examples.count(), standardization=False, tol=_TOLERANCE)
         return cls(Pipeline(stages=[hashing, regression]).fit(examples))
 

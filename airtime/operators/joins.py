@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.sources.sizes import estimated_bytes
+
 SALTS = 4096
 BROADCAST_BYTES = 8 << 20
 BROADCAST_ROWS = 2_000_000
@@ -14,8 +16,7 @@ def is_small(lookup: DataFrame) -> bool:
     Spark takes the few distinct values of a large table to be as large as the table, and by the time it knows better
     it has begun to shuffle the other side of the join.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
+    return estimated_bytes(lookup) <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -7,27 +7,42 @@ from airtime.functions.text import is_cleaned_form
 from airtime.operators.joins import broadcast_if_small
 
 
-def match_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phrase: str) -> DataFrame:
+def match_phrases(
+    rows: DataFrame, text: str, lexicon: DataFrame, phrase: str, scope: str | None = None, and_alone: bool = False
+) -> DataFrame:
     """One row for each row and each lexicon entry whose phrase occurs in its cleaned text as whole words.
 
     Each word of a text is looked up among the phrases' first words by an equi-join, and only candidates whose
     second word fits too are compared in full, so the cost follows the texts and not the size of the lexicon. The key
     is a 64-bit hash because Spark probes numbers several times as fast as strings; the comparison removes collisions.
     The lexicon is broadcast after a check of its size. The rows may be a stream.
+
+    ``scope`` names a column of both sides that is hashed into the key, so that a row meets only its own entries.
+    With ``and_alone`` every row also appears once with a null entry, from which totals follow in the same pass.
     """
-    entries = lexicon.where(is_cleaned_form(F.col(phrase))).selectExpr(
-        "*", f"split({phrase}, ' ')[0] AS _first", f"get(split({phrase}, ' '), 1) AS _second"
+
+    def key(word: str) -> str:
+        return f"xxhash64({scope}, {word})" if scope else f"xxhash64({word})"
+
+    carried = [name for name in lexicon.columns if name != scope]
+    entries = broadcast_if_small(
+        lexicon.where(is_cleaned_form(F.col(phrase)))
+        .selectExpr("*", f"split({phrase}, ' ')[0] AS _first", f"get(split({phrase}, ' '), 1) AS _second")
+        .selectExpr(*carried, "_first", "_second", f"{key('_first')} AS _key")
     )
+    split = f"array_append(split({text}, ' '), NULL)" if and_alone else f"split({text}, ' ')"
     # An inner explode would make Spark add a filter that splits every text twice more.
-    words = rows.selectExpr("*", f"split({text}, ' ') AS _words").selectExpr(
-        "*", "posexplode_outer(_words) AS (_index, _word)"
-    )
+    words = rows.selectExpr("*", f"{split} AS _words").selectExpr("*", "posexplode_outer(_words) AS (_index, _word)")
     padded = f"' ' || {text} || ' '"
     first_occurs_here = F.expr(f"""
-        xxhash64(_word) = xxhash64(_first) AND CASE
+        {key("_word")} = _key AND CASE
             WHEN _second IS NULL THEN array_position(_words, _first) = _index + 1
             WHEN _second = get(_words, _index + 1)
             THEN instr({padded}, ' ' || {phrase} || ' ') = length(substring_index({padded}, ' ', _index + 1)) + 1
         END
     """)
-    return words.join(broadcast_if_small(entries), first_occurs_here).selectExpr(*rows.columns, *lexicon.columns)
+    if and_alone:
+        matched = words.join(entries, first_occurs_here, "left").where("_key IS NOT NULL OR _word IS NULL")
+    else:
+        matched = words.join(entries, first_occurs_here)
+    return matched.selectExpr(*rows.columns, *carried)

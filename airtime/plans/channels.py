@@ -6,7 +6,7 @@ The table grows with the deployment, so a lookup broadcasts it only after a chec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.joins import broadcast_if_small
+from airtime.operators.joins import broadcast_if_small, is_small
 from airtime.settings import DEFAULT_ACTION_TERMS, DEFAULT_INTERVAL_MIN, DEFAULT_VIDEOS_PER_CYCLE, UNKNOWN_DOMAIN
 
 _DEFAULT_TERMS = f"array({', '.join(map(repr, DEFAULT_ACTION_TERMS))})"
@@ -24,10 +24,20 @@ def channel_terms(channels: DataFrame) -> DataFrame:
     return channels.selectExpr("channel_id", f"{_TERMS} AS terms")
 
 
-def all_terms(channels: DataFrame) -> DataFrame:
-    """Every ``termo`` that a configured or unknown channel may have, with repeats."""
-    defaults = channels.sparkSession.sql(f"SELECT explode({_DEFAULT_TERMS}) AS termo")
-    return defaults.union(channels.selectExpr("explode(vocabulario)"))
+def terms_to_search(segments: DataFrame, channels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments with a ``vocabulary`` number, and each ``termo`` under the numbers for which it is to be searched.
+
+    Channels that are too many to broadcast are not joined to the text; all terms are then searched everywhere. So
+    what is found must still be checked against ``with_terms``, once it is aggregated.
+    """
+    numbered = channel_terms(channels).selectExpr("*", "xxhash64(terms) AS vocabulary")
+    numbers = numbered.select("channel_id", "vocabulary")
+    if is_small(numbers):
+        segments = segments.join(F.broadcast(numbers), "channel_id", "left").fillna({"vocabulary": 0})
+    else:
+        segments, numbered = (rows.withColumn("vocabulary", F.expr("0L")) for rows in (segments, numbered))
+    defaults = channels.sparkSession.sql(f"SELECT 0L AS vocabulary, explode({_DEFAULT_TERMS}) AS termo")
+    return segments, defaults.union(numbered.selectExpr("vocabulary", "explode_outer(terms)"))
 
 
 def with_terms(rows: DataFrame, channels: DataFrame) -> DataFrame:

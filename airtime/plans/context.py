@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtime.functions.text import words_of
 from airtime.operators.phrases import match_phrases
 from airtime.operators.ranking import top_per_group
-from airtime.plans.channels import all_terms, with_terms
+from airtime.plans.channels import terms_to_search, with_terms
 from airtime.plans.coverage import PAIR, Coverage, name_countries, name_pairs
 from airtime.settings import DEFAULT_ACTION_TERMS
 from airtime.sources.scratch import materialize
@@ -21,14 +21,9 @@ def _each_and_null(values: Column) -> Column:
 
 
 def _term_counts(coverage: Coverage, named: DataFrame, keys: list[str]) -> DataFrame:
-    """Per domain, keys and term: the matched segments that hold the term, and their share of all matched ones.
-
-    Segments are searched for the terms of all channels, and the counts are then narrowed to each video's own. A
-    segment also finds its own country again, under a null term, so that the totals need no second pass.
-    """
-    terms = all_terms(coverage.channels).selectExpr("termo AS phrase", "termo")
-    lexicon = terms.union(coverage.countries.selectExpr("pais", "NULL")).distinct()
-    spoken = match_phrases(named, "texto_limpo", lexicon, "phrase").where(f"termo IS NOT NULL OR phrase = {keys[0]}")
+    """Per domain, keys and term: the matched segments that hold the term, and their share of all matched ones."""
+    segments, terms = terms_to_search(named, coverage.channels)
+    spoken = match_phrases(segments, "texto_limpo", terms.distinct(), "termo", scope="vocabulary", and_alone=True)
     matched = F.max("segments").over(Window.partitionBy("dominio", *keys))
     return (
         with_terms(coverage.per_video(spoken, *keys, "termo"), coverage.channels)

@@ -7,15 +7,13 @@ a whole video into one task. The text is instead reduced in three steps, each of
    begin or end with a word of a longer term. The others keep nothing but their place, as one bit.
 2. Within a block of neighbouring places the open segments are joined, with a blank for every other, and searched.
 3. The first and last few words of each block are joined and searched, for the terms that cross a block's edge.
-
-The scan looks for the terms of all channels, so that the channel table is joined to blocks and never to the text.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.phrases import match_phrases
-from airtime.plans.channels import all_terms, with_terms
+from airtime.plans.channels import terms_to_search, with_terms
 from airtime.plans.copies import copy_key, of_latest_copy
 
 BLOCK_SIZE = 4096
@@ -29,7 +27,7 @@ def video_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
 def copy_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
     """As ``video_terms``, for outdated copies too."""
     owner = [*copy_key(silver), "channel_id"]
-    blocks = with_terms(_blocks(silver, _cues(channels), owner), channels)
+    blocks = with_terms(_blocks(silver, channels, owner), channels)
     return _join_blocks(_search_blocks(blocks), owner)
 
 
@@ -52,22 +50,21 @@ def term_yield(gate: DataFrame) -> DataFrame:
     )
 
 
-def _cues(channels: DataFrame) -> DataFrame:
-    """What the scan looks for: each term and each word of one. A word of a longer term ``is_part``."""
-    return (
-        all_terms(channels)
-        .selectExpr("termo", "explode(array_append(split(termo, ' '), termo)) AS cue")
-        .groupBy("cue")
+def _cues(silver: DataFrame, channels: DataFrame) -> DataFrame:
+    """Each segment with every ``cue`` that it holds: a term, or a word that ``is_part`` of a longer one."""
+    segments, terms = terms_to_search(silver, channels)
+    cues = (
+        terms.selectExpr("*", "explode(array_append(split(termo, ' '), termo)) AS cue")
+        .groupBy("vocabulary", "cue")
         .agg(F.expr("bool_or(cue != termo) AS is_part"))
     )
+    return match_phrases(segments, "texto_limpo", cues, "cue", scope="vocabulary")
 
 
-def _blocks(silver: DataFrame, cues: DataFrame, owner: list[str]) -> DataFrame:
+def _blocks(silver: DataFrame, channels: DataFrame, owner: list[str]) -> DataFrame:
     """Per block: the ``cues`` in it, its ``open`` segments, and its occupied ``places`` as masks of 64 bits."""
     is_open = "is_part AND (startswith(texto_limpo, cue) OR endswith(texto_limpo, cue))"
-    hits = match_phrases(silver, "texto_limpo", cues, "cue").selectExpr(
-        *owner, "ordem", "cue", f"if({is_open}, texto_limpo, NULL) AS text"
-    )
+    hits = _cues(silver, channels).selectExpr(*owner, "ordem", "cue", f"if({is_open}, texto_limpo, NULL) AS text")
     places = silver.groupBy(*owner, F.expr("ordem - ordem % 64 AS ordem")).agg(
         F.expr("bit_or(shiftleft(1L, int(ordem % 64))) AS mask")
     )

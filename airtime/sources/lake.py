@@ -22,15 +22,17 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.schemas import WRITE_NUMBER, Table
 from airtime.sources.files import Folder
 from airtime.sources.scratch import Scratch
+from airtime.sources.sizes import estimated_bytes
 
 WRITES_PER_MERGE = 8
 CONCURRENT_WRITES = 8
+SMALL_WRITE_BYTES = 8 << 20
 
 log = logging.getLogger(__name__)
 
@@ -177,16 +179,12 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, merges: int = 0) -> Write:
         folder = f"{self._root}/{table.name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
         write = Write(f"{folder}/rows", None if keys is None else f"{folder}/keys", merges)
-        rows = table.conform(rows)
-        if table.folders:
-            # Gives a small folder one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *table.folders)
-        self._start(table, rows.write.partitionBy(*table.folders) if table.folders else rows.write, write.rows)
+        self._start(table, _writer(table, table.conform(rows)), write.rows)
         if keys is not None:
             self._start(table, keys.select(*table.key).write, write.keys)
         return write
 
-    def _start(self, table: Table, writer, path: str) -> None:
+    def _start(self, table: Table, writer: DataFrameWriter, path: str) -> None:
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running.setdefault(table.name, []).append(self._pool.submit(save, path))
 
@@ -256,5 +254,19 @@ class Lake:
         return self._known_version
 
 
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """Rebalancing gives a small folder one file and spreads a large one over many tasks.
+
+    It would leave all folders of a small write to one task, though, and such a write spends its time creating files.
+    """
+    if not table.folders:
+        return rows.write
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.folders)
+    else:
+        spread = rows.hint("rebalance", *table.folders)
+    return spread.write.partitionBy(*table.folders)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"

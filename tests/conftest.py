@@ -12,15 +12,6 @@ from tests.odd_tables import land_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Tiny jobs end before the optimizing compiler pays off, and spend much of their time on small files.
-FOR_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
-        "-Djdk.lang.Process.launchMechanism=VFORK"
-    ),
-    "spark.shuffle.sort.bypassMergeThreshold": "1",
-}
-
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR that holds the sample tables")
@@ -28,7 +19,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, memory="4g", overrides=FOR_TINY_JOBS)
+    session = local_session(4, memory="4g")
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from airtime.plans.gate import BLOCK_SIZE, video_terms
 from airtime.schemas import CHANNELS, SILVER
 from tests.builders import channel, copy, day
@@ -24,7 +26,9 @@ def test_a_term_spans_gaps_in_ordem_but_no_other_segment(spark):
     assert found == {"gap": ["cessar fogo"], "interrupted": [], "reversed": [], "inside words": []}
 
 
-def test_each_channel_has_its_own_terms_or_the_default(spark):
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_each_channel_has_its_own_terms_or_the_default(spark, monkeypatch, can_broadcast):
+    monkeypatch.setattr("airtime.plans.channels.is_small", lambda _: can_broadcast)
     vocabularies = {"own": ["tarifa"], "unset": None, "empty": [], "blank": [None, ""], "accented": ["Guerra"]}
     segments = [row for name in [*vocabularies, "unknown"] for row in copy(name, ["guerra tarifa"], channel_id=name)]
     found = found_terms(spark, segments, *(channel(name, vocabulario=terms) for name, terms in vocabularies.items()))
