@@ -15,6 +15,8 @@ from airtime.sources.scratch import materialize
 THEMES = 8
 WORDS_PER_THEME = 10
 VOCABULARY = 4000
+# A long video makes several documents, so that none is of unbounded size.
+_DOCUMENT = ["video_id", "stretch"]
 _SEGMENTS_PER_DOCUMENT = 256
 _MIN_DOCUMENTS = 2
 _MAX_DOCUMENT_SHARE = 0.4
@@ -30,13 +32,15 @@ def country_themes(segments: DataFrame, countries: DataFrame, themes: int = THEM
     country's mentions, and ``lift`` compares that with its part of all mentions. Country names are no part of a
     theme, so that themes tell subjects apart and not places.
     """
-    documents = materialize(_documents(segments))
+    stretches = segments.withColumn("stretch", F.expr(f"ordem div {_SEGMENTS_PER_DOCUMENT}"))
+    texts = stretches.groupBy(*_DOCUMENT).agg(F.concat_ws(" ", F.collect_list("texto_limpo")).alias("text"))
+    documents = materialize(texts).withColumn("words", words_of("text"))
     size = documents.count()
     vocabulary = _vocabulary(documents, size, countries)
     if not vocabulary:
         return COUNTRY_THEMES.empty(segments.sparkSession)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(documents.withColumn("words", words_of("texto_limpo"))).drop("words")
+    counted = materialize(counter.transform(documents).select(*_DOCUMENT, "features"))
     share_per_step = min(1.0, max(_MIN_SHARE_PER_STEP, _DOCUMENTS_PER_STEP / size))
     learner = LDA(k=themes, maxIter=_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=0)
     model = learner.fit(counted)
@@ -45,32 +49,27 @@ def country_themes(segments: DataFrame, countries: DataFrame, themes: int = THEM
         " ".join(vocabulary[index] for index in theme.termIndices)
         for theme in sorted(model.describeTopics(WORDS_PER_THEME).collect())
     ]
-    mixtures = model.transform(counted).select("texto_limpo", vector_to_array("topicDistribution").alias("mixture"))
-    each_segment = mixtures.withColumn("texto_limpo", F.explode(F.split("texto_limpo", " / ")))
+    mixtures = model.transform(counted).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("mixture"))
     overall = F.expr("sum(mencoes) OVER (PARTITION BY theme) / sum(mencoes) OVER ()")
     return COUNTRY_THEMES.conform(
-        name_countries(each_segment, countries)
-        .select("pais", F.posexplode_outer("mixture").alias("theme", "part"))
+        name_countries(stretches, countries)
+        .groupBy(*_DOCUMENT, "pais")
+        .count()
+        .join(materialize(mixtures), _DOCUMENT)
+        .select("pais", "count", F.posexplode("mixture").alias("theme", "part"))
         .groupBy("pais", "theme")
-        .agg(F.sum("part").alias("mencoes"))
+        .agg(F.expr("sum(count * part) AS mencoes"))
         .where("mencoes > 0")
         .withColumns({"top_words": F.lit(top_words)[F.col("theme")], "share": share_within("mencoes", "pais")})
         .withColumn("lift", F.col("share") / overall)
     )
 
 
-def _documents(segments: DataFrame) -> DataFrame:
-    """A video's text, in several documents if it is long. The separator keeps its segments apart."""
-    text = F.array_join(F.sort_array(F.collect_list("texto_limpo")), " / ")
-    stretches = segments.groupBy("video_id", F.expr(f"ordem div {_SEGMENTS_PER_DOCUMENT}"))
-    return stretches.agg(text.alias("texto_limpo")).select("texto_limpo")
-
-
 def _vocabulary(documents: DataFrame, size: int, countries: DataFrame) -> list[str]:
     """The most widespread words that are not part of a name and not so common that they tell nothing."""
     name_parts = countries.select(F.explode(words_of("pais")).alias("word"))
     spread = (
-        documents.select(F.explode(F.array_except(words_of("texto_limpo"), F.lit(["/"]))).alias("word"))
+        documents.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count").between(_MIN_DOCUMENTS, _MAX_DOCUMENT_SHARE * size))

@@ -3,38 +3,44 @@
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.sources.scratch import materialize
 
-_BATCHES_PER_STEP = 100
+_BATCHES_PER_STEP = 10
 _SUMMARY = pa.schema({"item": pa.string(), "count": pa.int64()})
 
 
-def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The strings that make up at least ``share`` of a column, and maybe some that are up to ``error`` below that.
+def heavy_hitters(
+    rows: DataFrame, column: str, share: float, error: float, items_of: Callable[[pa.Array], pa.Array] = pc.drop_null
+) -> DataFrame:
+    """Each ``item`` that makes up at least ``share`` of all, and maybe some that are up to ``error`` below that.
+
+    The items are the strings of a column, or those that ``items_of`` makes of a batch of its values.
 
     Each ``count`` is too low by less than ``error`` of all rows. Every task reduces its input to a Misra-Gries
     summary of fixed size, so the long tail of rare strings is never shuffled. The bounds hold with certainty.
     """
-    summarize = functools.partial(_summarize, math.ceil(1 / error))
-    summaries = rows.select(column).dropna().mapInArrow(summarize, "item string, count bigint")
+    summarize = functools.partial(_summarize, math.ceil(1 / error), items_of)
+    summaries = rows.select(column).mapInArrow(summarize, "item string, count bigint")
     counts = materialize(summaries.groupBy("item").agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * total)).toDF(column, "count")
+    return counts.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * total))
 
 
-def _summarize(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarize(counters: int, items_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is taken off the counts goes out under a null item, so that all counts still sum to the number of rows."""
     kept = _SUMMARY.empty_table()
     for step in itertools.batched(batches, _BATCHES_PER_STEP):
-        arrivals = (pa.table([batch[0], np.ones(len(batch), int)], schema=_SUMMARY) for batch in step)
-        summed = pa.concat_tables([kept, *arrivals]).group_by("item", use_threads=False).aggregate([("count", "sum")])
+        items = pa.chunked_array(items_of(batch[0]) for batch in step)
+        arrivals = pa.table([items, np.ones(len(items), int)], schema=_SUMMARY)
+        summed = pa.concat_tables([kept, arrivals]).group_by("item", use_threads=False).aggregate([("count", "sum")])
         counts = summed["count_sum"].to_numpy()
         floor = np.partition(counts, -counters - 1)[-counters - 1] if len(counts) > counters else 0
         kept = pa.table([summed["item"], counts - floor], schema=_SUMMARY).filter(counts > floor)

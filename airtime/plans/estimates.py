@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,14 +59,15 @@ def exposure_quantiles(video_mentions: DataFrame) -> DataFrame:
 
 def frequent_phrases(segments: DataFrame, countries: DataFrame, share: float = PHRASE_SHARE) -> DataFrame:
     """The pairs of adjacent words that make up at least ``share`` of all, and whether each is a monitored name."""
-    phrases = (
-        segments.selectExpr("split(texto_limpo, ' ') AS words")
-        .selectExpr("words", "posexplode_outer(words) AS (index, word)")
-        .where("index > 0")
-        .selectExpr("concat_ws(' ', get(words, index - 1), word) AS phrase")
-    )
     return (
-        heavy_hitters(phrases, "phrase", share, PHRASE_ERROR)
-        .join(countries, F.col("phrase") == F.col("pais"), "left")
-        .selectExpr("phrase", "count AS occurrences", "pais IS NOT NULL AS monitored")
+        heavy_hitters(segments, "texto_limpo", share, PHRASE_ERROR, _adjacent_words)
+        .join(countries, F.col("item") == F.col("pais"), "left")
+        .selectExpr("item AS phrase", "count AS occurrences", "pais IS NOT NULL AS monitored")
     )
+
+
+def _adjacent_words(texts: pa.Array) -> pa.Array:
+    """Made within the summarising task, since handing it a row per phrase would cost more than counting them."""
+    split = pc.split_pattern(texts.cast(pa.string()), " ")
+    words, text = split.flatten(), split.value_parent_indices()
+    return pc.binary_join_element_wise(words[:-1], words[1:], " ").filter(pc.equal(text[:-1], text[1:]))

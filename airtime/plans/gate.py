@@ -5,7 +5,7 @@ a whole video into one task. The text is instead reduced in three steps, each of
 
 1. The scan notes the terms that lie within a segment, and keeps the text of only the few *open* segments, which
    begin or end with a word of a longer term. The others keep nothing but their place, as one bit.
-2. Within a block of neighbouring places the open segments are joined, with a blank for every other, and searched.
+2. Within a block of neighbouring places the open segments are joined, with blanks for the others, and searched.
 3. The first and last few words of each block are joined and searched, for the terms that cross a block's edge.
 """
 
@@ -27,7 +27,7 @@ def video_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
 def copy_terms(silver: DataFrame, channels: DataFrame) -> DataFrame:
     """As ``video_terms``, for outdated copies too."""
     owner = [*copy_key(silver), "channel_id"]
-    blocks = with_terms(_blocks(silver, channels, owner), channels)
+    blocks = with_terms(_with_text(_blocks(silver, channels, owner)), channels)
     return _join_blocks(_search_blocks(blocks), owner)
 
 
@@ -74,7 +74,7 @@ def _blocks(silver: DataFrame, channels: DataFrame, owner: list[str]) -> DataFra
         .agg(
             F.expr("sum(bit_count(mask)) AS segments"),
             F.expr("collect_set(cue) AS cues"),
-            F.expr("collect_set(struct(ordem, text)) FILTER (WHERE text IS NOT NULL) AS open"),
+            F.expr("sort_array(collect_set(struct(ordem, text)) FILTER (WHERE text IS NOT NULL)) AS open"),
             F.expr("collect_list(struct(ordem, mask)) FILTER (WHERE mask IS NOT NULL) AS places"),
         )
     )
@@ -82,25 +82,33 @@ def _blocks(silver: DataFrame, channels: DataFrame, owner: list[str]) -> DataFra
 
 def _terms_in(text: str) -> str:
     """SQL for those of a row's terms that a text holds. A blank, written '_', matches no term."""
-    return f"filter(terms, term -> contains(' ' || {text} || ' ', ' ' || term || ' ') AND NOT contains(term, '_'))"
+    holds_term = f"contains(' ' || {text} || ' ', ' ' || term || ' ') AND NOT contains(term, '_')"
+    return f"if({text} = '_', array(), filter(terms, term -> {holds_term}))"
 
 
-def _search_blocks(blocks: DataFrame) -> DataFrame:
-    """Per block: the terms ``found`` in it, and its ``edges``, each as long as the longest term."""
+def _with_text(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``text``. Two open segments follow each other if their ranks among the occupied places do."""
+    up_to_segment = "shiftleft(place.mask, int(greatest(place.ordem + 63 - segment.ordem, 0)))"
+    ranks = f"""
+        transform(open, segment -> aggregate(places, 0, (rank, place) ->
+            rank + if(place.ordem > segment.ordem, 0, bit_count({up_to_segment}))))
+    """
     text = """
-        if(size(open) = 0, '_', concat_ws(' ', flatten(transform(sort_array(places), place ->
-            transform(sequence(0, 63), bit -> if(getbit(place.mask, bit) = 0, NULL,
-                coalesce(open[place.ordem + bit], '_')))))))
+        concat_ws(' ',
+            transform(open, (segment, i) -> if(ranks[i] = nvl(get(ranks, i - 1), 0) + 1, '', '_ ') || segment.text),
+            if(array_max(ranks) = segments, NULL, '_'))
     """
+    return blocks.selectExpr("*", f"{ranks} AS ranks").selectExpr("*", f"{text} AS text")
+
+
+def _search_blocks(blocks: DataFrame) -> DataFrame:
+    """Add the terms ``found`` in each block, and its ``edges``, each as long as the longest term."""
     head, tail = "substring_index(text, ' ', reach)", "substring_index(text, ' ', -reach)"
-    return (
-        blocks.withColumn("open", F.map_from_entries("open"))
-        .selectExpr("*", f"{text} AS text", "array_max(transform(terms, term -> size(split(term, ' ')))) AS reach")
-        .selectExpr(
-            "*",
-            f"array_union(array_intersect(terms, cues), if(text = '_', array(), {_terms_in('text')})) AS found",
-            f"if(text = '_' OR text = {head}, text, {head} || ' _ ' || {tail}) AS edges",
-        )
+    reach = "if(text = '_', 1, array_max(transform(terms, term -> size(split(term, ' ')))))"
+    return blocks.selectExpr("*", f"{reach} AS reach").selectExpr(
+        "*",
+        f"array_union(array_intersect(terms, cues), {_terms_in('text')}) AS found",
+        f"if(text = {head}, text, {head} || ' _ ' || {tail}) AS edges",
     )
 
 
@@ -115,8 +123,6 @@ def _join_blocks(blocks: DataFrame, owner: list[str]) -> DataFrame:
             F.expr("flatten(collect_set(found)) AS found"),
             F.expr("array_join(sort_array(collect_list(struct(block, edges))).edges, ' ') AS seams"),
         )
-        .selectExpr(
-            *owner, "segments", "terms", f"if(seams = '_', found, array_union(found, {_terms_in('seams')})) AS found"
-        )
+        .selectExpr(*owner, "segments", "terms", f"array_union(found, {_terms_in('seams')}) AS found")
         .selectExpr("*", "size(found) > 0 AS passes")
     )
