@@ -216,8 +216,7 @@ def _table(call: _Call) -> None:
 @_command("queries")
 def _queries(_: _Call) -> None:
     """List the named queries."""
-    for name, query in all_queries().items():
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:28}{query.__doc__}" for name, query in all_queries().items()))
 
 
 @_command("query", "query", "--data", "--out")

@@ -33,18 +33,24 @@ def caption_labels(folder: str) -> dict[str, bool]:
     return {row["video_id"]: (row["status"], row["error"]) == ("FAILED", "sem legenda") for row in requested}
 
 
+def labels_and_scores(spark, folder: str, query, labels_of) -> tuple[np.ndarray, np.ndarray]:
+    """Fails unless the query gives each later video its true label and a chance."""
+    scored = values(query(spark, folder))
+    dated = (row for row in sql_rows(folder, "video_metadata") if row["published_at"])
+    later = {row["video_id"] for row in dated if row["published_at"] >= TRAINING_END}
+    assert [row[:2] for row in scored] == sorted(item for item in labels_of(folder).items() if item[0] in later)
+    _, labels, scores = map(np.array, zip(*scored))
+    assert ((scores >= 0) & (scores <= 1)).all()
+    return labels, scores
+
+
 @pytest.mark.parametrize(
     ("query", "labels_of", "least_area"),
     [(models.gate_prediction, gate_labels, 0.70), (models.caption_failure_prediction, caption_labels, 0.62)],
 )
-def test_scores_rank_later_videos_well(spark, large_dir, query, labels_of, least_area):
-    scored = values(query(spark, large_dir))
-    dated = (row for row in sql_rows(large_dir, "video_metadata") if row["published_at"])
-    later = {row["video_id"] for row in dated if row["published_at"] >= TRAINING_END}
-    assert [row[:2] for row in scored] == sorted(item for item in labels_of(large_dir).items() if item[0] in later)
-
-    _, labels, scores = map(np.array, zip(*scored))
-    assert ((scores >= 0) & (scores <= 1)).all()
+def test_scores_cover_odd_videos_and_rank_later_ones_well(spark, odd_dir, large_dir, query, labels_of, least_area):
+    labels_and_scores(spark, odd_dir, query, labels_of)
+    labels, scores = labels_and_scores(spark, large_dir, query, labels_of)
     assert (np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2 >= least_area
 
 
@@ -87,15 +93,22 @@ def test_few_profiles_get_a_cluster_each(spark):
     assert values(found) == [("a", 20, 1, 0), ("b", 60, 1, 0), ("c", 20, 0, 0)]
 
 
-def test_forecasts_beat_repeating_the_week_before(spark, large_dir):
-    counts = Counter((row["pais"], row["day"]) for row in sql_rows(large_dir, "dated_mentions"))
+def forecast_errors(spark, folder: str) -> tuple[float, float]:
+    """The error of the forecasts, and that of repeating the week before. Fails if a row or count is wrong."""
+    counts = Counter((row["pais"], row["day"]) for row in sql_rows(folder, "dated_mentions"))
     named_before = sorted({pais for pais, date in counts if date < TRAINING_END.date()})
     wanted = [(pais, TRAINING_END.date() + timedelta(days)) for pais in named_before for days in range(14)]
-    forecasts = values(models.mention_forecast(spark, large_dir))
-    assert [row[:3] for row in forecasts] == [(*key, counts[key]) for key in wanted]
-    assert all(row[3] >= 0 for row in forecasts)
+    forecasts = values(models.mention_forecast(spark, folder))
+    assert [row[:3] for row in forecasts] == [(*key, counts[key]) for key in wanted] != []
+    assert all(0 <= row[3] < np.inf for row in forecasts)
     naive_error = sum(abs(counts[pais, date] - counts[pais, date - timedelta(7)]) for pais, date in wanted)
-    assert sum(abs(true - forecast) for *_, true, forecast in forecasts) <= naive_error
+    return sum(abs(true - forecast) for *_, true, forecast in forecasts), naive_error
+
+
+def test_forecasts_cover_odd_days_and_beat_repeating_the_week_before(spark, odd_dir, large_dir):
+    forecast_errors(spark, odd_dir)
+    error, naive_error = forecast_errors(spark, large_dir)
+    assert error <= naive_error
 
 
 def test_a_forecast_ignores_its_own_day_and_later_ones(spark):
