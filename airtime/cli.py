@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from airtime.session import cluster_session, local_session
 from airtime.settings import Configuration
 from airtime.sources.config_file import read_configuration
 from airtime.sources.lake import Lake
+from airtime.sources.responses import ResponseFolder
 from airtime.sources.tables import DataFolder
 from airtime.streaming.catalog import STREAMS
 
@@ -33,10 +34,12 @@ def _instant(text: str) -> datetime:
 
 _TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 _TRAINERS = {"on-topic": models.gate_prediction, "no-caption": models.caption_failure_prediction}
+_FOLDERS = {"parquet": DataFolder, "json": partial(DataFolder, format="json"), "responses": ResponseFolder}
 _ARGUMENTS = {
     "--lake": {"required": True, "help": "the lake's root folder"},
     "--data": {"required": True, "help": "the folder of input tables, each named <table>.<format>"},
-    "--format": {"default": "parquet", "choices": ("parquet", "json"), "help": "the format of the input tables"},
+    "--format": {"default": "parquet", "choices": _FOLDERS, "help": "'responses' is JSON as the platform sends it"},
+    "--headings": {"action": "store_true", "help": "give the columns their display names"},
     "--config": {"help": "a YAML or JSON file of channels and settings, in place of the tables in --data"},
     "--as-of": {"type": _instant, "help": "an ISO 8601 time, in UTC unless it has a zone (default: now)"},
     "--due": {"action": "store_true", "help": "leave out the channels whose interval has not passed yet"},
@@ -75,7 +78,7 @@ class _Call:
 
     @cached_property
     def data(self) -> DataFolder:
-        return DataFolder(self.spark, self.args.data, self.args.format, self.args.files_per_batch)
+        return _FOLDERS[self.args.format](self.spark, self.args.data, files_per_batch=self.args.files_per_batch)
 
     @cached_property
     def config(self) -> Configuration:
@@ -87,11 +90,12 @@ class _Call:
 
     def deliver(self, **results: DataFrame) -> None:
         for name, rows in results.items():
+            named = dashboards.with_headings(rows) if self.args.headings else rows
             if self.args.out:
-                rows.write.parquet(f"{self.args.out}/{name}.parquet")
+                named.write.parquet(f"{self.args.out}/{name}.parquet")
             else:
                 print(name)
-                rows.show(_SHOWN_ROWS, truncate=60)
+                named.show(_SHOWN_ROWS, truncate=60)
 
 
 def _command(name: str, *arguments: str) -> Callable:
@@ -195,13 +199,13 @@ def _status(call: _Call) -> None:
     call.deliver(status_summary=status_summary(call.lake.read(schemas.STATE)).orderBy("status"))
 
 
-@_command("analytics-page", *_JOB, "--out")
+@_command("analytics-page", *_JOB, "--headings", "--out")
 def _analytics_page(call: _Call) -> None:
     """Deliver the headline figures and panels for analysts."""
     call.deliver(**vars(dashboards.analytics_page(call.lake, call.config)))
 
 
-@_command("operations-page", "--lake", "--as-of", "--out")
+@_command("operations-page", "--lake", "--as-of", "--headings", "--out")
 def _operations_page(call: _Call) -> None:
     """Deliver the headline figures and panels for operators."""
     call.deliver(**vars(dashboards.operations_page(call.lake, call.as_of)))
@@ -245,7 +249,7 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, out=None, files_per_batch=None)
+        command.set_defaults(run=run, out=None, headings=False, files_per_batch=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)

@@ -12,6 +12,27 @@ from airtime.schemas import GOLD_COOCCURRENCE, GOLD_DOMAINS, GOLD_MENTIONS, RUNS
 from airtime.settings import Configuration
 from airtime.sources.lake import Lake
 
+# What the pages' readers call the columns of their tables.
+HEADINGS = {
+    "label_a": "País A",
+    "label_b": "País B",
+    "mencoes_juntos": "Menções Juntos",
+    "channel_id": "Canal (ID)",
+    "last_published_at": "Último publishedAt",
+    "last_run_at": "Último ciclo",
+    "videos_total": "Vídeos",
+    "run_at": "Quando (UTC)",
+    "canal": "Canal",
+    "descobertos": "Descobertos",
+    "ingeridos": "Ingeridos",
+    "pulados": "Pulados",
+    "falhas": "Falhas",
+    "video_id": "Vídeo",
+    "dominio": "Domínio",
+    "error": "Erro",
+    "attempts": "Tentativas",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -37,6 +58,11 @@ class OperationsPage:
     recent_failures: DataFrame
 
 
+def with_headings(panel: DataFrame) -> DataFrame:
+    """The panel with display names for those of its columns that have one."""
+    return panel.withColumnsRenamed(HEADINGS)
+
+
 def analytics_page(lake: Lake, config: Configuration) -> AnalyticsPage:
     """The page for the published Gold. A configured domain without Gold is flagged and gets no figures."""
     gold = lake.snapshot()

@@ -88,6 +88,7 @@ def _terms_in(text: str) -> str:
 
 def _with_text(blocks: DataFrame) -> DataFrame:
     """Add each block's ``text``. Two open segments follow each other if their ranks among the occupied places do."""
+    # The shift pushes the places after the segment out of the mask.
     up_to_segment = "shiftleft(place.mask, int(greatest(place.ordem + 63 - segment.ordem, 0)))"
     ranks = f"""
         transform(open, segment -> aggregate(places, 0, (rank, place) ->

@@ -33,8 +33,9 @@ def test_from_landed_json_to_both_pages(spark, tmp_path, capsys):
     main(["analytics-page", *job, "--out", str(out)])
     headlines = spark.read.parquet(str(out / "headlines.parquet")).where("has_gold").drop("updated_label")
     assert values(headlines) == [("geopolitica", True, 3, "Oriente Médio / Eixo", "Irã", "Índia", "Irã")]
-    main(["operations-page", *lake, "--as-of", "2025-03-11T05:30:00+03:00"])
-    assert "150|      2 h| check|" in capsys.readouterr().out
+    main(["operations-page", *lake, "--as-of", "2025-03-11T05:30:00+03:00", "--headings"])
+    shown = capsys.readouterr().out
+    assert "150|      2 h| check|" in shown and "|Tentativas|" in shown
 
 
 def test_status_changes_nothing(spark, tmp_path, capsys):
