@@ -1,6 +1,6 @@
 """Live counters and registers, as stateful streaming aggregates.
 
-Exact distinct counts come from de-duplicating small facts and counting them, so no state row holds a set.
+Exact distinct counts come from keeping small facts as state and counting the new ones, so no state row holds a set.
 
 By default no row is too late, and state is kept for ever. The aggregates over time accept a ``horizon``, such as
 "30 days": a watermark beyond which rows are ignored and state is released.
@@ -19,7 +19,7 @@ from airtime.plans.state import FAILED, INGESTED
 from airtime.schemas import CAPTION_WAIT, DAILY_INGESTIONS, EXPOSURE_WINDOWS, HOURLY_RUNS, RUN_COUNTERS, VIDEO_REGISTER
 from airtime.settings import DEFAULT_SETTINGS, UNKNOWN_DOMAIN, Settings
 from airtime.sources.lake import Lake
-from airtime.streaming.sink import LakeStream, keep_current
+from airtime.streaming.sink import LakeStream, accumulate, keep_current
 
 CAPTION_GOAL = DAY
 
@@ -28,25 +28,28 @@ def _within(rows: DataFrame, instant: str, horizon: str | None) -> DataFrame:
     return rows.withWatermark(instant, horizon) if horizon else rows
 
 
-def _one_by_one(*names: str) -> Column:
-    """A row for each of the columns, in which the others are null, so that each is de-duplicated on its own."""
-    rows = (F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in names)) for kept in names)
-    return F.inline(F.array(*rows))
+def _distinct(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """The keys that each batch holds, once each, and whether a key ``is_new``: seen in no earlier batch.
+
+    A stream's ``dropDuplicates`` would shuffle all copies of a key to one task. An aggregate merges them first.
+    """
+    in_one_batch = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(in_one_batch, *aggregates)
 
 
 def daily_ingestions(lake: Lake, changes: DataFrame, horizon: str | None = None) -> LakeStream:
     """Successes and failures per UTC day. Each change counts once."""
-    outcomes = changes.where(F.col("kind").isin(INGESTED, FAILED)).select("change_id", "changed_at", "kind")
-    daily = (
-        _within(outcomes, "changed_at", horizon)
-        .dropDuplicates(["change_id", "changed_at"])
-        .groupBy(F.window("changed_at", "1 day"))
-        .agg(
-            F.count_if(F.col("kind") == INGESTED).alias("ingeridos"),
-            F.count_if(F.col("kind") == FAILED).alias("falhas"),
+    outcomes = _within(changes.where(F.col("kind").isin(INGESTED, FAILED)), "changed_at", horizon)
+    increments = (
+        _distinct(outcomes, ["change_id", "changed_at", "kind"])
+        .where("is_new")
+        .select(
+            utc_day("changed_at").alias("dia"),
+            (F.col("kind") == INGESTED).cast("int").alias("ingeridos"),
+            (F.col("kind") == FAILED).cast("int").alias("falhas"),
         )
     )
-    return keep_current(lake, DAILY_INGESTIONS, daily.withColumn("dia", utc_day("window.start")))
+    return accumulate(lake, DAILY_INGESTIONS, increments, ingeridos=F.sum, falhas=F.sum)
 
 
 def run_counters(lake: Lake, runs: DataFrame, horizon: str | None = None) -> LakeStream:
@@ -65,19 +68,12 @@ def run_counters(lake: Lake, runs: DataFrame, horizon: str | None = None) -> Lak
 
 def video_register(lake: Lake, pages: DataFrame) -> LakeStream:
     """Each channel's videos once, with when and in how many polls they were seen."""
-    register = (
-        sightings(pages)
-        .select("channel_id", "video_id", _one_by_one("polled_at", "published_at"))
-        .dropDuplicates()
-        .groupBy("channel_id", "video_id")
-        .agg(
-            F.min("polled_at").alias("first_seen_at"),
-            F.max("polled_at").alias("last_seen_at"),
-            F.count("polled_at").alias("polls"),
-            F.min("published_at").alias("published_at"),
-        )
+    earliest = F.min("published_at").alias("published_at")
+    increments = _distinct(sightings(pages), ["channel_id", "video_id", "polled_at"], earliest).selectExpr(
+        "*", "polled_at AS first_seen_at", "polled_at AS last_seen_at", "int(is_new) AS polls"
     )
-    return keep_current(lake, VIDEO_REGISTER, register)
+    folds = {"first_seen_at": F.min, "last_seen_at": F.max, "polls": F.sum, "published_at": F.min}
+    return accumulate(lake, VIDEO_REGISTER, increments, **folds)
 
 
 def caption_wait(
@@ -112,12 +108,13 @@ def exposure_windows(
     # The separator keeps a name from spanning two segments.
     text = F.array_join(F.transform("segments.text", clean_text), " / ")
     cleaned = usable(captures, settings).select("video_id", "channel_id", "fetched_at", text.alias("texto_limpo"))
-    windows = (
+    # Each video and each channel is a fact of its own, with the other column null.
+    facts = (
         _within(name_countries(cleaned, countries), "fetched_at", horizon)
         .select(F.window("fetched_at", "24 hours", "12 hours"), "pais", "video_id", "channel_id")
-        .select("window", "pais", _one_by_one("video_id", "channel_id"))
-        .dropDuplicates()
-        .groupBy("window", "pais")
-        .agg(F.count("video_id").alias("videos"), F.count("channel_id").alias("channels"))
+        .selectExpr("window", "pais", "stack(2, video_id, NULL, NULL, channel_id) AS (video_id, channel_id)")
     )
-    return keep_current(lake, EXPOSURE_WINDOWS, windows.withColumn("window_start", F.col("window.start")))
+    counts = "int(video_id IS NOT NULL) AS videos", "int(channel_id IS NOT NULL) AS channels"
+    new_facts = _distinct(facts, facts.columns).where("is_new")
+    increments = new_facts.selectExpr("window.start AS window_start", "pais", *counts)
+    return accumulate(lake, EXPOSURE_WINDOWS, increments, videos=F.sum, channels=F.sum)

@@ -140,6 +140,15 @@ def test_a_horizon_closes_old_days(lake, landing):
     assert values(lake.read(schemas.DAILY_INGESTIONS)) == [(day(0), 0, 1), (day(10), 1, 0)]
 
 
+def test_a_repeat_in_the_next_batch_of_one_run_counts_once(spark, lake, landing):
+    for _ in range(2):
+        landing.land(TRANSCRIPTS, [capture(1, "v", "Alfa"), capture(2, "w", "alfa")])
+    captures = DataFolder(spark, landing.root, files_per_batch=1).stream(TRANSCRIPTS)
+    names = schemas.COUNTRIES.of(spark, countries("alfa"))
+    aggregates.exposure_windows(lake, captures, names, horizon="30 days").catch_up()
+    assert values(lake.read(schemas.EXPOSURE_WINDOWS)) == [(hour(-12), "alfa", 2, 1), (hour(0), "alfa", 2, 1)]
+
+
 def test_a_running_stream_picks_up_new_files(lake, landing):
     running = aggregates.daily_ingestions(lake, landing.stream(STATE_CHANGES)).start("100 milliseconds")
     try:
