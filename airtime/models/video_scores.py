@@ -18,8 +18,8 @@ from airtime.sources.scratch import materialize
 # A trait counts as this many words, so the penalty holds the many rare words back far more than the few traits.
 _TRAIT_WEIGHT = 6
 _PENALTY = 100.0
-_SLOTS = 1 << 17
-_TOLERANCE = 1e-3
+_SLOTS = 1 << 16
+_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,12 @@ class VideoScorer:
     def fit(cls, labelled_metadata: DataFrame, target: Target) -> "VideoScorer":
         """Learn the target's column. A blank example of either class keeps the model defined on too little data."""
         prior = labelled_metadata.sparkSession.sql("SELECT array(), explode(array(0D, 1D))")
-        labelled = with_features(labelled_metadata).selectExpr(target.features, f"double({target.label}) AS label")
+        # A fixed order keeps rounding, and so the model, independent of how the rows happened to arrive.
+        in_order = labelled_metadata.repartition("video_id").sortWithinPartitions("video_id")
+        labelled = with_features(in_order).selectExpr(target.features, f"double({target.label}) AS label")
         examples = materialize(labelled.union(prior))
         hashing = HashingTF(inputCol=target.features, outputCol="features", numFeatures=_SLOTS)
-        regression = LogisticRegression(regParam=_PENALTY / examples.count(), standardization=False, tol=_TOLERANCE)
+        regression = LogisticRegression(regParam=_PENALTY / examples.count(), standardization=False, maxIter=_STEPS)
         return cls(Pipeline(stages=[hashing, regression]).fit(examples))
 
     @classmethod

@@ -34,7 +34,9 @@ def _group_share_of_voice(coverage: Coverage, grouped_names: DataFrame, group: s
     earlier = Window.partitionBy(group).orderBy("pais").rowsBetween(Window.unboundedPreceding, -1)
     members = grouped_names.withColumn("earlier", F.collect_list("pais").over(earlier))
     named = match_phrases(coverage.silver, "texto_limpo", members, "pais")
-    once = named.where(~F.exists("earlier", lambda other: holds_phrase("texto_limpo", other)))
+    is_first = ~F.exists("earlier", lambda other: holds_phrase("texto_limpo", other))
+    # As a filter this would sink into the join on every word, and keep Spark from generating code for it.
+    once = named.withColumn(group, F.explode(F.when(is_first, F.array(group))))
     return (
         coverage.per_video(once, group)
         .groupBy("dominio", group)
