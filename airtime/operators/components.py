@@ -9,27 +9,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Materializer, Scratch, materialize
 
 _BATCHES_PER_PIECE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges between the strings ``a`` and ``b``, with the least node of its ``component``.
+def connected_components(edges: DataFrame, store: Materializer = materialize) -> DataFrame:
+    """Each ``node`` of the edges between ``a`` and ``b``, strings or numbers, with the least node of its ``component``.
 
     The edges are cut into ranges, and each task contracts what it sees to local roots. A node that several tasks
     see links their roots; those links form a smaller graph, which is solved in the same way. Every level shortens
     all paths by at least half, and far more if neighbours have similar names. A hub or a giant component is simply
-    spread over many ranges.
+    spread over many ranges. Only the result, which ``store`` keeps, outlasts the call.
     """
+    with Scratch(edges.sparkSession) as scratch:
+        return store(_solve(edges, scratch.store))
+
+
+def _solve(edges: DataFrame, store: Materializer) -> DataFrame:
+    name = edges.schema["a"].dataType.simpleString()
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    roots = materialize(both_ways.repartitionByRange("a", "b").mapInArrow(_contract, "node string, root string"))
+    roots = store(both_ways.repartitionByRange("a", "b").mapInArrow(_contract, f"node {name}, root {name}"))
     least = roots.groupBy("node").agg(F.min("root").alias("component"))
     disagreements = roots.join(least, "node").where("root != component")
-    bridges = materialize(disagreements.selectExpr("root AS a", "component AS b").distinct())
+    bridges = store(disagreements.selectExpr("root AS a", "component AS b").distinct())
     if bridges.isEmpty():
         return least
-    merged = connected_components(bridges).toDF("component", "merged")
+    merged = _solve(bridges, store).toDF("component", "merged")
     return least.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
 
 

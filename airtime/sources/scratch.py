@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +25,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A private folder inside the shared one. It lasts until ``discard`` or the end of the application."""
+    """A private folder inside the shared one. It lasts until ``discard``, the end of its ``with`` block or the end
+    of the application."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = Folder(spark, shared_folder(spark)).make_temporary()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
     def new_path(self) -> str:
         return f"{self._folder.uri}/{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Compute rows once and read them back: without lineage, prunable by column, and of a known size."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -45,3 +54,15 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.store`` for rows that a lazy result depends on, and which therefore stay until the application ends."""
     return Scratch(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when the job ends, which suits steps that store their results."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
