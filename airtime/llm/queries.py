@@ -1,13 +1,27 @@
 """Each operator applied to a data folder, with digests in the place of long outputs so that runs can be compared."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.llm.decontamination import find_leaks
+from airtime.llm.jaccard import near_duplicate_classes
+from airtime.llm.language_model import fit_language_model, score_texts
+from airtime.llm.pii import find_personal_data, fit_span_model
+from airtime.llm.pii_candidates import KINDS
+from airtime.llm.pii_examples import made_up_examples
 from airtime.llm.quality import clean_lines
 from airtime.llm.substrings import remove_repeated_passages
 from airtime.llm.suffix_dedup import remove_repeated_bytes
-from airtime.llm.tables import read_texts
+from airtime.llm.tables import (
+    LANGUAGE_MODEL_TEST_FOLD,
+    TOXICITY_TEST_FOLD,
+    in_fold,
+    read_table,
+    read_texts,
+    training_labels,
+)
 from airtime.llm.tokenizer import decode_documents, encode_documents, load_tokenizer
+from airtime.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +57,68 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which ones, and how closely."""
+    return find_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.array_min("leaks.edits").alias("least_edits"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies."""
+    return near_duplicate_classes(read_texts(spark, data_dir)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest labelled example, by a model that has not seen the held-out labels."""
+    docs = read_texts(spark, data_dir)
+    nearest = F.get("evidence", 0)
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        "predicted",
+        F.array_join("terms", ",").alias("terms"),
+        nearest.doc_id.alias("nearest_example"),
+        nearest.cosine.alias("nearest_cosine"),
+    )
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a language model of all but the held-out documents."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    scored = score_texts(docs, fit_language_model(docs.where(~held_out))).drop("text")
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain spans of personal data, counted by kind and digested, and a list of all its spans."""
+    found = find_personal_data(read_texts(spark, data_dir), fit_span_model(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.sha2(F.coalesce("redacted_text", F.lit("")), 256).alias("redacted_sha256"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, by start and then kind."""
+
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span.kind, span.start.cast("string"), span.end.cast("string"))
+        return F.struct(span.start, F.array_position(F.lit([*KINDS]), span.kind), span.end, label.alias("label"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry)).label, ",")
