@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from airtime.llm.arrays import find_strings, owners_of, pieces, ranges, whole
 from airtime.llm.words import Words
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(4, 9)
 _CANDIDATES_PER_TERM = 20
 _NOMINATIONS = 3
 _LEAST_SUPPORT = 2
-# Counted as so many further clean examples with the term, so that a rare term must prove itself.
-_DOUBT = 5
+# A term is ranked as if further clean examples held it: a few, and so many per toxic example. A rare word must then
+# prove itself, and the stem of a family of words comes before its members.
+_DOUBT, _DOUBT_PER_TOXIC = 2, 0.25
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,8 @@ def _candidates(examples: DataFrame, limit: int) -> pa.Array:
     counted = examples.select("text", "toxic").mapInArrow(presence, "term string, toxic long, examples long")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
     telling = totals.where(f"toxic >= {_LEAST_SUPPORT} AND 2 * toxic > examples")
-    ranked = telling.orderBy(F.desc(F.col("toxic") / (F.col("examples") + _DOUBT)), F.desc(F.length("term")), "term")
+    doubt = _DOUBT + _DOUBT_PER_TOXIC * examples.where("toxic").count()
+    ranked = telling.orderBy(F.desc(F.col("toxic") / (F.col("examples") + doubt)), F.desc(F.length("term")), "term")
     return whole(ranked.limit(limit).toArrow()["term"])
 
 
