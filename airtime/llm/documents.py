@@ -9,7 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.arrays import slices_by_size
+from airtime.llm.arrays import PIECE_BYTES, slices_by_size
 from airtime.sources.sizes import estimated_bytes
 
 KEY = ("id", "variant")
@@ -28,6 +28,7 @@ def key() -> dict[str, Column]:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``key`` and ``text`` of each row, in an order that a task finds again if it has to be repeated."""
+    limit_arrow_batches(docs.sparkSession)
     columns = (column.alias(name) for name, column in key().items())
     return on_all_cores(docs).select(*columns, text().alias("text")).sortWithinPartitions(*KEY)
 
@@ -73,6 +74,13 @@ def _unfold(rows: DataFrame, struct: str) -> DataFrame:
     return rows.drop(*rows.schema[struct].dataType.names).select("*", f"{struct}.*").drop(struct)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Has Spark hand Python a few megabytes at a time and not its default 64, unless the session has its own limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(PIECE_BYTES))
+
+
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands texts, and any further columns, to ``compute`` a few megabytes at a time."""
 
@@ -80,6 +88,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
         stretches = slices_by_size(columns[0])
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in stretches])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_pieces, result_type)
 
 

@@ -20,7 +20,7 @@ from airtime.llm.tables import (
     read_texts,
     training_labels,
 )
-from airtime.llm.tokenizer import decode_documents, encode_documents, load_tokenizer
+from airtime.llm.tokenizer import encode_documents, load_tokenizer
 from airtime.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -50,8 +50,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = load_tokenizer()
-    return decode_documents(encode_documents(read_texts(spark, data_dir), tokenizer), tokenizer).select(
+    return encode_documents(read_texts(spark, data_dir), load_tokenizer(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

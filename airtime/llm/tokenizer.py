@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from airtime.llm.arrays import bounds_of, from_bytes, list_lengths, lists_of, row_sums, to_bytes
+from airtime.llm.arrays import bounds_of, from_bytes, list_lengths, lists_of, row_sums, struct_of, to_bytes
 from airtime.llm.documents import on_all_cores, share, text, text_function, with_fields
 from airtime.llm.merges import BacktrackingEncoder
 
@@ -128,16 +128,21 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return Tokenizer(model)
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Adds ``ids``, the tokens of the whole text, without begin or end ids.
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
+    """Adds ``ids``, the tokens of the whole text without begin or end ids, and for a ``round_trip`` also ``decoded``.
 
     Each row is encoded alone and without a shuffle, so document ids and repeated rows do not matter. A null or empty
     text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Of merges with equal scores, the leftmost comes
     first. Other columns pass through unless the result replaces them, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, tokenizer)
-    encode = text_function(lambda texts: shared.value.encode(texts), "array<int>")
-    return with_fields(on_all_cores(docs), F.struct(encode(F.make_valid_utf8(text())).alias("ids")))
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return struct_of(ids=ids, decoded=shared.value.decode(ids)) if round_trip else struct_of(ids=ids)
+
+    fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return with_fields(on_all_cores(docs), text_function(encode, fields)(F.make_valid_utf8(text())))
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

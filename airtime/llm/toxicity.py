@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtime.llm.arrays import bounds_of, list_lengths, lists_of, struct_of, whole
 from airtime.llm.block_max import BlockMaxIndex
 from airtime.llm.calibration import Calibration
-from airtime.llm.documents import on_all_cores, share, text, text_function, with_fields
+from airtime.llm.documents import limit_arrow_batches, on_all_cores, share, text, text_function, with_fields
 from airtime.llm.toxic_terms import TermSpace, learn_term_space
 from airtime.sources.scratch import Scratch, short_lived_shuffles
 
@@ -94,6 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     labels the toxic one holds. Repeated rows are one example; of different texts under one id, the least is taken.
     Without examples, the model gives every text the same score below one half.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text()).alias("text"))
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     flags = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id").distinct(), "doc_id")

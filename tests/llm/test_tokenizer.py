@@ -45,6 +45,7 @@ def test_documents_make_the_round_trip(spark, tokenizer, library):
     rows = by_id(decode_documents(encode_documents(documents(spark, texts), tokenizer), tokenizer))
     assert [row.ids for row in rows] == [library.encode(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").replace("▁", " ") for text in texts]
+    assert by_id(encode_documents(documents(spark, texts), tokenizer, round_trip=True)) == rows
 
 
 def test_broken_bytes_and_null_ids_have_a_result(spark, tokenizer, library):
