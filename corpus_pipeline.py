@@ -17,7 +17,7 @@ from airtime.llm.jaccard import drop_near_duplicates
 from airtime.llm.pii import find_personal_data, fit_span_model
 from airtime.llm.pii_examples import made_up_examples
 from airtime.llm.tables import read_table, training_labels
-from airtime.llm.tokenizer import decode_documents, encode_documents, load_tokenizer
+from airtime.llm.tokenizer import encode_documents, load_tokenizer
 from airtime.llm.toxicity import fit_toxicity, score_toxicity
 from airtime.session import cluster_session
 from airtime.sources.scratch import Scratch
@@ -52,8 +52,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds, or replaces, ``ids``, ``n_tokens``, and whether decoding is ``lossless``. A null text has no tokens."""
-    tokenizer = load_tokenizer()
-    coded = decode_documents(encode_documents(_set_aside(docs), tokenizer), tokenizer)
+    coded = encode_documents(_set_aside(docs), load_tokenizer(), round_trip=True)
     measured = coded.withColumns(
         {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
     )
