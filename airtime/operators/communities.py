@@ -2,104 +2,88 @@
 
 import itertools
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.propagation import DENSE_NODES
-from airtime.operators.ranking import best_per_group
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Passes, Scratch
 
 _MIN_GAIN = 1e-9
 
-# Every step that could raise the modularity, with half its gain. Weights sum to 1. A null mover means all members.
+# How strongly each node is tied to each community. Weights sum to 1.
+_TIES = """
+    SELECT own.node, own.strength, own.community AS source, own.volume AS source_volume,
+           other.community AS target, other.volume AS target_volume, sum(weight) AS weight
+    FROM {links} link JOIN {members} other ON other.node = link.partner JOIN {members} own ON own.node = link.node
+    GROUP BY ALL
+"""
+# Every step that raises the modularity, with half its gain and the strength that it moves. A null mover means all
+# members of the source.
 _STEPS = """
-    WITH volumes AS (SELECT community, sum(strength) AS volume FROM {members} GROUP BY community),
-    placed AS (SELECT * FROM {members} JOIN volumes USING (community)),
-    ties AS (
-        SELECT own.node, own.strength, own.community AS source, own.volume AS source_volume,
-               other.community AS target, other.volume AS target_volume, sum(weight) AS weight
-        FROM {links} link JOIN placed own ON own.node = link.node JOIN placed other ON other.node = link.partner
-        GROUP BY ALL
+    WITH held AS (
+        SELECT *, sum(if(target = source, weight, 0)) OVER (PARTITION BY node) - strength * (source_volume - strength)
+            AS hold
+        FROM {ties}
+    ),
+    steps AS (
+        SELECT node AS mover, source, if(target = source, {prefix} || node, target) AS target, strength,
+               if(target = source, 0, weight - strength * target_volume) - hold AS gain
+        FROM held
+        UNION ALL
+        SELECT NULL, source, target, max(source_volume), sum(weight) - max(source_volume * target_volume)
+        FROM {ties} WHERE (round(source_volume, 12), source) < (round(target_volume, 12), target)
+        GROUP BY source, target
+    )
+    SELECT mover, source, target, strength, round(gain, 12) AS gain FROM steps WHERE gain > {least}
+"""
+# The steps that can be taken at once. Its best step makes a community one that only takes, one that only gives single
+# nodes, or one that merges whole. Two steps with a common end then cost each other at most the product of their
+# strengths, and a step is taken if its gain pays that for all better ones. The best step of all is always taken.
+_COMPATIBLE = """
+    WITH ranked AS (SELECT *, struct(-gain, mover, source, target) AS place FROM {steps}),
+    roles AS (
+        SELECT community, min_by(role, place) AS role
+        FROM ranked, LATERAL stack(2, target, 'takes', source, if(mover IS NULL, 'merges', 'gives')) AS (community, role)
+        GROUP BY community
+    ),
+    allowed AS (
+        SELECT ranked.*, row_number() OVER (PARTITION BY source, mover ORDER BY place) AS choice
+        FROM ranked JOIN roles giver ON giver.community = source JOIN roles taker ON taker.community = target
+        WHERE taker.role = 'takes' AND giver.role = if(mover IS NULL, 'merges', 'gives')
     ),
-    holds AS (
-        SELECT node, source, sum(if(target = source, weight, 0)) - max(strength * (source_volume - strength)) AS hold
-        FROM ties GROUP BY node, source
+    charged AS (
+        SELECT *, sum(strength) OVER (PARTITION BY source ORDER BY place)
+                + sum(strength) OVER (PARTITION BY target ORDER BY place) - 2 * strength AS ahead
+        FROM allowed WHERE choice = 1
     )
-    SELECT node AS mover, source, target, weight - strength * target_volume - hold AS gain
-    FROM ties JOIN holds USING (node, source) WHERE target != source
-    UNION ALL
-    SELECT node, source, {prefix} || node, -hold FROM holds
-    UNION ALL
-    SELECT NULL, source, target, sum(weight) - max(source_volume * target_volume)
-    FROM ties WHERE target < source GROUP BY source, target
+    SELECT mover, source, target FROM charged WHERE gain > strength * ahead
 """
 
 
-def find_communities(links: DataFrame, max_nodes: int) -> DataFrame:
+def find_communities(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, named after its first member.
 
     ``links`` holds every edge in both directions, as ``node``, ``partner`` and ``weight``. The search starts from
-    single nodes and ends when neither moving a node nor merging two communities raises the modularity. Nothing is
-    random. ``max_nodes`` bounds the graph's size: a small one is searched in memory, a large one by joins.
+    single nodes and ends when neither moving a node nor merging two communities raises the modularity. Each pass takes
+    many steps, which together are sure to raise it. Nothing is random.
     """
-    if max_nodes <= DENSE_NODES:
-        return links.groupBy().applyInPandas(_search_matrix, "node string, community string")
-    members = _search_by_joins(materialize(links))
+    spark, passes = links.sparkSession, Passes(links.sparkSession)
+    with Scratch(spark) as scratch:
+        links = scratch.store(links)
+        links = links.withColumn("weight", F.col("weight") / links.agg(F.sum("weight")).first()[0])
+        strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))
+        members = passes.store(strengths.selectExpr("*", "'0:' || node AS community", "strength AS volume"))
+        for number in itertools.count(1):
+            with Scratch(spark) as in_pass:
+                ties = spark.sql(_TIES, links=links, members=members)
+                steps = in_pass.store(spark.sql(_STEPS, ties=ties, prefix=f"{number}:", least=_MIN_GAIN))
+                if steps.isEmpty():
+                    break
+                members = passes.store(_after(spark.sql(_COMPATIBLE, steps=steps), members))
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return members.join(names, "community").selectExpr("node", "name AS community")
 
 
-def _search_matrix(links: pd.DataFrame) -> pd.DataFrame:
-    nodes = pd.Index(links["node"].unique()).sort_values()
-    weights = np.zeros((len(nodes), len(nodes)))
-    weights[nodes.get_indexer(links["node"]), nodes.get_indexer(links["partner"])] = links["weight"]
-    weights /= weights.sum()
-    surplus = weights - np.outer(weights.sum(axis=1), weights.sum(axis=1))
-    np.fill_diagonal(surplus, 0)
-    community = np.arange(len(nodes))
-    while _move_nodes(surplus, community) or _merge_best_two(surplus, community):
-        pass
-    return pd.DataFrame({"node": nodes, "community": pd.Series(nodes).groupby(community).transform("first")})
-
-
-def _move_nodes(surplus: np.ndarray, community: np.ndarray) -> bool:
-    """Give each node in turn the community, maybe an empty one, that attracts it most. Tells whether any moved."""
-    before = community.copy()
-    for node, row in enumerate(surplus):
-        pull = np.bincount(community, row, minlength=len(row))
-        if pull.max() - pull[community[node]] > _MIN_GAIN:
-            community[node] = pull.argmax()
-    return (community != before).any()
-
-
-def _merge_best_two(surplus: np.ndarray, community: np.ndarray) -> bool:
-    between = np.zeros_like(surplus)
-    np.add.at(between, (community[:, None], community), surplus)
-    np.fill_diagonal(between, 0)
-    kept, absorbed = np.unravel_index(between.argmax(), between.shape)
-    if between[kept, absorbed] <= _MIN_GAIN:
-        return False
-    community[community == absorbed] = kept
-    return True
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """Take, in each pass, all steps that are the best for both communities they touch. Their gains simply add up."""
-    links = links.withColumn("weight", F.col("weight") / links.agg(F.sum("weight")).first()[0])
-    strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = materialize(strengths.selectExpr("*", "'0:' || node AS community"))
-    step = ["mover", "source", "target"]
-    for number in itertools.count(1):
-        claims = (
-            links.sparkSession.sql(_STEPS, links=links, members=members, prefix=f"{number}:")
-            .where(F.col("gain") > _MIN_GAIN)
-            .withColumn("touched", F.explode(F.array("source", "target")))
-        )
-        won = best_per_group(claims, ["touched"], [F.round("gain", 12).desc(), *step])
-        taken = materialize(won.groupBy(*step).count().where("count = 2"))
-        if taken.isEmpty():
-            return members
-        moved = members.join(taken, F.expr("community = source AND (mover IS NULL OR mover = node)"), "left")
-        members = materialize(moved.selectExpr("node", "strength", "coalesce(target, community) AS community"))
+def _after(steps: DataFrame, members: DataFrame) -> DataFrame:
+    moved = members.join(steps, F.expr("community = source AND (mover IS NULL OR mover = node)"), "left")
+    placed = moved.selectExpr("node", "strength", "coalesce(target, community) AS community")
+    return placed.selectExpr("*", "sum(strength) OVER (PARTITION BY community) AS volume")

@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine, searched in blocks and checked against an exact search."""
+"""Nearest neighbours by cosine, searched in blocks of like vectors until further search finds nothing better."""
 
 import math
 
@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.ranking import number_rows, top_per_group
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Materializer, Passes, Scratch
 
-BLOCK_ROWS = 2048
-ORDERS_PER_PASS = 3
-AUDITED_ROWS = 1000
+BLOCK_ROWS = 128
+FIRST_ORDERS = 4
 
 
 def nearest_neighbours(
@@ -23,67 +22,48 @@ def nearest_neighbours(
 
     A vector is a list of ``features`` with positive ``weights``. Vectors are sorted by which features weigh most,
     under several random distortions; each order is cut into equal blocks, and each block is one matrix product of
-    which only the best ``k`` per row leave the task. So a pass takes linear time, however many vectors are alike.
+    which only the best ``k`` per row leave the task. So an order takes linear time, however many vectors are alike.
 
-    Passes are added until an exact search for some vectors shows that a share ``accuracy`` of the neighbours is
-    within ``tolerance`` of the true one at that position. If that would cost as much as an exact search for all
-    vectors, as it does for small inputs, the exact search is run instead.
+    Each pass doubles the number of orders. The search ends with the pass that leaves a share ``accuracy`` of all
+    neighbours within ``tolerance`` of what they were.
     """
-    vectors = materialize(vectors.select("id", "features", "weights"))
-    size = vectors.count()
-    blocks = max(1, math.ceil(size / block_rows))
-    found = audit = None
-    for first in range(0, blocks - ORDERS_PER_PASS, ORDERS_PER_PASS):
-        pairs = _search(_sorted_blocks(vectors, range(first, first + ORDERS_PER_PASS), size, blocks), k)
-        if found is None:
-            audited = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED_ROWS)
-            audit = materialize(_exact(audited, AUDITED_ROWS, vectors, blocks, block_rows, k))
-        else:
-            pairs = pairs.unionByName(found.drop("position"))
-        found = materialize(_best(pairs, k))
-        if _share_within(tolerance, found, audit) >= accuracy:
-            return found
-    return _exact(vectors, size, vectors, blocks, block_rows, k)
-
-
-def _sorted_blocks(vectors: DataFrame, orders: range, size: int, blocks: int) -> DataFrame:
+    passes, orders, found = Passes(vectors.sparkSession), range(FIRST_ORDERS), None
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors = scratch.store(vectors.select("id", "features", "weights"))
+        size = vectors.count()
+        blocks = max(1, min(math.ceil(size / block_rows), size // (k + 1)))
+        while True:
+            with Scratch(vectors.sparkSession) as in_pass:
+                pairs = _search(_sorted_blocks(vectors, orders, size, blocks, in_pass.store), k)
+                better = in_pass.store(_best(pairs if found is None else pairs.unionByName(found.drop("position")), k))
+                settled = found is not None and _share_within(tolerance, found, better) >= accuracy
+                found = passes.store(better)
+            if settled:
+                return found
+            orders = range(orders.stop, 2 * orders.stop)
+
+
+def _sorted_blocks(vectors: DataFrame, orders: range, size: int, blocks: int, store: Materializer) -> DataFrame:
     """A feature's distortion depends on the order and not on the vector, so that like vectors stay together."""
     distortion = "1 + pmod(xxhash64(feature, ordering), 1000) / 500"
     ranked = f"sort_array(zip_with(features, weights, (feature, weight) -> (-weight * ({distortion}), feature)))"
     keyed = vectors.withColumn("ordering", F.explode(F.lit(list(orders)))).selectExpr(
         "*", f"{ranked}.feature AS ranking", "xxhash64(id, ordering) AS lot"
     )
-    numbered = number_rows(keyed, ["ordering", "ranking", "lot", "id"], "number")
-    block = f"(number - 1) * {blocks} div {size}"
-    return numbered.selectExpr(*vectors.columns, f"{block} AS block", "true AS asks", "true AS answers")
-
-
-def _exact(asking: DataFrame, asking_rows: int, vectors: DataFrame, blocks: int, block_rows: int, k: int) -> DataFrame:
-    """Let each piece of the asking vectors meet each piece of all vectors."""
-    pieces = max(1, math.ceil(asking_rows / block_rows))
-
-    def dealt(rows: DataFrame, own: int, others: int) -> DataFrame:
-        return rows.selectExpr("*", f"pmod(xxhash64(id), {own}) AS own", f"explode(sequence(0, {others - 1})) AS other")
-
-    questions = dealt(asking, pieces, blocks).selectExpr(*vectors.columns, f"own * {blocks} + other", "true", "false")
-    answers = dealt(vectors, blocks, pieces).selectExpr(*vectors.columns, f"other * {blocks} + own", "false", "true")
-    return _best(_search(questions.union(answers).toDF(*vectors.columns, "block", "asks", "answers"), k), k)
+    numbered = number_rows(keyed, ["ordering", "ranking", "lot", "id"], "number", store)
+    return numbered.selectExpr(*vectors.columns, f"(number - 1) * {blocks} div {max(size, 1)} AS block")
 
 
 def _search(blocks: DataFrame, k: int) -> DataFrame:
     def search_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id").combine_chunks()
-        asking, answering = (np.flatnonzero(block[role].to_numpy()) for role in ("asks", "answers"))
         unit = _unit_rows(block)
-        identity = pc.rank(block["id"], tiebreaker="dense").to_numpy()
-        similarity = unit[asking] @ unit[answering].T
-        similarity[identity[asking, None] == identity[answering]] = -1
-        kept = min(k, len(answering))
-        row = np.repeat(np.arange(len(asking)), kept)
-        column = np.argpartition(-similarity, kept - 1)[:, :kept].ravel()
-        ids, scores = block["id"], similarity[row, column]
-        pairs = {"id": ids.take(asking[row]), "neighbour_id": ids.take(answering[column]), "similarity": scores}
-        return pa.table(pairs).filter(scores >= 0)
+        similarity = unit @ unit.T
+        np.fill_diagonal(similarity, -1)
+        kept = min(k, len(block) - 1)
+        row, column = np.repeat(np.arange(len(block)), kept), np.argpartition(-similarity, kept)[:, :kept].ravel()
+        ids = block["id"]
+        return pa.table({"id": ids.take(row), "neighbour_id": ids.take(column), "similarity": similarity[row, column]})
 
     return blocks.groupBy("block").applyInArrow(search_block, "id string, neighbour_id string, similarity double")
 
@@ -101,6 +81,6 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour_id"], k)
 
 
-def _share_within(tolerance: float, found: DataFrame, exact: DataFrame) -> float:
-    both = exact.selectExpr("id", "position", "similarity AS best").join(found, ["id", "position"], "left")
-    return both.selectExpr(f"count_if(similarity >= best - {tolerance}) / count(*)").first()[0]
+def _share_within(tolerance: float, found: DataFrame, better: DataFrame) -> float:
+    both = better.selectExpr("id", "position", "similarity AS best").join(found, ["id", "position"])
+    return both.selectExpr(f"coalesce(avg(int(similarity >= best - {tolerance})), 1)").first()[0]

@@ -1,65 +1,34 @@
 """Spreading amounts along weighted links until they settle, as PageRank and label propagation do."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Passes
 
-# Up to this size a graph's matrix takes 32 MB, and one task solves it faster than Spark schedules a join.
-DENSE_NODES = 2000
 TOLERANCE = 1e-12
 
-_CELL = ["graph", "node", "label"]
 
-
-def propagate(terms: DataFrame, max_nodes: int, tolerance: float = TOLERANCE) -> DataFrame:
+def propagate(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Solve ``value(node, label) = given(node, label) + sum of weight * value(source, label)`` in each ``graph``.
 
     A row of ``terms`` adds to a ``node`` either a ``weight`` of its ``label``, or that part of all that its
     ``source`` has; the other column is null. All names are strings and all weights positive, and small enough for the
     sums to converge. A node has a row for each label that reaches it.
 
-    ``max_nodes`` bounds the size of a graph. Small graphs are solved exactly, side by side; large ones by iteration.
+    Each pass substitutes the equations into themselves, which squares the table of links and so doubles the length of
+    the paths that are counted. About ten joins settle what would take hundreds of single steps. The table fills up to
+    one row per pair of connected nodes, which suits graphs over a list of names.
     """
-    if max_nodes <= DENSE_NODES:
-        return terms.groupBy("graph").applyInPandas(_solve, "graph string, node string, label string, value double")
-    return _iterate(materialize(terms), tolerance)
-
-
-def _solve(terms: pd.DataFrame) -> pd.DataFrame:
-    nodes, labels = pd.Index(terms["node"].unique()).sort_values(), pd.Index(terms["label"].dropna().unique())
-
-    def matrix(column: str, names: pd.Index) -> np.ndarray:
-        part = terms[terms[column].isin(names)]
-        cells = np.zeros((len(nodes), len(names)))
-        np.add.at(cells, (nodes.get_indexer(part["node"]), names.get_indexer(part[column])), part["weight"].to_numpy())
-        return cells
-
-    links, given = matrix("source", nodes), matrix("label", labels)
-    reached = given > 0
-    while (further := ~reached & (links @ reached > 0)).any():
-        reached |= further
-    # Nodes that only feed each other would make the system singular.
-    links[~reached.any(axis=1)] = 0
-    values = np.linalg.solve(np.eye(len(nodes)) - links, given)
-    row, column = reached.nonzero()
-    cells = {"graph": terms["graph"].iloc[0], "node": nodes[row], "label": labels[column], "value": values[reached]}
-    return pd.DataFrame(cells)
-
-
-def _iterate(terms: DataFrame, tolerance: float) -> DataFrame:
-    """Values only grow, so once their number and their sum stand still, so does each of them."""
-    given = terms.where("label IS NOT NULL").selectExpr(*_CELL, "weight AS value")
-    values, cells, mass = given, 0, 0.0
+    passes, cells, mass = Passes(terms.sparkSession), 0, 0.0
+    terms = passes.store(terms.select("graph", "node", "source", "label", "weight"))
     while True:
-        passed_on = (
-            terms.drop("label")
-            .join(values.withColumnRenamed("node", "source"), ["graph", "source"])
-            .selectExpr(*_CELL, "weight * value AS value")
-        )
-        values = materialize(given.union(passed_on).groupBy(*_CELL).agg(F.sum("value").alias("value")))
+        given = terms.where("label IS NOT NULL")
+        onward = terms.toDF("graph", "via", "origin", "label", "part")
+        substituted = terms.selectExpr("graph", "node", "source AS via", "weight").join(onward, ["graph", "via"])
+        summands = given.union(substituted.selectExpr("graph", "node", "origin", "label", "weight * part"))
+        terms = passes.store(summands.groupBy("graph", "node", "source", "label").agg(F.sum("weight").alias("weight")))
+        values = terms.where("label IS NOT NULL").selectExpr("graph", "node", "label", "weight AS value")
+        # Values only grow, so once their number and their sum stand still, so does each of them.
         new_cells, new_mass = values.selectExpr("count(*)", "coalesce(sum(value), 0)").first()
         if new_cells == cells and new_mass - mass <= tolerance * new_mass:
             return values

@@ -1,7 +1,7 @@
 """Countries as a network of joint mentions.
 
 The heavy work is done by the time these functions start: the co-occurrence table has at most one row per domain
-and pair of monitored names, however much Silver there is. The length of that list decides how a graph is solved.
+and pair of monitored names, however much Silver there is.
 """
 
 import math
@@ -28,7 +28,7 @@ def _over_all_domains(pairs: DataFrame) -> DataFrame:
     return links.agg(F.sum("mencoes_juntos").alias("weight"))
 
 
-def country_centrality(pairs: DataFrame, countries: DataFrame, damping: float = DAMPING) -> DataFrame:
+def country_centrality(pairs: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each country's weighted PageRank (``score``) in its domain, beside the sum of its links (``strength``)."""
     links = both_ways(materialize(pairs)).withColumnRenamed("dominio", "graph")
     nodes = links.groupBy("graph", F.col("pais").alias("node")).agg(F.sum("mencoes_juntos").alias("strength"))
@@ -39,7 +39,7 @@ def country_centrality(pairs: DataFrame, countries: DataFrame, damping: float =
         "graph", "partner AS node", "pais AS source", "weight"
     )
     return (
-        propagate(restarts.unionByName(walks, allowMissingColumns=True), countries.count())
+        propagate(restarts.unionByName(walks, allowMissingColumns=True))
         .join(nodes, ["graph", "node"])
         .selectExpr("graph AS dominio", "node AS pais", "strength", "value AS score")
     )
@@ -57,13 +57,13 @@ def bloc_inference(pairs: DataFrame, countries: DataFrame) -> DataFrame:
         .join(countries.selectExpr("pais AS partner", "bloco AS label"), "partner", "left")
         .selectExpr("'all' AS graph", "node", "label", "if(label IS NULL, partner, NULL) AS source", "weight")
     )
-    return propagate(terms, countries.count()).selectExpr("node AS pais", "label AS bloco", "value AS affinity")
+    return propagate(terms).selectExpr("node AS pais", "label AS bloco", "value AS affinity")
 
 
 def country_communities(pairs: DataFrame, countries: DataFrame) -> DataFrame:
     """The groups that the joint mentions form by themselves, beside the hand-made blocs."""
     return (
-        find_communities(_over_all_domains(pairs), countries.count())
+        find_communities(_over_all_domains(pairs))
         .withColumnRenamed("node", "pais")
         .join(country_blocs(countries), "pais")
         .select("pais", "bloco", "community")

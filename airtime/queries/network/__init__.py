@@ -10,8 +10,7 @@ from airtime.schemas import STATE
 
 def country_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each country is in its domain's network of joint mentions."""
-    covered = coverage(spark, data_dir)
-    return network.country_centrality(cooccurrence(covered), covered.countries)
+    return network.country_centrality(cooccurrence(coverage(spark, data_dir)))
 
 
 def bloc_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,21 @@ class Scratch:
         self._folder.discard()
 
 
+class Passes:
+    """Stores the state of a loop, and frees each pass's when the next one is safely written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: Scratch | None = None
+
+    def store(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
+        outdated, self._latest = self._latest, Scratch(self._spark)
+        stored = self._latest.store(rows, **parquet_options)
+        if outdated:
+            outdated.discard()
+        return stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.store`` for rows that a lazy result depends on, and which therefore stay until the application ends."""
     return Scratch(rows.sparkSession).store(rows)

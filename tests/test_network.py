@@ -1,13 +1,14 @@
 """The graph queries against the equations that define them."""
 
+import itertools
 from collections import Counter, defaultdict
 
 import pytest
 
 from airtime.queries import network
-from airtime.schemas import COUNTRIES
-from tests.builders import stored_rows
-from tests.comparison import sql_rows, values
+from airtime.schemas import CHANNELS, COUNTRIES, SILVER
+from tests.builders import countries, stored_rows
+from tests.comparison import assert_same_rows, rows_of, sql_rows, values
 from tests.graphs import best_modularity_gain
 
 
@@ -53,3 +54,11 @@ def test_communities_are_a_local_optimum(spark, any_dir):
     members = values(network.country_communities(spark, any_dir), "pais", "community")
     assert [pais for pais, _ in members] == sorted({pais for pair in edges for pais in pair})
     assert best_modularity_gain(edges, dict(members)) < 1e-8
+
+
+def test_names_that_nobody_says_change_no_result(spark, odd_dir, landing):
+    for table in (CHANNELS, COUNTRIES, SILVER):
+        landing.land(table, stored_rows(odd_dir, table))
+    landing.land(COUNTRIES, countries(*("zz" + "".join(name) for name in itertools.product("abcdefg", repeat=4))))
+    for query in (network.country_centrality, network.bloc_inference, network.country_communities):
+        assert_same_rows(rows_of(query(spark, landing.root)), rows_of(query(spark, odd_dir)))
