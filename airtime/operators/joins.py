@@ -8,15 +8,19 @@ from airtime.sources.sizes import estimated_bytes
 SALTS = 4096
 BROADCAST_BYTES = 8 << 20
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXT_BYTES = 64 << 20
 
 
 def is_small(lookup: DataFrame) -> bool:
-    """Whether a lookup of narrow rows may be broadcast: by its size on disk or, failing that, by counting its rows.
+    """Whether a lookup may be broadcast: by its size on disk or, failing that, by measuring its rows as text.
 
     Spark takes the few distinct values of a large table to be as large as the table, and by the time it knows better
     it has begun to shuffle the other side of the join.
     """
-    return estimated_bytes(lookup) <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return True
+    rows, size = lookup.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -24,12 +28,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column) -> DataFrame:
-    """Inner-join rows to a lookup, spreading the rows of one key over many tasks by the value of ``spread``.
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", spread: str = "video_id") -> DataFrame:
+    """Join rows to a lookup that is broadcast if it ``is_small``, and otherwise salted by the column ``spread``."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], F.col(spread), how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column, how: str = "inner") -> DataFrame:
+    """Join rows to a lookup, spreading the rows of one key over many tasks by the value of ``spread``.
 
     Spark's own skew handling gives up when a join shares its shuffle with a window or an aggregate. This does not
     depend on it. A lookup row is repeated only for the salts that its key has, so cold keys cost little.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
     repeated = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.text import is_cleaned_form
-from airtime.operators.joins import broadcast_if_small
+from airtime.functions.text import is_cleaned_form, words_of
+from airtime.operators.joins import is_small
 
 
 def match_phrases(
@@ -15,7 +15,8 @@ def match_phrases(
     Each word of a text is looked up among the phrases' first words by an equi-join, and only candidates whose
     second word fits too are compared in full, so the cost follows the texts and not the size of the lexicon. The key
     is a 64-bit hash because Spark probes numbers several times as fast as strings; the comparison removes collisions.
-    The lexicon is broadcast after a check of its size. The rows may be a stream.
+    The lexicon is broadcast after a check of its size; a larger one is joined without the texts. The rows may be a
+    stream only in the first case.
 
     ``scope`` names a column of both sides that is hashed into the key, so that a row meets only its own entries.
     With ``and_alone`` every row also appears once with a null entry, from which totals follow in the same pass.
@@ -25,10 +26,14 @@ def match_phrases(
         return f"xxhash64({scope}, {word})" if scope else f"xxhash64({word})"
 
     carried = [name for name in lexicon.columns if name != scope]
-    entries = broadcast_if_small(
-        lexicon.where(is_cleaned_form(F.col(phrase)))
-        .selectExpr("*", f"split({phrase}, ' ')[0] AS _first", f"get(split({phrase}, ' '), 1) AS _second")
-        .selectExpr(*carried, "_first", "_second", f"{key('_first')} AS _key")
+    lexicon = lexicon.where(is_cleaned_form(F.col(phrase)))
+    if not is_small(lexicon):
+        scopes = [scope] if scope else []
+        matched = _match_by_shuffle(rows, text, lexicon, phrase, scopes).select(*rows.columns, *carried)
+        return matched.unionByName(rows, allowMissingColumns=True) if and_alone else matched
+    beginning = f"split({phrase}, ' ')[0] AS _first", f"get(split({phrase}, ' '), 1) AS _second"
+    entries = F.broadcast(
+        lexicon.selectExpr("*", *beginning).selectExpr(*carried, "_first", "_second", f"{key('_first')} AS _key")
     )
     split = f"array_append(split({text}, ' '), NULL)" if and_alone else f"split({text}, ' ')"
     # An inner explode would make Spark add a filter that splits every text twice more.
@@ -46,3 +51,19 @@ def match_phrases(
     else:
         matched = words.join(entries, first_occurs_here)
     return matched.selectExpr(*rows.columns, *carried)
+
+
+def _match_by_shuffle(rows: DataFrame, text: str, lexicon: DataFrame, phrase: str, scopes: list[str]) -> DataFrame:
+    """Stretches of as many words as some phrase has travel with their text's digest. The texts join only the hits."""
+    lengths = [length for (length,) in lexicon.select(F.size(words_of(phrase))).distinct().collect()]
+    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    hits = (
+        keyed.select("_digest", *scopes, words_of(text).alias("_words"))
+        .selectExpr("*", "posexplode_outer(_words) AS (_index, _word)")
+        .withColumn("_length", F.explode(F.lit(lengths)))
+        .where("_index + _length <= size(_words)")
+        .selectExpr("_digest", *scopes, f"array_join(slice(_words, _index + 1, _length), ' ') AS {phrase}")
+        .join(lexicon, [*scopes, phrase], "left_semi")
+        .distinct()
+    )
+    return keyed.join(hits.join(lexicon, [*scopes, phrase]), ["_digest", *scopes])

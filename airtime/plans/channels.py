@@ -1,12 +1,12 @@
 """The channel configuration with its defaults, and lookups in it.
 
-The table grows with the deployment, so a lookup broadcasts it only after a check of its size.
+The table grows with the deployment, so a lookup broadcasts it only after a check of its size, and is otherwise salted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.joins import broadcast_if_small, is_small
+from airtime.operators.joins import is_small, look_up
 from airtime.settings import DEFAULT_ACTION_TERMS, DEFAULT_INTERVAL_MIN, DEFAULT_VIDEOS_PER_CYCLE, UNKNOWN_DOMAIN
 
 _DEFAULT_TERMS = f"array({', '.join(map(repr, DEFAULT_ACTION_TERMS))})"
@@ -19,6 +19,11 @@ def active_channels(channels: DataFrame) -> DataFrame:
     return channels.where("ativo IS NOT FALSE").fillna(defaults)
 
 
+def interval_minutes() -> Column:
+    """The time between a channel's cycles. An interval that is unset or below one minute is the default."""
+    return F.when(F.col("intervalo_min") >= 1, F.col("intervalo_min")).otherwise(DEFAULT_INTERVAL_MIN).cast("bigint")
+
+
 def channel_terms(channels: DataFrame) -> DataFrame:
     """Each channel's distinct, non-empty action ``terms``. A vocabulary without any element stands for the default."""
     return channels.selectExpr("channel_id", f"{_TERMS} AS terms")
@@ -40,14 +45,14 @@ def terms_to_search(segments: DataFrame, channels: DataFrame) -> tuple[DataFrame
     return segments, defaults.union(numbered.selectExpr("vocabulary", "explode_outer(terms)"))
 
 
-def with_terms(rows: DataFrame, channels: DataFrame) -> DataFrame:
+def with_terms(rows: DataFrame, channels: DataFrame, spread: str = "video_id") -> DataFrame:
     """Add the action ``terms`` of each row's channel, whether that is active, switched off or unknown."""
-    return rows.join(broadcast_if_small(channel_terms(channels)), "channel_id", "left").withColumn(
+    return look_up(rows, channel_terms(channels), "channel_id", "left", spread).withColumn(
         "terms", F.expr(f"coalesce(terms, {_DEFAULT_TERMS})")
     )
 
 
 def with_domain(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the ``dominio`` of each row's channel."""
-    domains = broadcast_if_small(channels.select("channel_id", "dominio"))
-    return rows.join(domains, "channel_id", "left").fillna({"dominio": UNKNOWN_DOMAIN})
+    domains = channels.select("channel_id", "dominio")
+    return look_up(rows, domains, "channel_id", "left").fillna({"dominio": UNKNOWN_DOMAIN})

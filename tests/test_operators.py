@@ -14,10 +14,10 @@ from airtime.functions.times import HOUR, floor_div, micros
 from airtime.operators.communities import find_communities
 from airtime.operators.components import connected_components
 from airtime.operators.frequent import frequent_sets, heavy_hitters
-from airtime.operators.joins import broadcast_if_small, salted_join
+from airtime.operators.joins import broadcast_if_small, is_small, look_up, salted_join
 from airtime.operators.neighbours import nearest_neighbours
 from airtime.operators.phrases import match_phrases
-from airtime.operators.propagation import DENSE_NODES, propagate
+from airtime.operators.propagation import propagate
 from airtime.operators.ranking import number_rows
 from airtime.operators.sequences import fold_earlier, session_slots
 from airtime.schemas import Table
@@ -25,8 +25,6 @@ from tests.builders import hour
 from tests.comparison import values
 from tests.graphs import best_modularity_gain, neighbour_shortfalls
 
-IN_MEMORY_AND_BY_JOINS = pytest.mark.parametrize("max_nodes", [DENSE_NODES, DENSE_NODES + 1])
-
 
 @pytest.fixture(scope="module")
 def frame(spark):
@@ -42,7 +40,10 @@ def chance() -> random.Random:
     return random.Random(7)
 
 
-def test_phrases_match_once_and_as_whole_words(frame, chance):
+@pytest.mark.parametrize("max_rows", [1000, 0])
+def test_phrases_match_once_and_as_whole_words(frame, chance, monkeypatch, max_rows):
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_ROWS", max_rows)
     words = ["ab", "abc", "b", "c"]
     texts = sorted({" ".join(chance.choices(words, k=chance.randint(0, 6))) for _ in range(200)})
     phrases = [" ".join(phrase) for size in (1, 2, 3) for phrase in itertools.product(words, repeat=size)]
@@ -61,6 +62,33 @@ def test_a_lookup_is_broadcast_only_within_its_bound(frame, capsys, monkeypatch,
     assert values(joined, "key") == [0, 1, 2]
 
 
+def test_a_few_wide_rows_are_not_broadcast(frame, monkeypatch):
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("airtime.operators.joins.BROADCAST_TEXT_BYTES", 1000)
+    assert is_small(frame([(["a"] * 10,)], terms="array<string>"))
+    assert not is_small(frame([(["a"] * 1000,)], terms="array<string>"))
+
+
+def test_no_text_travels_with_the_words_of_a_large_lexicon(frame, capsys, monkeypatch):
+    monkeypatch.setattr("airtime.operators.phrases.is_small", lambda _: False)
+    texts = frame([("a b c", 1), ("a b c", 2)], texto_limpo="string", scope="int")
+    lexicon = frame([("b c", 1), ("a c", 2)], phrase="string", scope="int")
+    matched = match_phrases(texts, "texto_limpo", lexicon, "phrase", "scope", and_alone=True)
+    matched.explain("formatted")
+    exchanges = [step for step in capsys.readouterr().out.split("\n\n") if "hashpartitioning" in step]
+    by_words = [step for step in exchanges if "phrase" in step.partition("hashpartitioning")[2]]
+    assert by_words and not any("texto_limpo" in step or "_words" in step for step in by_words)
+    assert values(matched, "scope", "phrase") == [(1, None), (1, "b c"), (2, None)]
+
+
+def test_a_large_lookup_is_salted_and_keeps_rows_without_a_match(frame, monkeypatch):
+    monkeypatch.setattr("airtime.operators.joins.is_small", lambda _: False)
+    rows = frame([("hot" if number else "other", str(number)) for number in range(400)], key="string", video_id="string")
+    joined = look_up(rows, frame([("hot", 1)], key="string", value="int"), "key", "left")
+    assert values(joined, "value") == [None] + [1] * 399
+    assert max(values(joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("count")), "count")) < 200
+
+
 def test_salted_join_spreads_a_hot_key(frame):
     rows = [("hot" if number % 5 else str(number), number) for number in range(500)]
     lookup = {"hot": 1, "5": 2, "absent": 3}
@@ -101,8 +129,7 @@ def test_components_of_a_long_path_a_hub_and_a_loop(frame, chance):
     assert values(connected_components(frame(edges, a="string", b="string"))) == sorted(expected.items())
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_propagation_leaves_out_what_no_label_reaches(frame, max_nodes):
+def test_propagation_leaves_out_what_no_label_reaches(frame):
     rows = [
         ("g", "a", None, "x", 0.9),
         ("g", "a", "b", None, 0.1),
@@ -114,16 +141,15 @@ def test_propagation_leaves_out_what_no_label_reaches(frame, max_nodes):
         ("h", "a", None, "x", 0.25),
     ]
     terms = frame(rows, graph="string", node="string", source="string", label="string", weight="double")
-    solved = {"".join(row[:3]): row[3] for row in values(propagate(terms, max_nodes, tolerance=1e-8))}
+    solved = {"".join(row[:3]): row[3] for row in values(propagate(terms, tolerance=1e-8))}
     assert solved == pytest.approx({"gax": 10 / 11, "gay": 1 / 11, "gbx": 1 / 11, "gby": 10 / 11, "hax": 0.75})
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_no_step_improves_the_communities(frame, chance, max_nodes):
+def test_no_step_improves_the_communities(frame, chance):
     edges = {pair: chance.randint(1, 9) for pair in chance.sample(list(itertools.combinations("abcdefghijkl", 2)), 22)}
     both_ways = [(*ends, weight) for pair, weight in edges.items() for ends in (pair, pair[::-1])]
     links = frame(both_ways, node="string", partner="string", weight="bigint")
-    community = dict(values(find_communities(links, max_nodes)))
+    community = dict(values(find_communities(links)))
     assert best_modularity_gain(edges, community) < 1e-8
     assert all(name == min(node for node in community if community[node] == name) for name in community.values())
 
@@ -155,7 +181,7 @@ def _vectors(frame, size: int):
     return table, frame(rows, id="string", features="array<string>", weights="array<bigint>")
 
 
-@pytest.mark.parametrize(("size", "block_rows"), [(4, 64), (3, 1), (150, 64)])
+@pytest.mark.parametrize(("size", "block_rows"), [(4, 64), (3, 1), (64, 64)])
 def test_few_vectors_get_their_exact_neighbours(frame, size, block_rows):
     table, vectors = _vectors(frame, size)
     found = nearest_neighbours(vectors, 5, tolerance=0.05, accuracy=0.98, block_rows=block_rows)
@@ -163,8 +189,9 @@ def test_few_vectors_get_their_exact_neighbours(frame, size, block_rows):
     assert neighbour_shortfalls(table, rows, min(5, size - 1)).max() < 1e-12
 
 
-def test_many_vectors_get_neighbours_within_the_tolerance(frame):
-    table, vectors = _vectors(frame, 4000)
+@pytest.mark.parametrize("size", [150, 4000])
+def test_many_vectors_get_neighbours_within_the_tolerance(frame, size):
+    table, vectors = _vectors(frame, size)
     found = nearest_neighbours(vectors, 5, tolerance=0.05, accuracy=0.98, block_rows=32)
     rows = values(found, "id", "position", "neighbour_id", "similarity")
     assert (neighbour_shortfalls(table, rows, 5) <= 0.05).mean() >= 0.95
