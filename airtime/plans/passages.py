@@ -3,12 +3,13 @@
 Ordered work is split by stretches of the timeline, so a stream that runs for days is not left to one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.times import floor_div, milliseconds
 from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_per_group
+from airtime.operators.sequences import fold_earlier
 from airtime.plans.copies import COPY
 from airtime.plans.coverage import Coverage, with_publication
 from airtime.sources.scratch import materialize
@@ -21,33 +22,20 @@ _STRETCH_MS = 1_800_000
 def coverage_passages(mentions: DataFrame, max_pause_ms: int = NEAR_MS) -> DataFrame:
     """Join a country's mentions in a video into passages. ``spoken_ms`` counts overlapping captions once.
 
-    Passages are first formed within each stretch, from the parts of the mentions that lie in it; a stretch has at
-    most one row per millisecond. Only the passages that touch a stretch's ends are then ordered across stretches.
+    Mentions are ordered within the stretch in which they start, which has at most one row per millisecond. The latest
+    end so far, and then the start of the current passage, are carried from stretch to stretch.
     """
-    keys = ["video_id", "pais"]
-    spans = mentions.select(*keys, *(milliseconds(F.col(name)).alias(name) for name in ("start", "duration")))
-    reached = f"sequence(start div {_STRETCH_MS}, (start + duration + {max_pause_ms}) div {_STRETCH_MS})"
-    parts = (
-        spans.selectExpr("*", f"explode({reached}) AS stretch")
-        .selectExpr("*", f"stretch * {_STRETCH_MS} AS opens_at", f"(stretch + 1) * {_STRETCH_MS} AS closes_at")
-        .groupBy(*keys, "opens_at", "closes_at", F.expr("greatest(start, opens_at) AS start_ms"))
-        .agg(F.expr("max(start + duration) AS end_ms"), F.expr("count_if(start >= opens_at) AS mencoes"))
+    keys, order, stretch = ["video_id", "pais"], ["start_ms"], floor_div(F.col("start_ms"), _STRETCH_MS)
+    start = milliseconds(F.col("start"))
+    spans = mentions.groupBy(*keys, start.alias("start_ms")).agg(
+        F.max(start + milliseconds(F.col("duration"))).alias("end_ms"), F.count("*").alias("mencoes")
     )
-    newly_spoken = "greatest(least(end_ms, closes_at) - greatest(start_ms, reach), 0)"
-    within = _join_spans(parts, [*keys, "opens_at", "closes_at"], max_pause_ms, newly_spoken)
-    # A passage that touches neither end is final, and forms a group of its own.
-    alone = F.expr(f"if(start_ms = opens_at OR end_ms + {max_pause_ms} >= closes_at, NULL, start_ms)")
-    return _join_spans(within.withColumn("alone", alone), [*keys, "alone"], max_pause_ms, "spoken_ms").drop("alone")
-
-
-def _join_spans(spans: DataFrame, keys: list[str], max_pause_ms: int, spoken: str) -> DataFrame:
-    """Join each group's spans into passages. ``spoken`` may use ``reach``, the latest end of all earlier spans."""
-    in_time = Window.partitionBy(*keys).orderBy("start_ms")
-    opening = F.expr(f"if(start_ms <= reach + {max_pause_ms}, NULL, start_ms)")
+    reached = fold_earlier(spans, keys, order, stretch, "max", F.col("end_ms"), "reach")
+    opening = F.expr(f"if(start_ms - {max_pause_ms} <= reach, NULL, start_ms)")
     return (
-        spans.withColumn("reach", F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumns({"opening": F.max(opening).over(in_time), "spoken_ms": F.expr(spoken)})
-        .groupBy(*keys, F.col("opening").alias("start_ms"))
+        fold_earlier(reached, keys, order, stretch, "max", opening, "earlier_opening")
+        .withColumn("spoken_ms", F.expr("greatest(end_ms - greatest(start_ms, reach), 0)"))
+        .groupBy(*keys, F.coalesce(opening, "earlier_opening").alias("start_ms"))
         .agg(F.max("end_ms").alias("end_ms"), F.sum("mencoes").alias("mencoes"), F.sum("spoken_ms").alias("spoken_ms"))
     )
 
