@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import schemas
-from airtime.jobs import bronze, cycle, dashboards, gold, imports, rebuild, silver, state, totals
+from airtime.jobs import briefing, bronze, cycle, dashboards, gold, imports, rebuild, silver, state, totals
 from airtime.models.video_scores import VideoScorer
 from airtime.plans.estimates import reach_between
 from airtime.plans.feeds import video_metadata
@@ -25,6 +25,7 @@ from airtime.sources.lake import Lake
 from airtime.sources.responses import ResponseFolder
 from airtime.sources.tables import DataFolder
 from airtime.streaming.catalog import STREAMS
+from airtime.streaming.landing import import_report, landing_import
 
 
 def _instant(text: str) -> datetime:
@@ -32,7 +33,8 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
+_DECLARED = (*vars(schemas).values(), *schemas.LANDED.values())
+_TABLES = {table.name: table for table in _DECLARED if isinstance(table, schemas.Table)}
 _TRAINERS = {"on-topic": models.gate_prediction, "no-caption": models.caption_failure_prediction}
 _FOLDERS = {"parquet": DataFolder, "json": partial(DataFolder, format="json"), "responses": ResponseFolder}
 _ARGUMENTS = {
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "--headings": {"action": "store_true", "help": "give the columns their display names"},
     "--config": {"help": "a YAML or JSON file of channels and settings, in place of the tables in --data"},
     "--as-of": {"type": _instant, "help": "an ISO 8601 time, in UTC unless it has a zone (default: now)"},
+    "--channels": {"nargs": "+", "metavar": "ID", "help": "only these channels (default: all)"},
     "--due": {"action": "store_true", "help": "leave out the channels whose interval has not passed yet"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "a day of ingestion, such as 2025-03-02"},
@@ -56,6 +59,8 @@ _ARGUMENTS = {
     "table": {"choices": _TABLES, "metavar": "TABLE", "help": "such as gold_mentions, quarantine or lineage"},
     "target": {"choices": _TRAINERS},
 }
+# An argument that ends in "?" may be left out.
+_SETTINGS = ("--data?", "--format", "--config")
 _JOB = ("--lake", "--data", "--format", "--config")
 _SHOWN_ROWS = 40
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
@@ -78,6 +83,8 @@ class _Call:
 
     @cached_property
     def data(self) -> DataFolder:
+        if not self.args.data:
+            raise SystemExit("Give --data, or --lake together with --config.")
         return _FOLDERS[self.args.format](self.spark, self.args.data, files_per_batch=self.args.files_per_batch)
 
     @cached_property
@@ -112,12 +119,28 @@ def _import(call: _Call) -> None:
     print("Imported:", ", ".join(table.name for table in imports.import_tables(call.lake, call.data)) or "nothing")
 
 
-@_command("cycle", *_JOB, "--as-of", "--due")
+@_command("import-landing", "--lake", "--data", "--out")
+def _import_landing(call: _Call) -> None:
+    """Import the new JSON files under <table>.json/dt=<day>/ into typed tables, and account for every line."""
+    landing_import(call.lake, call.args.data).catch_up()
+    call.deliver(landing_import=import_report(call.lake).orderBy("source", "dt"))
+
+
+@_command("recover", *_JOB)
+def _recover(call: _Call) -> None:
+    """Replace lost control tables by what Silver, the metadata and the raw captions imply."""
+    resources, captures = call.data.read(schemas.VIDEO_RESOURCES), call.data.read(schemas.TRANSCRIPTS)
+    state.recover_control(call.lake, resources, captures, call.config.settings)
+    _status(call)
+
+
+@_command("cycle", *_JOB, "--as-of", "--channels", "--due")
 def _cycle(call: _Call) -> None:
-    """Run one ingestion cycle for all active channels."""
-    config = cycle.only_due(call.lake, call.config, call.as_of) if call.args.due else call.config
-    if not cycle.run_cycle(call.lake, call.data, config, call.as_of):
-        print("A cycle at that time or later is already in the lake.")
+    """Run one ingestion cycle for the active channels."""
+    run = cycle.run_due_cycles if call.args.due else cycle.run_cycle
+    only = F.col("channel_id").isin(call.args.channels) if call.args.channels else None
+    if not run(call.lake, call.data, call.config, call.as_of, only):
+        print("None of the channels needs a cycle at that time.")
     _status(call)
 
 
@@ -182,8 +205,8 @@ def _reach(call: _Call) -> None:
 
 @_command("add-day", *_JOB, "--day")
 def _add_day(call: _Call) -> None:
-    """Add one day of Silver to the running mention totals."""
-    totals.add_days(call.lake, call.lake.read(schemas.SILVER).where(F.col("dt") == call.args.day), call.config)
+    """Bring the running mention totals up to a day of Silver, with any corrections of earlier days."""
+    totals.add_day(call.lake, call.config, call.args.day)
 
 
 @_command("rebuild", *_JOB)
@@ -214,7 +237,8 @@ def _operations_page(call: _Call) -> None:
 @_command("table", "table", "--lake", "--version", "--out")
 def _table(call: _Call) -> None:
     """Show or export one of the lake's tables."""
-    call.deliver(**{call.args.table: call.lake.snapshot(call.args.version).read(_TABLES[call.args.table])})
+    table = _TABLES[call.args.table]
+    call.deliver(**{table.name: call.lake.of(table).snapshot(call.args.version).read(table)})
 
 
 @_command("queries")
@@ -223,10 +247,23 @@ def _queries(_: _Call) -> None:
     print("\n".join(f"{name:28}{query.__doc__}" for name, query in all_queries().items()))
 
 
-@_command("query", "query", "--data", "--out")
+@_command("briefing", "--lake", *_SETTINGS, "--version", "--out")
+def _briefing(call: _Call) -> None:
+    """Tell from a lake who has the most exposure, which blocs lead, and in what context countries are named."""
+    answers = briefing.brief(call.lake, call.config, call.args.version)
+    call.deliver(**{question: getattr(answers, question) for question in briefing.QUESTIONS})
+
+
+@_command("query", "query", "--lake?", *_SETTINGS, "--out")
 def _query(call: _Call) -> None:
-    """Run a named query over a folder of Parquet tables, which it leaves as it is."""
-    call.deliver(**{call.args.query: all_queries()[call.args.query](call.spark, call.args.data)})
+    """Run a named query over a folder of Parquet tables or, for a question of the briefing, over a lake."""
+    name = call.args.query
+    if not call.args.lake:
+        call.deliver(**{name: all_queries()[name](call.spark, call.data.root)})
+    elif name in briefing.QUESTIONS:
+        call.deliver(**{name: getattr(briefing.brief(call.lake, call.config), name)})
+    else:
+        raise SystemExit(f"A lake answers these queries: {', '.join(briefing.QUESTIONS)}.")
 
 
 @_command("train", "target", "--data", "--model", "--as-of", "--out")
@@ -251,7 +288,8 @@ def main(argv: list[str] | None = None) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, out=None, headings=False, files_per_batch=None)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            flag = argument.removesuffix("?")
+            command.add_argument(flag, **_ARGUMENTS[flag] | ({} if flag == argument else {"required": False}))
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("airtime").setLevel(logging.INFO)

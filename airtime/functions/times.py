@@ -40,6 +40,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))
+
+
 def monday_of(day: Column | str) -> Column:
     """The first day of a date's week."""
     return F.trunc(day, "week")

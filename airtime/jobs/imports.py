@@ -1,16 +1,30 @@
 """Starting a lake from tables that were kept elsewhere."""
 
-from airtime.schemas import RUNS, SILVER, STATE, WATERMARKS, Table
-from airtime.sources.lake import Lake
+from pyspark.sql import functions as F
+
+from airtime.jobs.lineage import record_lineage
+from airtime.schemas import REJECTED_LINES, RUNS, SILVER, STATE, WATERMARKS, Table
+from airtime.sources.lake import Lake, Transaction
 from airtime.sources.tables import DataFolder
 
 STORED_TABLES = (SILVER, STATE, WATERMARKS, RUNS)
 
 
 def import_tables(lake: Lake, data: DataFolder, tables: tuple[Table, ...] = STORED_TABLES) -> list[Table]:
-    """Copy those of the tables that the folder has into the lake's own layout, and tell which they were."""
+    """Copy those of the tables that the folder has into the lake's own layout, and tell which they were.
+
+    JSON lines that give no row are kept with their reason, and counted in the lineage.
+    """
     present = [table for table in tables if data.has(table)]
     with lake.transaction("import") as change:
         for table in present:
             change.overwrite(table, data.read(table))
+            if data.format == "json":
+                _account_for_lines(change, data, table)
     return present
+
+
+def _account_for_lines(change: Transaction, data: DataFolder, table: Table) -> None:
+    lines = data.lines(table).withColumn("source", F.lit(table.name))
+    change.append(REJECTED_LINES, lines.where("reason IS NOT NULL"))
+    record_lineage(change, table.name, lines.selectExpr("count(*) AS rows_read", "count(row) AS rows_promoted"))

@@ -1,15 +1,28 @@
-"""Merging the workers' writes into the control table."""
+"""Merging the workers' writes into the control table, and rebuilding control tables that were lost."""
 
 from pyspark.sql import DataFrame
 
+from airtime.functions.times import utc_day
+from airtime.plans.feeds import video_metadata
+from airtime.plans.recovery import recovered_state, recovered_watermarks
 from airtime.plans.state import apply_changes
-from airtime.schemas import STATE, STATE_CHANGES
+from airtime.schemas import CHANGE_LOG, SILVER, STATE, WATERMARKS
+from airtime.settings import DEFAULT_SETTINGS, Settings
 from airtime.sources.lake import Lake
 
 
 def merge_state(lake: Lake, changes: DataFrame) -> None:
     """Apply the changes that are not merged yet. They are logged in the same commit, so none is applied twice."""
     with lake.transaction("merge state") as change:
-        fresh = change.stage(change.unseen(STATE_CHANGES, changes, "changed_at"))
-        change.append(STATE_CHANGES, fresh)
+        fresh = change.stage(change.unseen(CHANGE_LOG, changes, "changed_at"))
+        change.append(CHANGE_LOG, fresh.withColumn("dt", utc_day("changed_at")))
         change.upsert(STATE, apply_changes(change.read(STATE), fresh))
+
+
+def recover_control(
+    lake: Lake, resources: DataFrame, captures: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> None:
+    """Replace the state and the watermarks by what Silver implies, so that cycles do not ingest everything again."""
+    with lake.transaction("recover control tables") as change:
+        change.overwrite(STATE, recovered_state(change.read(SILVER), video_metadata(resources), captures, settings))
+        change.overwrite(WATERMARKS, recovered_watermarks(change.read(STATE)))

@@ -1,42 +1,69 @@
 """Keeping the running mention totals, and the history of their daily changes, from new Silver rows alone."""
 
+import os
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.plans import ledger
 from airtime.plans.copies import COPY, of_latest_copy
-from airtime.schemas import MENTION_CHANGES, MENTION_LEDGER, MENTION_TOTALS
+from airtime.schemas import MENTION_CHANGES, MENTION_LEDGER, MENTION_TOTALS, SILVER, WRITE_NUMBER
 from airtime.settings import Configuration
 from airtime.sources.lake import Lake, Transaction
 
 _LAST_DAY = "mentions added through"
+_SEEN_SILVER = "silver as it was last read"
+
+
+def add_day(lake: Lake, config: Configuration, day: date) -> None:
+    """Bring the totals up to the lake's Silver of that day and before, reading only what they have not seen.
+
+    That is the days since the last call, and whatever was written since, late copies of earlier days included. What a
+    replaced video had added is taken back, also if no rows took its place. After Silver is rewritten whole, all of it
+    is read again. A repeated call changes nothing.
+    """
+    silver = lake.snapshot()
+    with lake.of(MENTION_TOTALS).transaction(f"add {day}") as change:
+        closed = date.fromisoformat(change.marks.get(_LAST_DAY, day.isoformat()))
+        through = max(day, closed)
+        seen = len(os.path.commonprefix([change.marks.get(_SEEN_SILVER, []), silver.folders(SILVER)]))
+        change.marks |= {_LAST_DAY: through.isoformat(), _SEEN_SILVER: silver.folders(SILVER)}
+
+        is_new = (F.col("dt") <= through) & ((F.col("dt") > closed) | (F.col(WRITE_NUMBER) >= seen))
+        segments = change.stage(silver.drop_replaced(SILVER, silver.read_stored(SILVER).where(is_new)))
+        entries = change.read(MENTION_LEDGER)
+        as_seen = entries.withColumn(WRITE_NUMBER, F.lit(seen - 1)).where(F.lit(seen > 0))
+        standing = silver.drop_replaced(SILVER, as_seen).drop(WRITE_NUMBER)
+        arrivals = stage_successions(change, standing, segments, config)
+        void = entries.join(standing.select("video_id"), "video_id", "left_anti")
+        withdrawn = change.stage(ledger.withdrawals(void, arrivals, through))
+        _book(change, arrivals, arrivals.unionByName(withdrawn, allowMissingColumns=True))
 
 
 def add_days(lake: Lake, segments: DataFrame, config: Configuration) -> None:
-    """Add the Silver rows of one or more whole days to the mention totals, and log each day's changes.
+    """Add whole copies from a Silver table that is kept elsewhere and only grows, and log each day's changes.
 
-    Days that were added before change nothing. Raises ``ValueError`` if such a day brings further copies, since
-    the changes logged after it would then be wrong.
+    Copies that were added before change nothing, and late ones correct the log from their own day on.
     """
-    with lake.transaction("add days") as change:
-        steps = stage_successions(change, segments, config)
-        first_day, last_day = steps.agg(F.min("dt").cast("string"), F.max("dt").cast("string")).first()
-        if first_day is None:
-            return
-        if first_day <= change.marks.get(_LAST_DAY, ""):
-            raise ValueError(f"Days up to {change.marks[_LAST_DAY]} are closed, but {first_day} has new copies.")
-        change.marks[_LAST_DAY] = last_day
-        change.append(MENTION_CHANGES, ledger.change_log(change.read(MENTION_TOTALS), ledger.daily_deltas(steps)))
-        advance_totals(change, steps)
-
-
-def stage_successions(change: Transaction, segments: DataFrame, config: Configuration) -> DataFrame:
-    """The ledger entries of those whole Silver copies that are newer than what the ledger has."""
-    known = change.read(MENTION_LEDGER).join(segments.select("video_id").distinct(), "video_id", "left_semi")
+    with lake.of(MENTION_TOTALS).transaction("add days") as change:
+        arrivals = stage_successions(change, change.read(MENTION_LEDGER), segments, config)
+        _book(change, arrivals, arrivals)
+
+
+def stage_successions(change: Transaction, entries: DataFrame, segments: DataFrame, config: Configuration) -> DataFrame:
+    """The ledger entries of those whole Silver copies that are newer than the given ``entries``."""
+    known = entries.join(segments.select("video_id").distinct(), "video_id", "left_semi")
     return change.stage(ledger.successions(known, ledger.ledger_entries(segments, config)))
 
 
-def advance_totals(change: Transaction, steps: DataFrame) -> None:
-    """Book staged successions in the ledger and in the totals."""
-    change.upsert(MENTION_LEDGER, of_latest_copy(steps.select(*COPY, "counts")))
+def advance_totals(change: Transaction, arrivals: DataFrame, steps: DataFrame) -> None:
+    """Apply steps to the totals. In the ledger, their videos are left with the latest of their ``arrivals``, if any."""
+    latest = of_latest_copy(arrivals.select(*COPY, "counts"))
+    change.upsert(MENTION_LEDGER, latest, keys=steps.select("video_id").distinct())
     change.overwrite(MENTION_TOTALS, ledger.updated_totals(change.read(MENTION_TOTALS), ledger.daily_deltas(steps)))
+
+
+def _book(change: Transaction, arrivals: DataFrame, steps: DataFrame) -> None:
+    change.overwrite(MENTION_CHANGES, ledger.change_log(change.read(MENTION_CHANGES), ledger.daily_deltas(steps)))
+    advance_totals(change, arrivals, steps)

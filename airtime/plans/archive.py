@@ -3,24 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.functions.json import is_text, with_document
 from airtime.functions.numbers import or_zero
 from airtime.functions.times import utc_day
 
 # Leaves are read as variants, because Spark would silently take a number or an object for a string.
-_DOCUMENT = (
-    "struct<video_id: variant, channel_id: variant, lang: variant, "
-    "segments: array<struct<text: variant, start: variant, duration: variant>>, _seal: string>"
+_FIELDS = (
+    "video_id: variant, channel_id: variant, lang: variant, "
+    "segments: array<struct<text: variant, start: variant, duration: variant>>"
 )
-_ENVELOPE = f"items array<{_DOCUMENT}>, unreadable string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
-
-def _is_text(value: Column) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
 
 def _is_number(value: Column) -> Column:
@@ -29,7 +20,7 @@ def _is_number(value: Column) -> Column:
 
 
 def _is_well_typed(segment: Column) -> Column:
-    return _is_text(segment["text"]) & _is_number(segment["start"]) & _is_number(segment["duration"])
+    return is_text(segment["text"]) & _is_number(segment["start"]) & _is_number(segment["duration"])
 
 
 def _typed(segment: Column) -> Column:
@@ -38,31 +29,21 @@ def _typed(segment: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its typed document, or else with its ``body`` and the ``reason`` why it is rejected.
-
-    Spark's JSON reader ignores whatever follows the first value. So a body is parsed as the middle item of a list,
-    between two seals made from its own hash; both are intact only if the body is exactly one value.
-    """
-    seal, items, document = F.col("seal"), F.col("envelope.items"), F.col("document")
-    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, "body", seal_item), F.lit("]}"))
-    is_sealed = (F.size(items) == 3) & (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
-
+    """One row per file, with its typed document, or else with its ``body`` and the ``reason`` why it is rejected."""
+    document = F.col("document")
     video_id, segments = document["video_id"], document["segments"]
     checks = {
         "not one JSON object": document.isNotNull(),
-        "no video_id": _is_text(video_id) & (video_id.try_cast("string") != ""),
+        "no video_id": is_text(video_id) & (video_id.try_cast("string") != ""),
         "segments is not a list of objects": F.forall(segments, lambda segment: segment.isNotNull()),
-        "mistyped channel_id or lang": _is_text(document["channel_id"]) & _is_text(document["lang"]),
+        "mistyped channel_id or lang": is_text(document["channel_id"]) & is_text(document["lang"]),
         "mistyped segment": F.forall(segments, _is_well_typed),
-        "unreadable value": F.col("envelope.unreadable").isNull(),
+        "unreadable value": F.col("readable"),
     }
     reason = F.coalesce(*(F.when(~passes.eqNullSafe(True), failure) for failure, passes in checks.items()))
     loaded = F.col("reason").isNull()
     return (
-        files.withColumn("seal", F.xxhash64("body").cast("string"))
-        .withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .withColumn("document", F.when(is_sealed, items[1]))
+        with_document(files, "body", _FIELDS)
         .withColumn("reason", reason)
         .select(
             "file_id",

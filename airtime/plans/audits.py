@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import or_zero, total
 from airtime.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, floor_div, micros, parse_duration, utc_day
-from airtime.operators.joins import broadcast_if_small
+from airtime.operators.joins import look_up
 from airtime.operators.ranking import best_per_group
 from airtime.operators.sequences import fold_earlier, session_slots
+from airtime.plans.channels import interval_minutes
 from airtime.plans.copies import COPY, of_latest_copy
 from airtime.plans.feeds import PAGE
 from airtime.plans.state import INGESTED
-from airtime.settings import DEFAULT_INTERVAL_MIN
 
 UNATTENDED_GOAL_DAYS = 7
 LATENCY_GOAL = DAY
@@ -22,12 +22,12 @@ VIDEOS_PER_REQUEST = 50
 
 def schedule_gaps(channels: DataFrame, runs: DataFrame) -> DataFrame:
     """The pauses between a channel's cycles that last more than one and a half of its intervals."""
-    minutes = F.when(F.col("intervalo_min") >= 1, F.col("intervalo_min")).otherwise(DEFAULT_INTERVAL_MIN)
-    schedule = channels.select("channel_id", (minutes.cast("bigint") * (micros(MINUTE) // 2)).alias("half_interval"))
+    schedule = channels.select("channel_id", (interval_minutes() * (micros(MINUTE) // 2)).alias("half_interval"))
     half = F.col("half_interval")
     pause = F.unix_micros("first_at") - F.unix_micros("previous_at")
+    scheduled = look_up(runs, schedule, "channel_id", spread="run_at")
     return (
-        session_slots(runs.join(broadcast_if_small(schedule), "channel_id"), schedule.columns, "run_at", 3 * half)
+        session_slots(scheduled, schedule.columns, "run_at", 3 * half)
         .where(F.col("opens") & F.col("previous_at").isNotNull())
         .select(
             "channel_id",
@@ -131,22 +131,20 @@ def watermark_drift(watermarks: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def quota_usage(pages: DataFrame, resources: DataFrame, daily_units: int = DAILY_QUOTA_UNITS) -> DataFrame:
-    """The platform's quota units that the landed answers cost per UTC day, and their share of the daily allowance.
+def quota_usage(pages: DataFrame, requests: DataFrame, daily_units: int = DAILY_QUOTA_UNITS) -> DataFrame:
+    """The platform's quota units that were spent per UTC day, and their share of the daily allowance.
 
-    A page costs one unit, and so does a metadata request. A channel's answers of one instant count as one request
-    for every fifty videos.
+    A page costs one unit. A logged metadata request costs one for every fifty videos begun, and one at least, whether
+    or not it succeeded. On a day of which no pages have landed, their units and the share are unknown, and null.
     """
-    page_requests = pages.select(*PAGE).distinct().select(utc_day("polled_at").alias("day"), F.lit(1).alias("pages"))
-    metadata_requests = (
-        resources.groupBy("channel_id", "fetched_at")
-        .agg(F.ceil(F.count_distinct("video_id") / VIDEOS_PER_REQUEST).alias("requests"))
-        .select(utc_day("fetched_at").alias("day"), "requests")
-    )
+    polled = pages.select(*PAGE).distinct().groupBy(utc_day("polled_at").alias("day"))
+    batches = F.ceil(F.array_size(F.array_distinct(F.array_compact("videos.video_id"))) / VIDEOS_PER_REQUEST)
+    asked = requests.select("request_id", "requested_at", F.greatest(batches, F.lit(1)).alias("units")).distinct()
+    paid = asked.groupBy(utc_day("requested_at").alias("day")).agg(total("units").alias("metadata_units"))
     return (
-        page_requests.unionByName(metadata_requests, allowMissingColumns=True)
-        .groupBy("day")
-        .agg(total("pages").alias("page_units"), total("requests").alias("metadata_units"))
+        polled.agg(F.count("*").alias("page_units"))
+        .join(paid, "day", "full")
+        .fillna({"metadata_units": 0})
         .withColumn("quota_share", (F.col("page_units") + F.col("metadata_units")) / daily_units)
     )
 

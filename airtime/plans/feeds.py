@@ -42,8 +42,8 @@ def sightings(pages: DataFrame) -> DataFrame:
 
 
 def latest_polls(pages: DataFrame) -> DataFrame:
-    """The pages of each channel's most recent poll."""
-    return best_per_group(pages.dropDuplicates(PAGE), ["channel_id"], [F.desc("polled_at")], with_ties=True)
+    """The pages of each channel's most recent poll, with any repeats. Older polls are dropped before the shuffle."""
+    return best_per_group(pages, ["channel_id"], [F.desc("polled_at")], with_ties=True)
 
 
 def video_metadata(resources: DataFrame) -> DataFrame:

@@ -40,10 +40,20 @@ def cooccurrence(coverage: Coverage) -> DataFrame:
     return cooccurrence_in(pair_totals(coverage))
 
 
-def domain_totals(coverage: Coverage) -> DataFrame:
-    """Each domain's videos, and how many of them are on topic."""
-    counts = F.count("*").alias("videos"), F.count_if("passes").alias("passing_videos")
-    return coverage.gate.groupBy("dominio").agg(*counts)
+def domain_totals(gate: DataFrame) -> DataFrame:
+    """Each domain's videos, and how many of them are on topic, from the gate's rows or from ``contributions``."""
+    return gate.groupBy("dominio").agg(F.count("passes").alias("videos"), F.count_if("passes").alias("passing_videos"))
+
+
+def contributions(coverage: Coverage) -> DataFrame:
+    """All that each video adds to Gold: a row that says whether it ``passes``, and one for each pair that it names."""
+    pairs = coverage.video_pairs.select("video_id", "dominio", *PAIR, "mencoes", "seconds")
+    return coverage.gate.select("video_id", "dominio", "passes").unionByName(pairs, allowMissingColumns=True)
+
+
+def contributed_pairs(ledger: DataFrame) -> DataFrame:
+    """The ``pair_totals`` of some videos' ``contributions``."""
+    return _totals(ledger.where("pais_a IS NOT NULL"), *PAIR)
 
 
 def exchanged(totals: DataFrame, old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:

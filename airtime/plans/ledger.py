@@ -4,10 +4,11 @@ A ledger holds, per video, what its current copy adds to the totals. A newer cop
 back those of the copy before it.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.numbers import or_zero
 from airtime.plans.copies import COPY
 from airtime.plans.coverage import name_countries, tally
 from airtime.plans.gate import copy_terms
@@ -44,6 +45,14 @@ def successions(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def withdrawals(void: DataFrame, arrivals: DataFrame, today: date) -> DataFrame:
+    """Steps like ``successions`` that only take back entries: on the day of a video's next copy, or else today."""
+    successors = arrivals.groupBy("video_id").agg(F.min("dt").alias("next_day"))
+    day = F.greatest("dt", F.coalesce("next_day", F.lit(today))).alias("dt")
+    replaces = F.struct("dominio", "counts").alias("replaces")
+    return void.join(successors, "video_id", "left").select("video_id", "dominio", day, replaces)
+
+
 def daily_deltas(steps: DataFrame) -> DataFrame:
     """By how many ``mencoes`` and ``minutes`` the ``successions`` change each total on each day."""
     added = F.struct("dominio", "counts", F.lit(1).alias("sign"))
@@ -69,12 +78,13 @@ def updated_totals(totals: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def change_log(totals: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Each day's non-zero ``delta`` of a count, and the count after it."""
-    so_far = F.sum("delta").over(Window.partitionBy(*_COUNTRY).orderBy("dt"))
+def change_log(logged: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The log with the deltas booked on their days: each non-zero ``delta`` of a count, and the count after it."""
     return (
-        deltas.select("dt", *_COUNTRY, F.col("mencoes").alias("delta"))
+        logged.drop("mencoes")
+        .unionByName(deltas.select("dt", *_COUNTRY, F.col("mencoes").alias("delta")))
+        .groupBy("dt", *_COUNTRY)
+        .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)
-        .join(totals, _COUNTRY, "left")
-        .select("dt", *_COUNTRY, "delta", (or_zero("mencoes") + so_far).alias("mencoes"))
+        .withColumn("mencoes", F.sum("delta").over(Window.partitionBy(*_COUNTRY).orderBy("dt")))
     )

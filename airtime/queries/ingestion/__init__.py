@@ -1,13 +1,15 @@
 """From landed feeds to the control tables: discovery, the cycle and the service."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.jobs.cycle import last_run_id, run_cycle
-from airtime.jobs.state import merge_state
+from airtime.jobs.briefing import brief
+from airtime.jobs.cycle import last_run_id, run_cycle, run_due_cycles
+from airtime.jobs.state import merge_state, recover_control
 from airtime.plans import discovery, feeds
+from airtime.plans.channels import interval_minutes
 from airtime.queries.support import CYCLE_TIME, read, working_lake
 from airtime.schemas import (
     CHANNELS,
@@ -18,6 +20,7 @@ from airtime.schemas import (
     SILVER,
     STATE,
     STATE_CHANGES,
+    TRANSCRIPTS,
     VIDEO_RESOURCES,
     WATERMARKS,
 )
@@ -26,6 +29,8 @@ from airtime.sources.lake import Lake
 from airtime.sources.tables import DataFolder
 from airtime.streaming.service import ingestion_service
 
+_HALF_DAY_MIN = 720
+
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per video listed in an upload-list page, in feed order."""
@@ -92,6 +97,35 @@ def ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_runs(lake)
 
 
+def scheduled_cycles(spark: SparkSession, data_dir: str, as_of: datetime = CYCLE_TIME) -> DataFrame:
+    """The cycles that result when frequent channels are called first, the others half a day behind, and then all."""
+    data = DataFolder(spark, data_dir)
+    lake, config = working_lake(data, SILVER, STATE, WATERMARKS, RUNS), data.configuration()
+    frequent = interval_minutes() < _HALF_DAY_MIN
+    for time, called in ((as_of, frequent), (as_of - timedelta(minutes=_HALF_DAY_MIN), ~frequent), (as_of, None)):
+        run_due_cycles(lake, data, config, time, called)
+    return _new_runs(lake)
+
+
+def lake_briefing(spark: SparkSession, data_dir: str, as_of: datetime = CYCLE_TIME) -> DataFrame:
+    """Each country's exposure, bloc and context as a lake tells them after a cycle, beside its mentions before."""
+    data = DataFolder(spark, data_dir)
+    lake, config = working_lake(data, SILVER, STATE, WATERMARKS, RUNS), data.configuration()
+    before = brief(lake, config)
+    run_cycle(lake, data, config, as_of)
+    return brief(lake, config).overview(before)
+
+
+def control_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control rows and watermarks that are rebuilt for a lake which has only its Silver left."""
+    data = DataFolder(spark, data_dir)
+    lake = working_lake(data, SILVER)
+    recover_control(lake, data.read(VIDEO_RESOURCES), data.read(TRANSCRIPTS))
+    video = ("video_id", "channel_id", "dominio", "status", "transcript_len", "ingested_at", "attempts")
+    recovered = lake.read(STATE).join(lake.read(WATERMARKS), "channel_id")
+    return recovered.select(*video, "published_at", "title", "content_hash", "last_published_at", "videos_total")
+
+
 def _cycle_without_gold(data: DataFolder, as_of: datetime) -> Lake:
     lake = working_lake(data, STATE, WATERMARKS)
     run_cycle(lake, data, Configuration(data.read(CHANNELS)), as_of)

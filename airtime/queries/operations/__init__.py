@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.jobs.dashboards import operations_page
-from airtime.plans import audits, monitoring
+from airtime.plans import audits, intervals, monitoring
 from airtime.plans.feeds import video_metadata
 from airtime.queries.support import REPORT_TIME, read, working_lake
-from airtime.schemas import CHANNELS, FEED_PAGES, RUNS, SILVER, STATE, VIDEO_RESOURCES, WATERMARKS
+from airtime.schemas import CHANNELS, FEED_PAGES, METADATA_REQUESTS, RUNS, SILVER, STATE, VIDEO_RESOURCES, WATERMARKS
 from airtime.sources.tables import DataFolder
 
 
@@ -79,7 +79,13 @@ def watermark_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the platform's daily request quota discovery has used."""
-    return audits.quota_usage(read(spark, data_dir, FEED_PAGES), read(spark, data_dir, VIDEO_RESOURCES))
+    return audits.quota_usage(read(spark, data_dir, FEED_PAGES), read(spark, data_dir, METADATA_REQUESTS))
+
+
+def interval_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What polling each channel every 30 minutes, hourly or twice a day would lose, delay and cost."""
+    metadata = video_metadata(read(spark, data_dir, VIDEO_RESOURCES))
+    return intervals.interval_tradeoff(read(spark, data_dir, CHANNELS), metadata)
 
 
 def caption_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

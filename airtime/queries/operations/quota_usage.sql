@@ -1,7 +1,8 @@
-SELECT timezone('UTC', requested_at)::DATE AS day, sum(pages)::BIGINT AS page_units,
-       sum(requests)::BIGINT AS metadata_units, (page_units + metadata_units) / 10000 AS quota_share
-FROM (SELECT polled_at AS requested_at, count(DISTINCT page_no) AS pages, 0 AS requests
-      FROM feed_pages GROUP BY channel_id, polled_at
-      UNION ALL
-      SELECT fetched_at, 0, (count(DISTINCT video_id) + 49) // 50 FROM video_resources GROUP BY channel_id, fetched_at)
-GROUP BY day
+SELECT day, page_units, coalesce(metadata_units, 0) AS metadata_units,
+       (page_units + coalesce(metadata_units, 0)) / 10000 AS quota_share
+FROM (SELECT timezone('UTC', polled_at)::DATE AS day, count(DISTINCT (channel_id, polled_at, page_no)) AS page_units
+      FROM feed_pages GROUP BY day)
+FULL JOIN (SELECT timezone('UTC', requested_at)::DATE AS day,
+                  sum(greatest(1, (len(list_distinct(list_transform(videos, lambda v: v.video_id))) + 49) // 50))::BIGINT
+                    AS metadata_units
+           FROM (SELECT DISTINCT * FROM metadata_requests) GROUP BY day) USING (day)

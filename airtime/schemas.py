@@ -13,12 +13,18 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and typed columns, the ``key`` by which rows are replaced and its partition ``folders``."""
+    """A table's name and typed columns, the ``key`` by which rows are replaced and its partition ``folders``.
+
+    A landed row must have the ``required`` columns. A table with a ``log`` of its own is committed apart from the rest
+    of its lake, so that its writer need not take turns with the others.
+    """
 
     name: str
     fields: dict[str, str]
     key: tuple[str, ...] = ()
     folders: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    log: str = ""
 
     @property
     def columns(self) -> list[str]:
@@ -61,6 +67,7 @@ CHANNELS = Table(
         "vocabulario": "array<string>",
         "ativo": "boolean",
     },
+    required=("channel_id", "nome", "dominio"),
 )
 COUNTRIES = Table("countries", {"pais": "string", "pais_ingles": "string", "pais_pt": "string", "bloco": "string"})
 WATCH_PHRASES = Table("watch_phrases", {"phrase_id": "bigint", "phrase": "string"})
@@ -75,6 +82,7 @@ FEED_PAGES = Table(
         "page_no": "int",
         "entries": "array<struct<content_details: struct<video_id: string>, snippet: struct<published_at: string>>>",
     },
+    required=("channel_id", "polled_at", "page_no"),
 )
 VIDEO_RESOURCES = Table(
     "video_resources",
@@ -89,6 +97,7 @@ VIDEO_RESOURCES = Table(
         "statistics": "struct<view_count: string, like_count: string, comment_count: string>",
         "content_details": "struct<duration: string>",
     },
+    required=("video_id", "channel_id", "fetched_at"),
 )
 TRANSCRIPTS = Table(
     "transcripts",
@@ -101,6 +110,18 @@ TRANSCRIPTS = Table(
         "error": "string",
         "segments": RAW_SEGMENTS,
     },
+    required=("capture_id", "video_id", "channel_id", "fetched_at"),
+)
+METADATA_REQUESTS = Table(
+    "metadata_requests",
+    {
+        "request_id": "bigint",
+        "requested_at": "timestamp",
+        "channel_id": "string",
+        "error": "string",
+        "videos": "array<struct<video_id: string, fetched_at: timestamp>>",
+    },
+    required=("request_id", "requested_at"),
 )
 TRANSCRIPT_FILES = Table("transcript_files", {"file_id": "bigint", "landed_at": "timestamp", "body": "string"})
 STATE_CHANGES = Table(
@@ -119,6 +140,7 @@ STATE_CHANGES = Table(
         "error": "string",
     },
     key=("change_id",),
+    required=("change_id", "changed_at", "video_id", "kind"),
 )
 
 # Bronze
@@ -139,6 +161,20 @@ BRONZE_FILES = Table(
 )
 BRONZE_CAPTURES = Table("bronze_captures", {**TRANSCRIPTS.fields, "dt": "date"}, key=("capture_id",), folders=("dt",))
 REJECTED_FILES = Table("rejected_files", {**TRANSCRIPT_FILES.fields, "reason": "string"}, key=("file_id",))
+CHANGE_LOG = Table("change_log", {**STATE_CHANGES.fields, "dt": "date"}, key=("change_id",), folders=("dt",))
+LANDED = {
+    table.name: Table(f"landed_{table.name}", {**table.fields, "digest": "string", "dt": "date"}, ("digest",), ("dt",))
+    for table in (FEED_PAGES, VIDEO_RESOURCES, TRANSCRIPTS)
+}
+REJECTED_LINES = Table("rejected_lines", {"source": "string", "file": "string", "line": "string", "reason": "string"})
+IMPORT_LOG = Table(
+    "import_log",
+    {
+        "source": "string",
+        "dt": "date",
+        **dict.fromkeys(("lines", "malformed", "incomplete", "repeated", "loaded", "items"), "bigint"),
+    },
+)
 
 # Silver
 
@@ -157,6 +193,7 @@ SILVER = Table(
     },
     key=("video_id",),
     folders=("dominio", "dt"),
+    required=("video_id", "ordem", "texto_limpo", "start", "duration", "n_palavras", "channel_id", "dominio", "dt"),
 )
 QUARANTINE = Table(
     "quarantine",
@@ -181,8 +218,10 @@ TRACK_LOG = Table(
         "fetched_at": "timestamp",
         "content_hash": "string",
         "rejection": "string",
+        "dt": "date",
     },
     key=("video_id",),
+    folders=("dt",),
 )
 
 # Gold
@@ -208,6 +247,19 @@ GOLD_DOMAINS = Table(
     },
     key=("dominio",),
 )
+GOLD_LEDGER = Table(
+    "gold_ledger",
+    {
+        "video_id": "string",
+        "dominio": "string",
+        "passes": "boolean",
+        "pais_a": "string",
+        "pais_b": "string",
+        "mencoes": "bigint",
+        "seconds": "double",
+    },
+    key=("video_id",),
+)
 MENTION_LEDGER = Table(
     "mention_ledger",
     {
@@ -217,12 +269,16 @@ MENTION_LEDGER = Table(
         "counts": "array<struct<pais: string, mencoes: bigint, seconds: double>>",
     },
     key=("video_id",),
+    folders=("dt",),
+    log="mentions",
 )
 MENTION_CHANGES = Table(
-    "mention_changes", {"dt": "date", "dominio": "string", "pais": "string", "delta": "bigint", "mencoes": "bigint"}
+    "mention_changes",
+    {"dt": "date", "dominio": "string", "pais": "string", "delta": "bigint", "mencoes": "bigint"},
+    log="mentions",
 )
 MENTION_TOTALS = Table(
-    "mention_totals", {"dominio": "string", "pais": "string", "mencoes": "bigint", "minutes": "double"}
+    "mention_totals", {"dominio": "string", "pais": "string", "mencoes": "bigint", "minutes": "double"}, log="mentions"
 )
 WEEKLY_REACH = Table(
     "weekly_reach",
@@ -252,11 +308,13 @@ STATE = Table(
         "attempts": "int",
     },
     key=("video_id",),
+    required=("video_id", "channel_id", "dominio", "status", "discovered_at"),
 )
 WATERMARKS = Table(
     "channel_watermark",
     {"channel_id": "string", "last_published_at": "timestamp", "last_run_at": "timestamp", "videos_total": "bigint"},
     key=("channel_id",),
+    required=("channel_id",),
 )
 RUNS = Table(
     "ingestion_runs",
@@ -269,6 +327,7 @@ RUNS = Table(
         **dict.fromkeys(RUN_COUNTERS, "int"),
     },
     key=("channel_id", "run_at"),
+    required=("run_id", "run_at"),
 )
 CYCLE_VIDEOS = Table(
     "cycle_videos",
@@ -289,7 +348,9 @@ LINEAGE = Table(
 
 # Kept current by streams
 
-DAILY_INGESTIONS = Table("daily_ingestions", {"dia": "date", "ingeridos": "bigint", "falhas": "bigint"}, key=("dia",))
+DAILY_INGESTIONS = Table(
+    "daily_ingestions", {"dia": "date", "ingeridos": "bigint", "falhas": "bigint"}, key=("dia",), log="daily_ingestions"
+)
 HOURLY_RUNS = Table(
     "hourly_runs",
     {
@@ -298,6 +359,7 @@ HOURLY_RUNS = Table(
         **dict.fromkeys(("cycles", "idle_cycles", *RUN_COUNTERS), "bigint"),
     },
     key=("hour_start", "dominio"),
+    log="hourly_runs",
 )
 VIDEO_REGISTER = Table(
     "video_register",
@@ -310,21 +372,25 @@ VIDEO_REGISTER = Table(
         "published_at": "timestamp",
     },
     key=("channel_id", "video_id"),
+    log="video_register",
 )
 CAPTION_WAIT = Table(
     "caption_wait",
     {"video_id": "string", "first_seen_at": "timestamp", "captured_at": "timestamp", "verdict": "string"},
     key=("video_id",),
+    log="caption_wait",
 )
 EXPOSURE_WINDOWS = Table(
     "exposure_windows",
     {"window_start": "timestamp", "pais": "string", "videos": "bigint", "channels": "bigint"},
     key=("window_start", "pais"),
+    log="exposure_windows",
 )
 BLOCKED_CAPTURES = Table(
     "blocked_captures",
     {"capture_id": "bigint", "video_id": "string", "channel_id": "string", "fetched_at": "timestamp"},
     key=("capture_id",),
+    log="block_episodes",
 )
 BLOCK_EPISODES = Table(
     "block_episodes",
@@ -336,4 +402,5 @@ BLOCK_EPISODES = Table(
         "channels": "bigint",
     },
     key=("started_at",),
+    log="block_episodes",
 )

@@ -5,7 +5,7 @@ one small JSON file that lists the folders of each table::
 
     <root>/<table>/<write id>/rows/dominio=…/dt=…/*.parquet
     <root>/<table>/<write id>/keys/*.parquet        the keys whose older rows this write replaces
-    <root>/_commits/<version>.json
+    <root>/_commits/[<log>/]<version>.json
 
 A job that stops before that leaves nothing that a reader can see. An upsert writes only the changed keys; readers
 drop the replaced rows with an anti-join. No published file is ever altered or removed.
@@ -25,6 +25,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.functions.times import utc_day
 from airtime.schemas import WRITE_NUMBER, Table
 from airtime.sources.files import Folder
 from airtime.sources.scratch import Scratch
@@ -80,13 +81,18 @@ class Snapshot:
     def unseen(self, table: Table, rows: DataFrame, instant: str) -> DataFrame:
         """One of the given rows for each key that the table does not hold yet.
 
-        Rows with one key have one ``instant``, so the stored files from before the earliest of them are skipped.
+        Rows with one key have one ``instant``, so only the folders of their days, or else the files of their span of
+        time, are read.
         """
         distinct = rows.dropDuplicates(list(table.key))
         if not self.has(table):
             return distinct
-        recent = self.read(table).where(F.col(instant) >= rows.agg(F.min(instant)).scalar())
-        return distinct.join(recent, list(table.key), "left_anti")
+        if "dt" in table.folders:
+            nearby = F.col("dt").isin(rows.agg(F.collect_set(utc_day(instant))).first()[0])
+        else:
+            span = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
+            nearby = F.col(instant).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+        return distinct.join(self.read(table).where(nearby), list(table.key), "left_anti")
 
     def _finished_writes(self, table: Table) -> list[Write]:
         return self.writes.get(table.name, [])
@@ -205,14 +211,19 @@ class Transaction(Snapshot):
 
 
 class Lake:
-    """A lake under a root folder. It takes one writer at a time and any number of readers."""
+    """A lake under a root folder. Each of its logs of commits takes one writer at a time, and any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log_name: str = ""):
         self.spark = spark
         self.root = Folder(spark, root).uri
-        self._commits = Folder(spark, f"{self.root}/_commits")
+        self._log_name = log_name
+        self._commits = Folder(spark, f"{self.root}/_commits/{log_name}")
         self._known_version = 0
 
+    def of(self, table: Table) -> "Lake":
+        """This lake with the log in which the table is committed."""
+        return self if table.log == self._log_name else Lake(self.spark, self.root, table.log)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The lake as of a commit, by default the latest. Version 0 is the empty lake."""
         version = self._latest_version() if version is None else version
@@ -224,7 +235,7 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """A table as of the latest commit."""
-        return self.snapshot().read(table)
+        return self.of(table).snapshot().read(table)
 
     @contextmanager
     def transaction(self, label: str) -> Iterator[Transaction]:

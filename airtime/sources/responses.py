@@ -4,7 +4,7 @@ To an upload-list page they add ``channel_id``, ``polled_at`` and ``page_no``; t
 ``fetched_at``. All other tables are plain JSON lines in their declared shape.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ class ResponseFolder(DataFolder):
 
 
 def _as_landed(table: Table) -> Table:
-    return Table(table.name, _ANSWERS.get(table.name, table.fields))
+    fields = _ANSWERS.get(table.name, table.fields)
+    return replace(table, fields=fields, required=tuple(name for name in table.required if name in fields))
 
 
 def _as_table(table: Table, rows: DataFrame) -> DataFrame:

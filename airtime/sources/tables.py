@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.schemas import CHANNELS, COUNTRIES, Table
 from airtime.settings import Configuration
 from airtime.sources.files import Folder
+from airtime.sources.json_lines import parse_lines
 
 
 @dataclass(frozen=True)
 class DataFolder:
     """Holds each table as a file or folder named ``<table>.<format>``; the format is ``parquet`` or ``json``.
 
-    ``files_per_batch`` bounds the size of a stream's micro-batches.
+    A JSON line that is malformed or incomplete gives no row. ``files_per_batch`` bounds a stream's micro-batches.
     """
 
     spark: SparkSession
@@ -28,13 +29,21 @@ class DataFolder:
         return Folder(self.spark, self.root).has(self._name(table))
 
     def read(self, table: Table) -> DataFrame:
+        if self.format == "json":
+            return _readable(self.lines(table))
         return self.spark.read.load(self.path(table), self.format, table.ddl)
 
+    def lines(self, table: Table) -> DataFrame:
+        """Each ``line`` of a JSON table and its ``file``, with its ``row`` or the ``reason`` why it has none."""
+        return _parsed(self.spark.read.text(self.path(table)), table)
+
     def stream(self, table: Table) -> DataFrame:
         """The table's files as they land. Only through a pattern does Spark stream a lone file or await a folder."""
         is_folder = Folder(self.spark, self.root).has_folder(self._name(table))
         path = self.path(table) if is_folder else f"{self.root}/{{{self._name(table)}}}"
         bound = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        if self.format == "json":
+            return _readable(_parsed(self.spark.readStream.load(path, "text", **bound), table))
         return self.spark.readStream.load(path, self.format, table.ddl, **bound)
 
     def configuration(self) -> Configuration:
@@ -43,3 +52,11 @@ class DataFolder:
 
     def _name(self, table: Table) -> str:
         return f"{table.name}.{self.format}"
+
+
+def _parsed(text: DataFrame, table: Table) -> DataFrame:
+    return parse_lines(text.selectExpr("*", "_metadata.file_path AS file").withColumnRenamed("value", "line"), table)
+
+
+def _readable(lines: DataFrame) -> DataFrame:
+    return lines.where("reason IS NULL").select("row.*")

@@ -1,6 +1,6 @@
 """Live counters and registers, as stateful streaming aggregates.
 
-Exact distinct counts come from keeping small facts as state and counting the new ones, so no state row holds a set.
+Exact distinct counts over many rows come from keeping small facts as state and counting the new ones.
 
 By default no row is too late, and state is kept for ever. The aggregates over time accept a ``horizon``, such as
 "30 days": a watermark beyond which rows are ignored and state is released.
@@ -67,13 +67,18 @@ def run_counters(lake: Lake, runs: DataFrame, horizon: str | None = None) -> Lak
 
 
 def video_register(lake: Lake, pages: DataFrame) -> LakeStream:
-    """Each channel's videos once, with when and in how many polls they were seen."""
-    earliest = F.min("published_at").alias("published_at")
-    increments = _distinct(sightings(pages), ["channel_id", "video_id", "polled_at"], earliest).selectExpr(
-        "*", "polled_at AS first_seen_at", "polled_at AS last_seen_at", "int(is_new) AS polls"
+    """Each channel's videos once, with when and in how many polls they were seen.
+
+    Spark keeps one state row per video, with the times of the polls that listed it, so a batch reads no table.
+    """
+    register = sightings(pages).groupBy(*VIDEO_REGISTER.key)
+    figures = (
+        F.min("polled_at").alias("first_seen_at"),
+        F.max("polled_at").alias("last_seen_at"),
+        F.size(F.collect_set("polled_at")).alias("polls"),
+        F.min("published_at").alias("published_at"),
     )
-    folds = {"first_seen_at": F.min, "last_seen_at": F.max, "polls": F.sum, "published_at": F.min}
-    return accumulate(lake, VIDEO_REGISTER, increments, **folds)
+    return keep_current(lake, VIDEO_REGISTER, register.agg(*figures))
 
 
 def caption_wait(

@@ -36,7 +36,7 @@ def episodes_of(blocked: DataFrame) -> DataFrame:
 def block_episodes(lake: Lake, captures: DataFrame) -> LakeStream:
     """Keep the table of episodes current. A late capture may extend an episode or join two."""
     blocked = captures.where(F.col("error") == BLOCKED).select(*BLOCKED_CAPTURES.columns)
-    return LakeStream(lake, BLOCK_EPISODES.name, blocked, _update_episodes)
+    return LakeStream(lake.of(BLOCK_EPISODES), BLOCK_EPISODES.name, blocked, _update_episodes)
 
 
 def _update_episodes(change: Transaction, batch: DataFrame) -> None:

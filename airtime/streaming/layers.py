@@ -1,6 +1,7 @@
 """Streams that maintain Silver, the control table and the mention totals.
 
-Their state is as large as the lake, so it lives in lake tables and not in Spark's state store.
+Their state is as large as the lake, so it lives in lake tables with a folder per day. Spark's state store only says
+which of those folders a batch has to read.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,10 @@ from airtime.jobs.totals import advance_totals, stage_successions
 from airtime.plans.captions import assess, preferred, usable
 from airtime.plans.channels import with_domain
 from airtime.plans.state import apply_changes
-from airtime.schemas import BRONZE_CAPTURES, STATE, STATE_CHANGES, TRACK_LOG
+from airtime.schemas import BRONZE_CAPTURES, CHANGE_LOG, MENTION_LEDGER, STATE, TRACK_LOG
 from airtime.settings import Configuration
 from airtime.sources.lake import Lake, Transaction
-from airtime.streaming.sink import LakeStream
+from airtime.streaming.sink import LakeStream, with_history
 
 _STATE_ORIGIN = "state stream began after"
 
@@ -22,20 +23,19 @@ _STATE_ORIGIN = "state stream began after"
 def silver_stream(lake: Lake, captures: DataFrame, config: Configuration) -> LakeStream:
     """Append captures to Bronze, and let one replace its video in Silver if it is preferred to all before it."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
+    def apply(change: Transaction, batch: DataFrame, holders: DataFrame) -> None:
         fresh = change.stage(change.unseen(BRONZE_CAPTURES, batch, "fetched_at"))
-        change.append(BRONZE_CAPTURES, fresh.withColumn("dt", utc_day("fetched_at")))
+        change.append(BRONZE_CAPTURES, fresh)
 
         ranking = ["video_id", "capture_id", "lang", "fetched_at"]
         challengers = usable(fresh, config.settings).select(*ranking)
-        holders = change.read(TRACK_LOG).join(challengers.select("video_id").distinct(), "video_id", "left_semi")
         winners = preferred(challengers.union(holders.select(*ranking)), config.settings)
         new_winners = fresh.join(winners, "capture_id", "left_semi").join(holders, "capture_id", "left_anti")
         tracks = change.stage(with_domain(assess(new_winners), config.channels))
         store_tracks(change, tracks)
         log_tracks(change, tracks)
 
-    return LakeStream(lake, "captures", captures, apply)
+    return with_history(lake, "captures", captures.withColumn("dt", utc_day("fetched_at")), TRACK_LOG, apply)
 
 
 def state_stream(lake: Lake, changes: DataFrame) -> LakeStream:
@@ -45,24 +45,21 @@ def state_stream(lake: Lake, changes: DataFrame) -> LakeStream:
     the stream began, over all its changes since.
     """
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
+    def apply(change: Transaction, batch: DataFrame, logged: DataFrame) -> None:
         origin = lake.snapshot(change.marks.setdefault(_STATE_ORIGIN, change.version - 1))
-        fresh = change.stage(change.unseen(STATE_CHANGES, batch, "changed_at"))
-        earlier = (
-            change.read(STATE_CHANGES)
-            .join(fresh.select("video_id").distinct(), "video_id", "left_semi")
-            .join(origin.read(STATE_CHANGES), "change_id", "left_anti")
-        )
-        change.append(STATE_CHANGES, fresh)
+        fresh = change.stage(batch.dropDuplicates(["change_id"]).join(logged, "change_id", "left_anti"))
+        earlier = logged.join(origin.read(CHANGE_LOG), "change_id", "left_anti")
+        change.append(CHANGE_LOG, fresh)
         change.upsert(STATE, apply_changes(origin.read(STATE), fresh.unionByName(earlier)))
 
-    return LakeStream(lake, "state_changes", changes, apply)
+    return with_history(lake, "state_changes", changes.withColumn("dt", utc_day("changed_at")), CHANGE_LOG, apply)
 
 
 def mention_stream(lake: Lake, segments: DataFrame, config: Configuration) -> LakeStream:
     """Keep the mention totals current from Silver copies that arrive whole, in any order."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        advance_totals(change, stage_successions(change, batch, config))
+    def apply(change: Transaction, batch: DataFrame, entries: DataFrame) -> None:
+        arrivals = stage_successions(change, entries, batch, config)
+        advance_totals(change, arrivals, arrivals)
 
-    return LakeStream(lake, "silver_copies", segments, apply)
+    return with_history(lake, "silver_copies", segments, MENTION_LEDGER, apply)

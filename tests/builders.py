@@ -18,6 +18,7 @@ INPUT_TABLES = (
     schemas.WATCH_PHRASES,
     schemas.FEED_PAGES,
     schemas.VIDEO_RESOURCES,
+    schemas.METADATA_REQUESTS,
     schemas.TRANSCRIPTS,
     schemas.TRANSCRIPT_FILES,
     schemas.STATE_CHANGES,

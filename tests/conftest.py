@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from airtime.session import local_session
 from airtime.sources.lake import Lake
@@ -13,6 +14,12 @@ from tests.odd_tables import land_odd_tables
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR that holds the sample tables")
 
@@ -27,13 +34,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale")))
+    return sample_folder(request.config.getoption("--scale"))
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough videos to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +68,16 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "landing")).with_empty_tables()
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of everything that is written."""
+    plans, writer = [], DataFrame.write
+
+    def recording(rows: DataFrame):
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    return plans

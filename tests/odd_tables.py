@@ -72,6 +72,7 @@ def land_odd_tables(landing: Landing, seed: int = 0) -> None:
         maker.land_shuffled(landing, table, repeats=0)
     for table in (schemas.FEED_PAGES, schemas.VIDEO_RESOURCES, schemas.TRANSCRIPTS, schemas.STATE_CHANGES):
         maker.land_shuffled(landing, table, repeats=25)
+    maker.land_shuffled(landing, schemas.METADATA_REQUESTS, repeats=10)
 
 
 class _Maker(random.Random):
@@ -255,6 +256,14 @@ class _Maker(random.Random):
             for change_id, (video_id, channel_id) in enumerate(self.choices(list(self.owners.items()), k=300), -5)
         ]
 
+    def metadata_requests(self) -> list[dict]:
+        asked = [{"video_id": str(number)} for number in range(101)]
+        lists = [None, [], [None], [{"video_id": None}, *asked[:50]], asked[:30] * 2, asked]
+        return [
+            {"request_id": number, "requested_at": hour(7 * number), "videos": self.choice(lists)}
+            for number in range(-20, 40)
+        ]
+
     def channel_watermark(self) -> list[dict]:
         marks = [("a", hour(-24), hour(1), 4), ("A", None, None, None), ("", hour(0), hour(1), 0)]
         return [dict(zip(schemas.WATERMARKS.columns, row)) for row in [*marks, ("removed", hour(0), None, 2**40)]]

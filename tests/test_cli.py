@@ -10,7 +10,7 @@ from airtime.cli import main
 from airtime.plans import reports
 from airtime.settings import Settings
 from airtime.sources.config_file import read_configuration
-from tests.builders import capture, channel, page, resource
+from tests.builders import capture, channel, countries, page, resource
 from tests.comparison import values
 
 EXAMPLE = str(Path(__file__).parent.parent / "examples" / "channels.yaml")
@@ -38,6 +38,23 @@ def test_from_landed_json_to_both_pages(spark, tmp_path, capsys):
     assert "150|      2 h| check|" in shown and "|Tentativas|" in shown
 
 
+def test_channels_run_separately_at_one_time_and_the_lake_answers(spark, lake, landing, tmp_path):
+    landing.land(schemas.COUNTRIES, countries("alfa", "beta"))
+    for number, name in enumerate(("alfa", "beta")):
+        landing.land(schemas.CHANNELS, [channel(name)])
+        landing.land(schemas.FEED_PAGES, [page(2, (name, 1), channel_id=name)])
+        landing.land(schemas.VIDEO_RESOURCES, [resource(name, 1, name)])
+        landing.land(schemas.TRANSCRIPTS, [capture(number, name, *[f"Guerra em {name}"] * (1 + 2 * number))])
+    job = ["--lake", lake.root, "--data", landing.root]
+    for called in (["--channels", "alfa"], ["--channels", "beta"], []):
+        main(["cycle", *job, "--as-of", "2025-03-11", *called])
+    assert values(lake.read(schemas.RUNS), "run_id", "channel_id", "ingeridos") == [(1, "alfa", 1), (2, "beta", 1)]
+    main(["query", "share_of_voice", *job, "--out", str(tmp_path / "out")])
+    shares = spark.read.parquet(str(tmp_path / "out" / "share_of_voice.parquet"))
+    assert values(shares, "pais", "share") == [("alfa", pytest.approx(0.25)), ("beta", pytest.approx(0.75))]
+    assert lake.snapshot().version == 2
+
+
 def test_status_changes_nothing(spark, tmp_path, capsys):
     main(["status", "--lake", str(tmp_path)])
     assert "|status|videos|" in capsys.readouterr().out

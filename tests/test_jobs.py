@@ -2,21 +2,26 @@
 
 import itertools
 import re
+from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from airtime import schemas
+from airtime.jobs.briefing import QUESTIONS, brief
 from airtime.jobs.bronze import load_bronze
-from airtime.jobs.cycle import only_due, run_cycle
+from airtime.jobs.cycle import due_channels, run_cycle, run_due_cycles
 from airtime.jobs.dashboards import analytics_page, operations_page
 from airtime.jobs.gold import refresh_gold, update_gold
 from airtime.jobs.imports import import_tables
 from airtime.jobs.rebuild import rebuild_lake
-from airtime.jobs.silver import build_silver, upsert_silver
-from airtime.jobs.state import merge_state
-from airtime.jobs.totals import add_days
+from airtime.jobs.silver import build_silver, compact_silver, upsert_silver
+from airtime.jobs.state import merge_state, recover_control
+from airtime.jobs.totals import add_day, add_days
 from airtime.queries.captions import bronze_load
 from airtime.queries.gold import analytics_dashboard, lake_rebuild
+from airtime.queries.ingestion import lake_briefing, scheduled_cycles
 from airtime.schemas import CHANNELS, COUNTRIES, GOLD_MENTIONS, QUARANTINE, RUNS, SILVER, STATE, TRANSCRIPTS
 from airtime.sources.files import Folder
 from airtime.sources.tables import DataFolder
@@ -87,8 +92,78 @@ def test_each_channel_is_due_at_its_own_interval(lake, landing, config):
     landing.land(CHANNELS, [channel("fast", intervalo_min=30)])
     landing.land(RUNS, [{"run_id": len(name), "run_at": hour(0), "channel_id": name} for name in ("c", "fast")])
     import_tables(lake, landing, (RUNS,))
-    due = only_due(lake, landing.configuration(), hour(0.5)).channels
-    assert values(due, "channel_id", "ativo") == [("c", False), ("fast", True), ("idle", True), ("off", False)]
+    due = due_channels(landing.read(CHANNELS), lake.read(RUNS), hour(0.5))
+    assert values(due, "channel_id") == ["fast", "idle", "off"]
+    assert run_due_cycles(lake, landing, landing.configuration(), hour(0.5))
+    assert not run_due_cycles(lake, landing, landing.configuration(), hour(0.5))
+    assert values(lake.read(RUNS).where("run_id > 4"), "run_id", "channel_id") == [(5, "fast"), (6, "idle")]
+
+
+def test_scheduled_channels_see_the_polls_and_watermarks_of_their_own_time(spark, landing):
+    intervals = {"hourly": 0, "twice": 720, "daily": 1440, "recent": 800}
+    landing.land(CHANNELS, [channel(name, intervalo_min=minutes) for name, minutes in intervals.items()])
+    landing.land(RUNS, [{"run_id": 7, "run_at": hour(150), "channel_id": "recent"}])
+    polls = [page(156, ("a", 150)), page(160, ("b", 159), ("a", 150)), page(169, ("c", 161))]
+    landing.land(schemas.FEED_PAGES, [poll | {"channel_id": "twice"} for poll in polls])
+    landing.land(schemas.VIDEO_RESOURCES, [resource(*video, "twice") for video in (("a", 150), ("b", 159), ("c", 161))])
+    landing.land(TRANSCRIPTS, [capture(1, "a", "Guerra")])
+    assert values(scheduled_cycles(spark, landing.root), "channel_id", "run_at", *schemas.RUN_COUNTERS) == [
+        ("daily", hour(156), 0, 0, 0, 0),
+        ("hourly", hour(168), 0, 0, 0, 0),
+        ("recent", hour(168), 0, 0, 0, 0),
+        ("twice", hour(156), 1, 1, 0, 0),
+        ("twice", hour(168), 1, 0, 0, 1),
+    ]
+
+
+def test_a_later_cycle_reads_no_old_text_and_ranks_only_its_candidates(lake, landing, config, written_plans):
+    landing.land(SILVER, [*copy("v", ["guerra alfa"]), *copy("w", ["guerra alfa"])])
+    import_tables(lake, landing)
+    run_cycle(lake, landing, config, hour(1))
+    old_silver = lake.snapshot().folders(SILVER)
+    landing.land(schemas.FEED_PAGES, [page(3, ("v", 2))])
+    landing.land(schemas.VIDEO_RESOURCES, [resource("v", 2)])
+    landing.land(TRANSCRIPTS, [capture(3, "v", "Guerra em Beta")])
+    written_plans.clear()
+    run_cycle(lake, landing, config, hour(4))
+    assert values(lake.read(GOLD_MENTIONS), "pais", "mencoes") == [("alfa", 1), ("beta", 1)]
+    assert any(lake.snapshot().folders(SILVER)[-1] in plan for plan in written_plans)
+    assert not any(folder in plan for folder in old_silver for plan in written_plans)
+    (ranking,) = (plan for plan in written_plans if schemas.VIDEO_RESOURCES.name in plan)
+    assert re.search(r"WindowGroupLimit.*\n(.*(Sort|Project).*\n)*.*LeftSemi", ranking)
+
+
+def test_a_recovered_lake_does_not_ingest_its_videos_again(lake, landing, config, stop_once):
+    landing.land(SILVER, copy("v", {1: "guerra alfa"}))
+    landing.land(schemas.FEED_PAGES, [page(5, ("v", 2))])
+    landing.land(schemas.VIDEO_RESOURCES, [resource("v", 1)])
+    landing.land(TRANSCRIPTS, [capture(1, "v", "Guerra, Alfa"), capture(2, "v", "?", "Guerra: Alfa!")])
+    import_tables(lake, landing, (SILVER,))
+    sources = landing.read(schemas.VIDEO_RESOURCES), landing.read(TRANSCRIPTS)
+    stop_once(recover_control, lake, *sources)
+    recover_control(lake, *sources)
+    assert values(lake.read(STATE), "content_hash", "ingested_at") == [(text_hash(["?", "Guerra: Alfa!"]), hour(0))]
+    run_cycle(lake, landing, config, hour(6))
+    assert values(lake.read(RUNS).where("channel_id = 'c'"), "ingeridos", "pulados") == [(0, 1)]
+
+
+def test_the_briefing_answers_from_the_silver_that_the_cycle_left(spark, odd_dir, landing):
+    landing.land(SILVER, sql_rows(odd_dir, "cycle_silver"))
+    for table in (CHANNELS, COUNTRIES):
+        landing.land(table, builders.stored_rows(odd_dir, table))
+    briefing = rows_of(lake_briefing(spark, odd_dir))
+    blocs = {(row["dominio"], row["bloco"]): row["percent"] for row in sql_rows(landing.root, "bloc_mentions")}
+    assert {(row["dominio"], row["bloco"]): row["bloc_percent"] for row in briefing} == pytest.approx(blocs)
+    for folder, statement, column, shown in (
+        (odd_dir, "gold_mentions", "mencoes", "mencoes_before"),
+        (landing.root, "gold_mentions", "mencoes", "mencoes"),
+        (landing.root, "share_of_voice", "share", "share"),
+        (landing.root, "dominant_term", "termo", "termo"),
+        (landing.root, "closest_country", "partner", "partner"),
+    ):
+        expected = {(row["dominio"], row["pais"]): row[column] for row in sql_rows(folder, statement)}
+        wanted = [expected.get((row["dominio"], row["pais"])) for row in briefing]
+        assert [row[shown] or None for row in briefing] == pytest.approx(wanted)
 
 
 def test_building_silver_twice_leaves_the_same_rows(spark, lake, config):
@@ -159,6 +234,8 @@ def test_an_empty_lake_gives_warnings_and_no_figures(lake, config, caplog):
     assert values(refresh_gold(lake, config), "dominio", "written") == [("clima", False), ("mundo", False)]
     assert values(analytics_page(lake, config).headlines)[0] == ("clima", False, 0, None, None, None, None, None)
     assert values(operations_page(lake, hour(0)).headlines, "cycles", "health", "videos") == [(0, None, 0)]
+    assert all(getattr(brief(lake, config), question).isEmpty() for question in QUESTIONS)
+    assert "nothing to tell" in caplog.text
     assert all(missing in caplog.text for missing in ("no Silver", "No Gold", "no ingestion_state"))
 
 
@@ -170,8 +247,42 @@ def test_days_are_added_to_the_totals_once_and_in_order(spark, lake, config):
     assert values(lake.read(schemas.MENTION_TOTALS), "pais", "mencoes") == [("alfa", 1), ("beta", 1)]
     changes = values(lake.read(schemas.MENTION_CHANGES), "dt", "pais", "delta", "mencoes")
     assert changes == [(day(0), "alfa", 3, 3), (day(1), "alfa", -2, 1), (day(1), "beta", 1, 1)]
-    with pytest.raises(ValueError, match="closed"):
-        add_days(lake, SILVER.of(spark, copy("forgotten", ["guerra alfa"])), config)
+    add_days(lake, SILVER.of(spark, copy("forgotten", ["guerra alfa"])), config)
+    changes = values(lake.read(schemas.MENTION_CHANGES).where("pais = 'alfa'"), "dt", "delta", "mencoes")
+    assert changes == [(day(0), 4, 4), (day(1), -2, 2)]
+
+
+def test_totals_equal_gold_after_every_upsert_and_added_day(spark, lake, config):
+    def totals_after(today: int, *captures: dict) -> list:
+        if captures:
+            upsert_silver(lake, TRANSCRIPTS.of(spark, list(captures)), config, hour(24 * today))
+        add_day(lake, config, day(today))
+        totals = values(lake.read(schemas.MENTION_TOTALS), "pais", "mencoes")
+        assert totals == values(brief(lake, config).mentions, "pais", "mencoes")
+        deltas = values(lake.read(schemas.MENTION_CHANGES).groupBy("pais").sum("delta"))
+        assert totals == [row for row in deltas if row[1]]
+        return totals
+
+    first = capture(1, "v", "Guerra Alfa"), capture(2, "kept", "Guerra Beta")
+    assert totals_after(0, *first) == [("alfa", 1), ("beta", 1)]
+    assert totals_after(1, capture(30, "v", "42"), capture(23, "late", "Guerra Beta")) == [("beta", 2)]
+    assert totals_after(1) == [("beta", 2)]
+    upsert_silver(lake, TRANSCRIPTS.of(spark, [capture(50, "tomorrow", "Guerra Beta")]), config, hour(50))
+    add_day(lake, config, day(1))
+    assert values(lake.read(schemas.MENTION_TOTALS), "mencoes") == [2]
+    assert totals_after(2) == [("beta", 3)]
+    compact_silver(lake)
+    assert totals_after(2) == [("beta", 3)]
+
+
+def test_gold_is_stamped_when_its_mentions_are_written(lake, landing, config):
+    landing.land(SILVER, copy("v", ["guerra alfa"]))
+    import_tables(lake, landing, (SILVER,))
+    refresh_gold(lake, config)
+    (folder,) = lake.snapshot().folders(GOLD_MENTIONS)
+    written = max(file.stat().st_mtime for file in Path(urlparse(folder).path).glob("*.parquet"))
+    (stamp,) = values(lake.read(schemas.GOLD_DOMAINS), "published_at")
+    assert datetime.fromtimestamp(written, UTC) <= stamp <= datetime.now(UTC)
 
 
 def test_the_analysts_page_shows_the_published_gold(spark, any_dir):

@@ -1,6 +1,7 @@
 """Streams fed in random order, with repeats, restarts and a repeated batch, against the results of whole tables."""
 
 import random
+import re
 from collections import defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 
 from airtime import schemas
 from airtime.jobs.imports import import_tables
+from airtime.jobs.silver import build_silver
 from airtime.plans.replay import ENTRIES_PER_STRETCH
 from airtime.queries.ingestion import ingest_service
 from airtime.schemas import FEED_PAGES, RUNS, SILVER, STATE, STATE_CHANGES, TRANSCRIPTS, WATERMARKS
@@ -159,3 +161,45 @@ def test_a_running_stream_picks_up_new_files(lake, landing):
     finally:
         running.stop()
     assert values(lake.read(schemas.DAILY_INGESTIONS)) == [(day(0), 1, 0)]
+
+
+def test_independent_streams_run_side_by_side_on_one_lake(lake, landing):
+    names = ("daily-ingestions", "run-counters")
+    running = [STREAMS[name](lake, landing, landing.configuration()).start("100 milliseconds") for name in names]
+    try:
+        for number in range(2):
+            landing.land(STATE_CHANGES, [change(number, "v", "INGESTED")])
+            landing.land(RUNS, [{"run_id": number, "run_at": hour(0), "dominio": "mundo"}])
+            for stream in running * 2:
+                stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    assert values(lake.read(schemas.DAILY_INGESTIONS), "ingeridos") == [2]
+    assert values(lake.read(schemas.HOURLY_RUNS), "cycles") == [2]
+
+
+@pytest.mark.parametrize(
+    ("name", "streamed", "history", "row_at"),
+    [
+        ("silver", TRANSCRIPTS, "track_log|bronze_captures", lambda at: capture(at, str(at), "Guerra")),
+        ("state", STATE_CHANGES, "change_log", lambda at: change(at, str(at), "DISCOVERED")),
+        ("mentions", SILVER, "mention_ledger", lambda at: copy(str(at), ["guerra"], dt=hour(at).date())[0]),
+    ],
+    ids=["silver", "state", "mentions"],
+)
+def test_a_batch_reads_only_the_days_of_its_videos(lake, landing, written_plans, name, streamed, history, row_at):
+    for at in (1, 100):
+        written_plans.clear()
+        landing.land(streamed, [row_at(at)])
+        STREAMS[name](lake, landing, landing.configuration()).catch_up()
+    scans = [step for plan in written_plans for step in plan.split("\n\n") if re.search(f"Location.*/({history})/", step)]
+    assert scans and all(re.search(rf"PartitionFilters: .*dt#\d+ = {day(4)}", scan) for scan in scans)
+
+
+def test_a_stream_finds_what_another_job_has_written(spark, lake, landing):
+    config = landing.configuration()
+    build_silver(lake, TRANSCRIPTS.of(spark, [capture(100, "v", "Nova")]), config)
+    landing.land(TRANSCRIPTS, [capture(1, "v", "Velha")])
+    STREAMS["silver"](lake, landing, config).catch_up()
+    assert values(lake.read(SILVER), "texto_limpo") == ["nova"]
