@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.documents import on_all_cores, share, text, text_function, with_fields
 from airtime.llm.edit_index import EditIndex, Matching
-from airtime.sources.scratch import Scratch
+from airtime.sources.scratch import Passes
 
 _LEAKS = "array<struct<item_id: long, edits: int>>"
 _LEAST_ITEM_BYTES = 200
@@ -29,15 +29,11 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(text()).alias("text")).distinct()
     size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_ITEM_BYTES)))).first()[0] or 0
     parts = 1 + size // index_bytes
-    rows, earlier_pass = on_all_cores(docs), None
+    rows, passes = on_all_cores(docs), Passes(docs.sparkSession)
     for part in range(parts):
         leaks = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), matching)
         if part:
-            scratch = Scratch(docs.sparkSession)
-            rows, leaks = scratch.store(rows), F.concat("leaks", leaks)
-            if earlier_pass:
-                earlier_pass.discard()
-            earlier_pass = scratch
+            rows, leaks = passes.store(rows), F.concat("leaks", leaks)
         rows = with_fields(rows, F.struct(F.sort_array(leaks).alias("leaks")))
     return rows.drop("contaminated").withColumn("contaminated", F.size("leaks") > 0)
 

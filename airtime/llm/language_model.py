@@ -20,7 +20,7 @@ from airtime.llm.documents import KEY, key, keyed_texts, text_bytes, with_result
 from airtime.llm.franchise import PAIR_ANSWERS, PAIR_QUESTIONS, WORD_QUESTIONS, Batches, Franchise, Prior, tokenise
 from airtime.llm.parcels import PARCELS, Inbox, Parcel, bucket_count, per_bucket, store_parcels
 from airtime.llm.words import Words
-from airtime.sources.scratch import Scratch, materialize, short_lived_shuffles
+from airtime.sources.scratch import Passes, Scratch, materialize, short_lived_shuffles
 
 # A piece of text is one parcel that wraps these three, so that no split of a file can part them.
 _PIECE = Parcel(0, {"part": "text"})
@@ -54,13 +54,11 @@ def fit_language_model(docs: DataFrame, prior: Prior = Prior(), cell_bytes: int
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
         pairs = store_parcels(kept, gather(franchise.sum_pairs, _map(franchise.count_pairs, keyed_texts(docs))))
         lone = store_parcels(scratch, gather(franchise.sum_tallies, _map(franchise.lone_tallies, pairs)))
-        latest = Scratch(spark)
-        seats = store_parcels(latest, _map(franchise.first_seats, pairs))
+        sweeps = Passes(spark)
+        seats = store_parcels(sweeps, _map(franchise.first_seats, pairs))
         for sweep in range(prior.burn_in + prior.samples):
             draws = gather(functools.partial(franchise.draw_words, sweep), lone, _map(franchise.seat_tallies, seats))
-            outdated, latest = latest, Scratch(spark)
-            seats = store_parcels(latest, gather(functools.partial(franchise.reseat, sweep), draws, seats))
-            outdated.discard()
+            seats = store_parcels(sweeps, gather(functools.partial(franchise.reseat, sweep), draws, seats))
         words = store_parcels(kept, gather(franchise.sum_tallies, lone, _map(franchise.seat_tallies, seats)))
 
     def sizes(parcels: Batches) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.llm.arrays import bounds_of, from_bytes, run_heads, to_bytes
-from airtime.sources.scratch import Scratch
+from airtime.sources.scratch import Passes, Scratch
 
 PARCELS = "bucket long, kind int, payload binary"
 _BUCKETS_PER_TASK = 32
@@ -137,7 +137,7 @@ def per_bucket(
     return parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket", "kind").mapInArrow(run, schema)
 
 
-def store_parcels(scratch: Scratch, parcels: DataFrame) -> DataFrame:
+def store_parcels(scratch: Scratch | Passes, parcels: DataFrame) -> DataFrame:
     """Stores parcels in small row groups, so that reading a batch of these wide rows takes little memory."""
     layout = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
     return scratch.store(parcels, compression="none", **layout)
