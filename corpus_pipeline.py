@@ -20,7 +20,7 @@ from airtime.llm.tables import read_table, training_labels
 from airtime.llm.tokenizer import encode_documents, load_tokenizer
 from airtime.llm.toxicity import fit_toxicity, score_toxicity
 from airtime.session import cluster_session
-from airtime.sources.scratch import Scratch
+from airtime.sources.scratch import Passes
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +70,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    docs, results = read_table(spark, sf_dir, "documents"), Passes(spark)
     for _, stage in STAGES:
-        scratch = Scratch(spark)
-        docs = scratch.store(stage(spark, docs, sf_dir))
-        if earlier:
-            earlier.discard()
-        earlier = scratch
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
