@@ -1,88 +1,70 @@
-"""Candidates for the action terms: words that keep the same company as the configured ones.
+"""Candidates for the action terms: words that are used like the configured ones.
 
-A word is described by how much more or less often than by chance each common word stands near it (its Pearson
-residuals). Unlike an embedding, that takes only counting, so no model has to fit on one machine.
+An action term keeps a certain company, is hardly heard in videos that have no other term, and runs through all the
+others instead of belonging to a few. Each word is measured on these three counts. That takes only counting, over all
+words and all their neighbours, so no model has to fit on one machine.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.numbers import share_within
 from airtime.functions.text import is_cleaned_form, words_of
 from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_per_group
 from airtime.plans.channels import with_terms
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Materializer, Scratch, materialize
 
 SUGGESTIONS = 20
-MIN_OCCURRENCES = 10
-CONTEXT_WORDS = 500
 _REACH = 2
+# Stands for all of a domain's terms together. No word is empty.
+_TERMS = ""
 
 _WORD = ["dominio", "word"]
 _CONTEXT = ["dominio", "context"]
+_VIDEO = ["dominio", "video_id"]
 
 
-def term_suggestions(segments: DataFrame, channels: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
-    """Per domain, the unconfigured words whose company is most like that of its terms, by cosine ``similarity``.
+def term_suggestions(
+    segments: DataFrame, channels: DataFrame, countries: DataFrame, limit: int = SUGGESTIONS
+) -> DataFrame:
+    """Per domain, the words with the greatest ``similarity`` to its terms, other than terms and parts of names.
 
-    The terms are pooled into one description, each in proportion to the number of channels that use it.
+    The similarity is the product of three figures between 0 and 1: ``company``, ``focus`` and ``evenness``.
     """
-    seeds = materialize(_term_words(segments, channels))
-    words = segments.select("dominio", F.explode(words_of("texto_limpo")).alias("word"))
-    candidates = materialize(
-        words.groupBy(*_WORD)
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= MIN_OCCURRENCES)
-        .join(seeds, _WORD, "left_anti")
-    )
-    contexts = materialize(top_per_group(candidates, ["dominio"], [F.desc("occurrences"), "word"], CONTEXT_WORDS))
-    company = materialize(_company(segments, contexts))
-
-    pooled = company.join(seeds, _WORD).withColumn("count", F.expr("double(count) * channels"))
-    # The harmonic mean with the expected share keeps a fixed expression from making up the whole description.
-    baseline = (
-        _shares(company, "expected")
-        .join(_shares(pooled, "of_terms"), _CONTEXT, "left")
-        .withColumn("of_terms", F.expr("of_terms * expected / (of_terms + expected)"))
-        .withColumn("of_terms", share_within("of_terms", "dominio"))
-        .selectExpr("*", "sum(of_terms * of_terms / expected) OVER (PARTITION BY dominio) - 1 AS term_spread")
-    )
-    # With shares p and q against expected shares e, the residuals' product is sum(p * q / e) - 1.
-    product = "sum(count * of_terms / expected) / sum(count) - 1"
-    spread = "sum(pow(count, 2) / expected) / pow(sum(count), 2) - 1"
-    scores = (
-        company.join(baseline, _CONTEXT)
-        .groupBy(*_WORD)
-        .agg(F.expr(f"{product} AS product"), F.expr(f"({spread}) * max(term_spread) AS spreads"))
-        .where("product > 0 AND spreads > 0")
-        .withColumn("similarity", F.expr("round(product / sqrt(spreads), 9)"))
-        .join(candidates, _WORD)
-    )
-    best = top_per_group(scores, ["dominio"], [F.desc("similarity"), "word"], limit)
-    return best.select("dominio", "position", "word", "similarity", "occurrences")
+    name_parts = countries.select(F.explode(words_of("pais")).alias("word"))
+    with Scratch(segments.sparkSession) as scratch:
+        seeds = scratch.store(_term_words(segments, channels))
+        scores = (
+            _company(scratch.store(_neighbours(segments)), seeds, scratch.store)
+            .join(_habits(segments, seeds, scratch.store), _WORD)
+            .join(seeds, _WORD, "left_anti")
+            .join(name_parts, "word", "left_anti")
+            .withColumn("similarity", F.expr("round(company * focus * evenness, 12)"))
+            .where("similarity > 0")
+        )
+        best = top_per_group(scores, ["dominio"], [F.desc("similarity"), "word"], limit)
+        figures = ("similarity", "occurrences", "company", "focus", "evenness")
+        return materialize(best.select("dominio", "position", "word", *figures))
 
 
 def _term_words(segments: DataFrame, channels: DataFrame) -> DataFrame:
     """The words of each domain's matchable terms, and the number of its ``channels`` that have each."""
     words = F.array_distinct(F.flatten(F.transform(F.filter("terms", is_cleaned_form), words_of)))
     return (
-        with_terms(segments.select("dominio", "channel_id").distinct(), channels)
+        with_terms(segments.select("dominio", "channel_id").distinct(), channels, spread="dominio")
         .select("dominio", F.explode(words).alias("word"))
         .groupBy(*_WORD)
         .agg(F.count("*").alias("channels"))
     )
 
 
-def _company(segments: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each word stands near each ``context`` word, which goes by its number within the domain."""
-    keyed = contexts.selectExpr("xxhash64(dominio, word) AS key", "position AS context")
+def _neighbours(segments: DataFrame) -> DataFrame:
+    """How often each word stands near each ``context`` word."""
     offsets = ", ".join(str(offset) for offset in range(-_REACH, _REACH + 1) if offset)
     return (
         segments.selectExpr("dominio", "split(texto_limpo, ' ') AS words")
-        .selectExpr("*", "posexplode_outer(words) AS (index, near)")
-        .join(broadcast_if_small(keyed), F.expr("xxhash64(dominio, near) = key"))
-        .selectExpr("dominio", "words", "index", "context", f"explode(array({offsets})) AS offset")
+        .selectExpr("*", "posexplode_outer(words) AS (index, context)")
+        .selectExpr("*", f"explode(array({offsets})) AS offset")
         .selectExpr("dominio", "get(words, index + offset) AS word", "context")
         .where("word IS NOT NULL")
         .groupBy(*_WORD, "context")
@@ -90,7 +72,51 @@ def _company(segments: DataFrame, contexts: DataFrame) -> DataFrame:
     )
 
 
-def _shares(company: DataFrame, name: str) -> DataFrame:
-    """Each context's share of its domain's counts."""
-    summed = company.groupBy(*_CONTEXT).agg(F.sum("count").alias("count"))
-    return summed.select(*_CONTEXT, share_within("count", "dominio").alias(name))
+def _company(neighbours: DataFrame, seeds: DataFrame, store: Materializer) -> DataFrame:
+    """The cosine between each word's contexts and the terms', weighted by positive pointwise mutual information.
+
+    The terms are pooled into one description, each in proportion to the number of channels that use it.
+    """
+    pooled = neighbours.join(seeds, _WORD).groupBy(*_CONTEXT).agg(F.expr("sum(double(count) * channels) AS count"))
+    cells = neighbours.unionByName(store(pooled).withColumn("word", F.lit(_TERMS)))
+    words = store(cells.groupBy(*_WORD).agg(F.sum("count").alias("of_word")))
+    contexts = words.where(F.col("word") != _TERMS).toDF(*_CONTEXT, "of_context")
+    domains = broadcast_if_small(contexts.groupBy("dominio").agg(F.sum("of_context").alias("of_all")))
+    weighted = (
+        cells.join(words, _WORD)
+        .join(contexts, _CONTEXT)
+        .join(domains, "dominio")
+        .selectExpr(*_WORD, "context", "ln(count * of_all / of_word / of_context) AS weight")
+        .where("weight > 0")
+    )
+    wanted = store(weighted.where(F.col("word") == _TERMS).selectExpr(*_CONTEXT, "weight AS wanted"))
+    norms = broadcast_if_small(wanted.groupBy("dominio").agg(F.expr("sqrt(sum(wanted * wanted)) AS norm")))
+    projection = F.expr("sum(weight * wanted) / sqrt(sum(weight * weight)) AS projection")
+    projected = weighted.join(wanted, _CONTEXT, "left").groupBy(*_WORD).agg(projection)
+    return projected.join(norms, "dominio").selectExpr(*_WORD, "projection / norm AS company")
+
+
+def _habits(segments: DataFrame, seeds: DataFrame, store: Materializer) -> DataFrame:
+    """Each word's ``occurrences`` per domain, and two figures for which all domains pool their evidence.
+
+    ``focus`` is by how many standard deviations the word is rarer than expected in videos without a term, as a part of
+    the most that any word reaches. ``evenness`` falls as the word repeats more often than by chance within
+    a video. A term that few of the domain's channels use counts only in part.
+    """
+    spoken = segments.select(*_VIDEO, F.explode(words_of("texto_limpo")).alias("word"))
+    said = store(spoken.groupBy(*_VIDEO, "word").agg(F.expr("double(count(*)) AS said")))
+    backing = seeds.selectExpr(*_WORD, "channels / max(channels) OVER (PARTITION BY dominio) AS backing")
+    marked = said.join(broadcast_if_small(backing), _WORD, "left").groupBy(*_VIDEO)
+    videos = store(marked.agg(F.sum("said").alias("size"), F.expr("1 - coalesce(max(backing), 0) AS off_topic")))
+    domains = videos.groupBy("dominio").agg(
+        F.expr("sum(size * off_topic) / sum(size) AS off_share"), F.expr("sum(size * size) / pow(sum(size), 2) AS same")
+    )
+    sums = "sum(said) AS said", "sum(said * off_topic) AS strays", "sum(said * (said - 1)) AS repeats"
+    words = said.join(videos, _VIDEO).groupBy(*_WORD).agg(*map(F.expr, sums))
+    words = store(words.join(broadcast_if_small(domains), "dominio"))
+    habits = words.groupBy("word").agg(
+        F.expr("1 + greatest(0, sum(said * off_share - strays) / sqrt(sum(said * off_share) + 1)) AS focus"),
+        F.expr("least(1, sqrt((sum(said * (said - 1) * same) + 1) / (sum(repeats) + 1))) AS evenness"),
+    )
+    scaled = habits.withColumn("focus", F.col("focus") / habits.agg(F.max("focus")).first()[0])
+    return words.selectExpr(*_WORD, "bigint(said) AS occurrences").join(scaled, "word")

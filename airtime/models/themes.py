@@ -1,78 +1,94 @@
 """The themes of the on-topic captions, learned by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import share_within
 from airtime.functions.text import words_of
+from airtime.operators.joins import broadcast_if_small
+from airtime.operators.ranking import top_per_group
 from airtime.plans.coverage import name_countries
 from airtime.schemas import COUNTRY_THEMES
-from airtime.sources.scratch import materialize
+from airtime.sources.scratch import Materializer, Scratch, materialize
 
 THEMES = 8
 WORDS_PER_THEME = 10
-VOCABULARY = 4000
+FEATURES = 1 << 15
 # A long video makes several documents, so that none is of unbounded size.
 _DOCUMENT = ["video_id", "stretch"]
 _SEGMENTS_PER_DOCUMENT = 256
-_MIN_DOCUMENTS = 2
-_MAX_DOCUMENT_SHARE = 0.4
 _STEPS = 20
-_DOCUMENTS_PER_STEP = 1000
-_MIN_SHARE_PER_STEP = 1 / _STEPS
 
 
-def country_themes(segments: DataFrame, countries: DataFrame, themes: int = THEMES) -> DataFrame:
+def country_themes(
+    segments: DataFrame, countries: DataFrame, themes: int = THEMES, features: int = FEATURES
+) -> DataFrame:
     """Per country and ``theme``: the theme's ``top_words``, and how many of the country's mentions fall under it.
 
     A mention is divided among the themes as its stretch of the video is. ``share`` is the theme's part of the
     country's mentions, and ``lift`` compares that with its part of all mentions. Country names are no part of a
-    theme, so that themes tell subjects apart and not places.
+    theme, so that themes tell subjects apart and not places. All other words are hashed into so many ``features``,
+    which bounds the model, and every step of the fit sees every document.
     """
     stretches = segments.withColumn("stretch", F.expr(f"ordem div {_SEGMENTS_PER_DOCUMENT}"))
-    texts = stretches.groupBy(*_DOCUMENT).agg(F.concat_ws(" ", F.collect_list("texto_limpo")).alias("text"))
-    documents = materialize(texts).withColumn("words", words_of("text"))
-    size = documents.count()
-    vocabulary = _vocabulary(documents, size, countries)
-    if not vocabulary:
-        return COUNTRY_THEMES.empty(segments.sparkSession)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = materialize(counter.transform(documents).select(*_DOCUMENT, "features"))
-    share_per_step = min(1.0, max(_MIN_SHARE_PER_STEP, _DOCUMENTS_PER_STEP / size))
-    learner = LDA(k=themes, maxIter=_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=0)
-    model = learner.fit(counted)
-
-    top_words = [
-        " ".join(vocabulary[index] for index in theme.termIndices)
-        for theme in sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    ]
-    mixtures = model.transform(counted).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("mixture"))
+    name_parts = broadcast_if_small(countries.select(F.explode(words_of("pais")).alias("word")))
+    spoken = stretches.select(*_DOCUMENT, F.explode(words_of("texto_limpo")).alias("word"))
+    with Scratch(segments.sparkSession) as scratch:
+        words = scratch.store(spoken.join(name_parts, "word", "left_anti").groupBy(*_DOCUMENT, "word").count())
+        if words.isEmpty():
+            return COUNTRY_THEMES.empty(segments.sparkSession)
+        mixtures = materialize(_mixtures(scratch.store(_hashed(words, features)), themes, scratch.store))
+        top_words = materialize(_top_words(words, mixtures))
     overall = F.expr("sum(mencoes) OVER (PARTITION BY theme) / sum(mencoes) OVER ()")
+    mixture = F.coalesce("mixture", F.lit([1 / themes] * themes))
     return COUNTRY_THEMES.conform(
         name_countries(stretches, countries)
         .groupBy(*_DOCUMENT, "pais")
         .count()
-        .join(materialize(mixtures), _DOCUMENT)
-        .select("pais", "count", F.posexplode("mixture").alias("theme", "part"))
+        .join(mixtures, _DOCUMENT, "left")
+        .select("pais", "count", F.posexplode(mixture).alias("theme", "part"))
         .groupBy("pais", "theme")
         .agg(F.expr("sum(count * part) AS mencoes"))
         .where("mencoes > 0")
-        .withColumns({"top_words": F.lit(top_words)[F.col("theme")], "share": share_within("mencoes", "pais")})
+        .join(top_words, "theme", "left")
+        .withColumn("share", share_within("mencoes", "pais"))
         .withColumn("lift", F.col("share") / overall)
     )
 
 
-def _vocabulary(documents: DataFrame, size: int, countries: DataFrame) -> list[str]:
-    """The most widespread words that are not part of a name and not so common that they tell nothing."""
-    name_parts = countries.select(F.explode(words_of("pais")).alias("word"))
-    spread = (
-        documents.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(_MIN_DOCUMENTS, _MAX_DOCUMENT_SHARE * size))
-        .join(name_parts, "word", "left_anti")
+def _hashed(words: DataFrame, features: int) -> DataFrame:
+    bags = words.groupBy(*_DOCUMENT).agg(F.expr("flatten(collect_list(array_repeat(word, int(count)))) AS words"))
+    return HashingTF(numFeatures=features, inputCol="words", outputCol="counts").transform(bags).drop("words")
+
+
+def _mixtures(documents: DataFrame, themes: int, store: Materializer) -> DataFrame:
+    """Each document's ``mixture`` of themes.
+
+    Words weigh by their rarity, so that common ones do not blur the themes. Features without any word are left out,
+    since the prior on them would let the theme that grows first swallow the others.
+    """
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(documents)
+    in_use = [feature for feature, spread in enumerate(rarity.docFreq) if spread]
+    compact = VectorSlicer(inputCol="weights", outputCol="features", indices=in_use)
+    weighted = store(compact.transform(rarity.transform(documents)).select(*_DOCUMENT, "features"))
+    model = LDA(k=themes, maxIter=_STEPS, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(weighted)
+    mixtures = model.transform(weighted).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("mixture"))
+    return mixtures.withColumn("mixture", F.when(F.array_max("mixture") > 0, F.col("mixture")))
+
+
+def _top_words(words: DataFrame, mixtures: DataFrame) -> DataFrame:
+    """For each theme, the words that add most to how far it differs from the captions as a whole."""
+    said = (
+        words.join(mixtures, _DOCUMENT)
+        .select("word", "count", F.posexplode("mixture").alias("theme", "part"))
+        .groupBy("word", "theme")
+        .agg(F.expr("sum(count * part) AS said"))
     )
-    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(VOCABULARY)]
+    sizes = said.groupBy("theme").agg(F.sum("said").alias("size")).selectExpr("theme", "size / sum(size) OVER () size")
+    scored = said.withColumn("share", share_within("said", "word")).join(F.broadcast(sizes), "theme")
+    best = top_per_group(scored, ["theme"], [F.expr("said * ln(share / size)").desc(), "word"], WORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -10,7 +10,7 @@ from airtime.plans.copies import current_segments
 from airtime.plans.feeds import video_metadata
 from airtime.plans.gate import video_terms
 from airtime.queries.support import REPORT_TIME, TRAINING_END, coverage, read
-from airtime.schemas import CHANNELS, SILVER, STATE, VIDEO_RESOURCES
+from airtime.schemas import CHANNELS, COUNTRIES, SILVER, STATE, VIDEO_RESOURCES
 from airtime.sources.scratch import Scratch
 
 
@@ -56,4 +56,5 @@ def coverage_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, the words that are used most like its action terms."""
-    return terms.term_suggestions(current_segments(read(spark, data_dir, SILVER)), read(spark, data_dir, CHANNELS))
+    silver, channels, countries = (read(spark, data_dir, table) for table in (SILVER, CHANNELS, COUNTRIES))
+    return terms.term_suggestions(current_segments(silver), channels, countries)

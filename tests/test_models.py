@@ -1,11 +1,13 @@
 """The models' accuracy on held-out rows, and that nothing they are to predict leaks into them."""
 
+import itertools
 import random
 from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airtime.models.clusters import channel_clusters
 from airtime.models.forecast import mention_forecast
@@ -13,10 +15,13 @@ from airtime.models.terms import term_suggestions
 from airtime.models.themes import country_themes
 from airtime.models.video_scores import ON_TOPIC, VideoScorer, backtest
 from airtime.plans.agendas import channel_agendas
+from airtime.plans.channels import with_terms
+from airtime.plans.copies import current_segments
 from airtime.plans.feeds import video_metadata
 from airtime.queries import models
 from airtime.queries.support import TRAINING_END
 from airtime.schemas import CHANNELS, COUNTRIES, SILVER, STATE, VIDEO_RESOURCES, Table
+from airtime.sources.tables import DataFolder
 from tests.builders import channel, copy, countries, day, hour, resource, stored_rows
 from tests.comparison import sql_rows, sql_table, values
 
@@ -138,6 +143,17 @@ def test_themes_separate_two_planted_subjects(spark):
     assert all(set(top_words.split()) <= set(subjects[pais]) for pais, top_words in leading)
 
 
+def test_a_theme_of_rare_words_is_found(spark):
+    chance = random.Random(3)
+    words = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    common, rare = words[:4100], words[-12:]
+    segments = [row for number in range(14) for row in copy(f"a{number}", ["alfa", " ".join(common)])]
+    segments += [row for number in range(12) for row in copy(f"b{number}", ["beta", " ".join(chance.sample(rare, 9))])]
+    found = country_themes(SILVER.of(spark, segments), COUNTRIES.of(spark, countries("alfa", "beta")), themes=2)
+    (top_words,) = values(found.where("pais = 'beta' AND share > 0.9"), "top_words")
+    assert set(top_words.split()) <= set(rare)
+
+
 def test_themes_account_for_every_mention(spark, data_dir):
     mentions = Counter(row["pais"] for row in sql_rows(data_dir, "segment_mentions"))
     divided = models.coverage_topics(spark, data_dir).groupBy("pais").sum("mencoes")
@@ -155,11 +171,21 @@ def test_a_withheld_term_is_suggested_first(spark):
     sentences += ["declara bloqueio contra"] * 30
     chance.shuffle(sentences)
     channels = CHANNELS.of(spark, [channel(vocabulario=["guerra", "embargo", None, "Sanção"])])
-    suggested = values(term_suggestions(SILVER.of(spark, copy("v", [*sentences, "so"])), channels), "position", "word")
+    segments = SILVER.of(spark, copy("v", [*sentences, "so"]))
+    suggested = values(term_suggestions(segments, channels, COUNTRIES.empty(spark)), "position", "word")
     assert suggested[0] == (1, "bloqueio")
     assert not {word for _, word in suggested} & {"guerra", "embargo", "frango", "museu"}
 
 
+def test_withheld_default_terms_come_back_in_most_domains(spark, large_dir):
+    withheld, data = ["embargo", "tropas"], DataFolder(spark, large_dir)
+    terms = with_terms(data.read(SILVER).select("channel_id").distinct(), data.read(CHANNELS), spread="channel_id")
+    channels = terms.withColumn("vocabulario", F.array_except("terms", F.lit(withheld)))
+    suggested = term_suggestions(current_segments(data.read(SILVER)), channels, data.read(COUNTRIES))
+    domains, found = set(values(suggested, "dominio")), Counter(values(suggested, "word"))
+    assert all(found[term] > len(domains) / 2 for term in withheld)
+
+
 def test_suggestions_are_ranked_within_each_domain(spark, data_dir):
     suggested = models.action_term_suggestions(spark, data_dir).toPandas().sort_values("position")
     assert len(suggested) > 0
