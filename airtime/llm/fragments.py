@@ -154,7 +154,8 @@ class Router:
             contents = fragments["text"].dictionary_encode().indices.to_numpy()
             copies = self.search.are_later(contents, ids, variants, starts)
             ends = pa.array(starts + runs.windows + self.search.length - 1)
-            yield _SETTLED.deal(fragments.append_column("end", ends).filter(copies), variants[copies] % self.buckets)
+            by_document = scramble((ids ^ variants)[copies].astype(np.uint64)) % self.buckets
+            yield _SETTLED.deal(fragments.append_column("end", ends).filter(copies), by_document)
             crowded = self._are_crowded(runs.buckets, level)
             yield _FRAGMENTS.deal(fragments.filter(~copies & ~crowded), runs.buckets[~copies & ~crowded])
             if crowded.any():

@@ -22,6 +22,7 @@ from airtime.llm.documents import KEY, LAST_ID, key, spare_name, text, text_func
 from airtime.llm.parcels import PARCELS, Inbox, Parcel, bucket_count, per_bucket
 from airtime.llm.sketches import BANDS, Similarity
 from airtime.operators.components import connected_components
+from airtime.operators.joins import salted_join
 from airtime.sources.scratch import Materializer, Scratch, materialize, short_lived_shuffles
 
 PACK_SHINGLES = 200_000
@@ -72,6 +73,11 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text(), 256))
 
 
+def _with_totals(nodes: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """Joins each node's row to its group's, spreading the nodes of a large group over many tasks."""
+    return salted_join(nodes, totals, [group], F.col("node"))
+
+
 def _classes(docs: DataFrame, similarity: Similarity, pack_shingles: int) -> DataFrame:
     """For each distinct text its ``digest``, least ``KEY`` and set size, and its class's ``first`` key and size."""
     with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
@@ -80,7 +86,8 @@ def _classes(docs: DataFrame, similarity: Similarity, pack_shingles: int) -> Dat
         rooted = nodes.drop("text").join(join.roots(nodes), "node", "left")
         rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "node")))
         totals = F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("component_size")
-        return materialize(rooted.join(rooted.groupBy("root").agg(*totals), "root").drop("root", "node", "copies"))
+        classes = _with_totals(rooted, rooted.groupBy("root").agg(*totals), "root")
+        return materialize(classes.drop("root", "node", "copies"))
 
 
 @dataclass(frozen=True)
@@ -109,12 +116,12 @@ class _Join:
     def _postings(self, nodes: DataFrame) -> DataFrame:
         """Each ``key`` that several nodes keep, with each such ``node`` and the least of them, the ``leader``."""
         shared = self.store(_shared_blocks(nodes, self.similarity))
-        counted = shared.join(shared.groupBy("key").count(), "key")
+        counted = _with_totals(shared, shared.groupBy("key").count(), "key")
         commonest = Window.partitionBy("node", F.pmod("key", F.lit(BANDS))).orderBy(F.desc("count"), "key")
         ranked = counted.withColumn("rank", F.row_number().over(commonest))
         kept = self.store(ranked.where("rank > slack").select("key", "node"))
         leaders = kept.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-        return self.store(kept.join(leaders.where("holders > 1").drop("holders"), "key"))
+        return self.store(_with_totals(kept, leaders.where("holders > 1").drop("holders"), "key"))
 
     def _link_within_packs(self, members: DataFrame) -> DataFrame:
         roots, active = members.selectExpr("node", "node AS root"), members
@@ -129,14 +136,15 @@ class _Join:
 
     def _link_across_packs(self, members: DataFrame, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """Joins each pack that holds a *stray*, a node outside a key's largest class, to that key's other packs."""
-        rooted = postings.join(roots, "node")
+        rooted = self.store(postings.drop("leader").join(roots, "node"))
         tallies = F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes")
         open_keys = rooted.groupBy("key", "root").count().groupBy("key").agg(*tallies).where("classes > 1")
-        disputed = self.store(rooted.join(open_keys, "key").selectExpr("key", "node", "root", "root != largest stray"))
+        compared = _with_totals(rooted, open_keys, "key")
+        disputed = self.store(compared.selectExpr("key", "node", "root", "root != largest AS stray"))
         if disputed.isEmpty():
             return roots
         involved = disputed.select("node", "root").distinct().join(members.select("node", "weight", "anchor"), "node")
-        weighed = involved.join(involved.groupBy("root").agg(F.sum("weight").alias("class_weight")), "root")
+        weighed = _with_totals(involved, involved.groupBy("root").agg(F.sum("weight").alias("class_weight")), "root")
         # A large class gets packs of its own, which need no joining with each other.
         family = F.when(F.col("class_weight") > self.pack_shingles, -F.col("root") - 1).otherwise(F.col("anchor"))
         packs = self._packs(self.store(weighed.select("node", "root", "weight", family.alias("family"))))
@@ -152,7 +160,7 @@ class _Join:
         """Deals the nodes of each ``family`` over as many ``parts`` as its weight needs. Each part is a ``pack``."""
         parts = nodes.groupBy("family").agg(F.ceil(F.sum("weight") / self.pack_shingles).alias("parts"))
         pack = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("pack")
-        return self.store(nodes.join(parts, "family").select("node", "root", "parts", pack))
+        return self.store(_with_totals(nodes, parts, "family").select("node", "root", "parts", pack))
 
     def _link(self, members: DataFrame, *tile: str) -> DataFrame:
         link = self.similarity.link

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airtime.llm.arrays import list_lengths, lists_of, slices_by_size
 from airtime.llm.documents import share, text
 from airtime.llm.tokenizer import Tokenizer
+from airtime.operators.joins import salted_join
 
 _SIDES = ("chosen", "rejected")
 
@@ -48,7 +49,7 @@ def format_preferences(
     ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, rejected, template)
-    placed = turns.join(_outlines(turns, template), F.col("conv_id").eqNullSafe(F.col("pair")))
+    placed = salted_join(turns, _outlines(turns, template), ["pair"], _place())
     # Turn numbers and the hashes that break their ties are spread over a line, which is cut into equal parts.
     along = F.coalesce(F.col("turn").cast("double") - F.col("first_turn") + 1, F.lit(0)) + F.col("tie") / 2.0**64 + 0.5
     part = F.when(F.col("size") > part_turns, F.floor(along * F.col("most_tied") / part_turns)).otherwise(0)
@@ -66,7 +67,7 @@ def _place() -> Column:
 
 
 def _turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each distinct turn once, with a flag for each side that has it."""
+    """Each distinct turn once, with a flag for each side that has it. Its ``pair`` is a key that is never null."""
 
     def side(turns: DataFrame, name: str) -> DataFrame:
         role = F.coalesce(F.make_valid_utf8("role"), F.lit(template.missing_role)).alias("role")
@@ -75,19 +76,19 @@ def _turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> Da
 
     both = side(chosen, "chosen").union(side(rejected, "rejected")).groupBy("conv_id", "turn", "role", "text")
     flagged = both.agg(*(F.max(F.col("side") == name).alias(name) for name in _SIDES))
-    return flagged.withColumn("tie", F.xxhash64("role", "text"))
+    return flagged.withColumns({"pair": F.struct("conv_id"), "tie": F.xxhash64("role", "text")})
 
 
 def _outlines(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each pair its extent, the ``fork`` at the first turn that one side lacks, and whether it is usable."""
     trained = F.col("role") == template.trained_role
-    per_number = turns.groupBy("conv_id", "turn").agg(
+    per_number = turns.groupBy("pair", "turn").agg(
         F.count("*").alias("tied"),
         F.min(_place()).alias("opening"),
         F.min(F.when(F.col("chosen") != F.col("rejected"), _place())).alias("fork"),
         *(F.max(F.when(F.col(side) & trained, _place())).alias(f"last_{side}") for side in _SIDES),
     )
-    return per_number.groupBy(F.col("conv_id").alias("pair")).agg(
+    return per_number.groupBy("pair").agg(
         F.sum("tied").alias("size"),
         F.max("tied").alias("most_tied"),
         F.min("turn").alias("first_turn"),
