@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for the logistic loss (Friedman, 2001), fitted on a bounded sample and run as an expression."""
+"""Gradient-boosted classification trees (Friedman, 2001), fitted on a bounded sample and run as an expression."""
 
 import json
 from dataclasses import asdict, dataclass

@@ -34,7 +34,7 @@ class SpanModel:
 
 
 def fit_span_model(examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 2.0) -> SpanModel:
-    """Learns from each ``text`` and its true ``spans`` (``start``, ``end``, ``kind``), as ``made_up_examples`` has them.
+    """Learns from each ``text`` and its true ``spans`` (``start``, ``end``, ``kind``), as in ``made_up_examples``.
 
     A candidate is right if it equals a true span. At most ``max_candidates`` of them, drawn by a hash, are used. Those
     of a quarter of the texts are kept from the trees; they calibrate the margins, and set each kind's threshold where
