@@ -10,7 +10,7 @@ def is_text(value: Column) -> Column:
 
 
 def with_document(rows: DataFrame, text: str, fields: str, allow_nan: bool = False) -> DataFrame:
-    """Add ``document``, the fields of a text that is exactly one JSON object, and whether all of them were ``readable``.
+    """Add ``document``, the fields of a text that is exactly one JSON object, and whether all were ``readable``.
 
     The text is parsed as the middle item of a list, between two seals made from its own hash. Both are intact only if
     it is exactly one value.

@@ -25,6 +25,11 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
+def instant_at(microseconds: int | None) -> Column:
+    """A literal instant, or null. Unlike a computed one, it lets a scan skip files."""
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
+
 def time_slot(instant: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds an instant, with slots counted from the epoch."""
     return floor_div(F.unix_micros(instant), micros(width))

@@ -72,7 +72,7 @@ class Briefing:
 
 
 def brief(lake: Lake, config: Configuration, version: int | None = None) -> Briefing:
-    """The briefing on the lake's Silver as of a commit, by default the latest. Without Silver, all answers are empty."""
+    """The briefing on the lake's Silver as of a commit, by default the latest. Without Silver, it is empty."""
     tables = lake.snapshot(version)
     if not tables.has(SILVER):
         log.warning("%s has no Silver layer yet, so there is nothing to tell.", lake.root)

@@ -42,7 +42,8 @@ _COMPATIBLE = """
     WITH ranked AS (SELECT *, struct(-gain, mover, source, target) AS place FROM {steps}),
     roles AS (
         SELECT community, min_by(role, place) AS role
-        FROM ranked, LATERAL stack(2, target, 'takes', source, if(mover IS NULL, 'merges', 'gives')) AS (community, role)
+        FROM ranked,
+             LATERAL stack(2, target, 'takes', source, if(mover IS NULL, 'merges', 'gives')) AS (community, role)
         GROUP BY community
     ),
     allowed AS (

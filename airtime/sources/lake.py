@@ -25,7 +25,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.functions.times import utc_day
+from airtime.functions.times import instant_at, utc_day
 from airtime.schemas import WRITE_NUMBER, Table
 from airtime.sources.files import Folder
 from airtime.sources.scratch import Scratch
@@ -91,7 +91,7 @@ class Snapshot:
             nearby = F.col("dt").isin(rows.agg(F.collect_set(utc_day(instant))).first()[0])
         else:
             span = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
-            nearby = F.col(instant).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+            nearby = F.col(instant).between(*map(instant_at, span))
         return distinct.join(self.read(table).where(nearby), list(table.key), "left_anti")
 
     def _finished_writes(self, table: Table) -> list[Write]:

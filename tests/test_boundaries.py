@@ -19,7 +19,7 @@ def timeline(landing):
 
     def land(*segments: tuple[str, float, float]) -> str:
         rows = copy("v", [f"guerra {text}" for text, *_ in segments])
-        landing.land(SILVER, [row | {"start": start, "duration": span} for row, (_, start, span) in zip(rows, segments)])
+        landing.land(SILVER, [row | {"start": at, "duration": span} for row, (_, at, span) in zip(rows, segments)])
         landing.land(COUNTRIES, countries("alfa", "beta", "gama"))
         return landing.root
 
@@ -120,7 +120,7 @@ def test_a_request_costs_a_unit_for_every_fifty_videos_begun(spark, landing):
         return {"request_id": number, "requested_at": hour(at), "videos": [{"video_id": str(n)} for n in range(videos)]}
 
     landing.land(schemas.FEED_PAGES, [page(1), page(1), page(1, page_no=2)])
-    landing.land(schemas.METADATA_REQUESTS, [request(1, 1, 50), request(2, 2, 51), request(2, 2, 51), request(3, 24, 0)])
+    landing.land(schemas.METADATA_REQUESTS, [request(1, 1, 50), *[request(2, 2, 51)] * 2, request(3, 24, 0)])
     assert values(operations.quota_usage(spark, landing.root)) == [(day(0), 2, 3, 0.0005), (day(1), None, 1, None)]
 
 

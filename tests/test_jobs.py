@@ -129,6 +129,7 @@ def test_a_later_cycle_reads_no_old_text_and_ranks_only_its_candidates(lake, lan
     assert values(lake.read(GOLD_MENTIONS), "pais", "mencoes") == [("alfa", 1), ("beta", 1)]
     assert any(lake.snapshot().folders(SILVER)[-1] in plan for plan in written_plans)
     assert not any(folder in plan for folder in old_silver for plan in written_plans)
+    assert any("GreaterThanOrEqual(fetched_at,2025-03-10" in plan for plan in written_plans)
     (ranking,) = (plan for plan in written_plans if schemas.VIDEO_RESOURCES.name in plan)
     assert re.search(r"WindowGroupLimit.*\n(.*(Sort|Project).*\n)*.*LeftSemi", ranking)
 

@@ -83,7 +83,7 @@ def test_no_text_travels_with_the_words_of_a_large_lexicon(frame, capsys, monkey
 
 def test_a_large_lookup_is_salted_and_keeps_rows_without_a_match(frame, monkeypatch):
     monkeypatch.setattr("airtime.operators.joins.is_small", lambda _: False)
-    rows = frame([("hot" if number else "other", str(number)) for number in range(400)], key="string", video_id="string")
+    rows = frame([("hot" if at else "other", str(at)) for at in range(400)], key="string", video_id="string")
     joined = look_up(rows, frame([("hot", 1)], key="string", value="int"), "key", "left")
     assert values(joined, "value") == [None] + [1] * 399
     assert max(values(joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("count")), "count")) < 200

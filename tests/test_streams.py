@@ -193,7 +193,7 @@ def test_a_batch_reads_only_the_days_of_its_videos(lake, landing, written_plans,
         written_plans.clear()
         landing.land(streamed, [row_at(at)])
         STREAMS[name](lake, landing, landing.configuration()).catch_up()
-    scans = [step for plan in written_plans for step in plan.split("\n\n") if re.search(f"Location.*/({history})/", step)]
+    scans = [step for step in "\n\n".join(written_plans).split("\n\n") if re.search(f"Location.*/({history})/", step)]
     assert scans and all(re.search(rf"PartitionFilters: .*dt#\d+ = {day(4)}", scan) for scan in scans)
 
 
