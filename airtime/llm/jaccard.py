@@ -9,7 +9,7 @@
    and yet a large group of near copies is never expanded into its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ _BUCKET_SHINGLES = 2_000_000
 _BLOCKS = Parcel(0, {"key": "i8", "node": "i8", "slack": "i4"})
 _SHARED_BLOCKS = Parcel(1, _BLOCKS.columns)
 _WITNESS = -1
+_TILE = ("low", "high")
 
 
 def near_duplicate_classes(
@@ -69,6 +70,24 @@ def drop_near_duplicates(
     return marked.where(F.col(keeper).isNotNull() | ~text().rlike(r"\S")).drop(keeper, copy)
 
 
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), pack_shingles: int = PACK_SHINGLES
+) -> DataFrame:
+    """The links behind the ``near_duplicate_classes``: ``doc_a``, a ``doc_b`` that is not smaller, and ``jaccard``.
+
+    The smallest id of a text stands for it. Every link between two different texts is listed once, and each further id
+    of a text is linked to the one that stands for it. Null ids come last, and are reported as null. The result grows
+    with the square of a group of near copies, which the classes do not.
+    """
+    with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
+        join = _Join(similarity, pack_shingles, scratch.store)
+        nodes = join.nodes(docs)
+        rows = docs.select(_digest().alias("digest"), key()["id"].alias("copy")).distinct()
+        copies = rows.join(nodes.where("n_shingles > 0"), "digest").where("copy != id").selectExpr("id", "copy", "1D")
+        ids = {side: F.nullif(side, F.lit(LAST_ID)) for side in ("doc_a", "doc_b")}
+        return materialize(join.links(nodes).union(copies).withColumns(ids))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(text(), 256))
 
@@ -108,10 +127,22 @@ class _Join:
     def roots(self, nodes: DataFrame) -> DataFrame:
         """The ``root`` of the class of each ``node`` that has a candidate partner."""
         postings = self._postings(nodes)
+        members = self._members(nodes, postings)
+        return self._link_across_packs(members, postings, self._link_within_packs(members))
+
+    def links(self, nodes: DataFrame) -> DataFrame:
+        """All links between nodes, from joining every two packs that share a key."""
+        postings = self._postings(nodes)
+        members = self._members(nodes, postings)
+        packs = self._packs(members.selectExpr("node", "node AS root", "weight", "anchor AS family"))
+        tiles = self._tiles(postings.withColumn("stray", F.lit(True)), packs, members)
+        return _per_tile(tiles, _TILE, self.similarity.list_links, "doc_a long, doc_b long, jaccard double")
+
+    def _members(self, nodes: DataFrame, postings: DataFrame) -> DataFrame:
+        """The nodes that have postings, with their ``keys`` and an ``anchor`` that near copies mostly share."""
         anchored = postings.groupBy("node").agg(F.min("leader").alias("anchor"), F.collect_list("key").alias("keys"))
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-        members = self.store(nodes.select("node", weight, "text").join(anchored, "node"))
-        return self._link_across_packs(members, postings, self._link_within_packs(members))
+        return self.store(nodes.select("node", "id", weight, "text").join(anchored, "node"))
 
     def _postings(self, nodes: DataFrame) -> DataFrame:
         """Each ``key`` that several nodes keep, with each such ``node`` and the least of them, the ``leader``."""
@@ -127,7 +158,7 @@ class _Join:
         roots, active = members.selectExpr("node", "node AS root"), members
         while True:
             packs = self._packs(active.selectExpr("node", "node AS root", "weight", "anchor AS family"))
-            merges = self._link(packs.join(members, "node"), "pack")
+            merges = self._link(packs.join(members, "node"), ("pack",))
             roots = self._follow(roots, merges)
             heads = packs.where("parts > 1").join(merges.selectExpr("merged AS node").distinct(), "node")
             if heads.isEmpty():
@@ -148,12 +179,7 @@ class _Join:
         # A large class gets packs of its own, which need no joining with each other.
         family = F.when(F.col("class_weight") > self.pack_shingles, -F.col("root") - 1).otherwise(F.col("anchor"))
         packs = self._packs(self.store(weighed.select("node", "root", "weight", family.alias("family"))))
-        placed = disputed.join(packs.select("node", "pack"), "node")
-        entries = self.store(placed.groupBy("key", "pack").agg(F.max("stray").alias("stray")))
-        meetings = entries.where("stray").selectExpr("key", "pack AS other").join(entries, "key")
-        tiles = meetings.selectExpr("least(pack, other) AS low", "greatest(pack, other) AS high").distinct()
-        sides = tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS pack")
-        links = self._link(sides.join(packs.join(members, "node"), "pack"), "low", "high")
+        links = self._link(self._tiles(disputed, packs, members), _TILE)
         return self._follow(roots, connected_components(links.toDF("a", "b"), self.store).toDF("root", "merged"))
 
     def _packs(self, nodes: DataFrame) -> DataFrame:
@@ -162,15 +188,27 @@ class _Join:
         pack = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("pack")
         return self.store(_with_totals(nodes, parts, "family").select("node", "root", "parts", pack))
 
-    def _link(self, members: DataFrame, *tile: str) -> DataFrame:
-        link = self.similarity.link
-        tiles = members.select(*tile, "root", "keys", "text").groupBy(*tile)
-        return self.store(tiles.applyInArrow(lambda rows: link(rows), "root long, merged long"))
+    def _tiles(self, postings: DataFrame, packs: DataFrame, members: DataFrame) -> DataFrame:
+        """The members of each two packs, or of one, that share a key which one of them holds as a ``stray``."""
+        placed = postings.join(packs.select("node", "pack"), "node")
+        entries = self.store(placed.groupBy("key", "pack").agg(F.max("stray").alias("stray")))
+        meetings = entries.where("stray").selectExpr("key", "pack AS other").join(entries, "key")
+        tiles = meetings.selectExpr("least(pack, other) AS low", "greatest(pack, other) AS high").distinct()
+        sides = tiles.selectExpr(*_TILE, "explode(array_distinct(array(low, high))) AS pack")
+        return sides.join(packs.join(members, "node"), "pack")
+
+    def _link(self, members: DataFrame, tile: tuple[str, ...]) -> DataFrame:
+        return self.store(_per_tile(members, tile, self.similarity.link, "root long, merged long"))
 
     def _follow(self, roots: DataFrame, merges: DataFrame) -> DataFrame:
         return self.store(roots.join(merges, "root", "left").selectExpr("node", "coalesce(merged, root) AS root"))
 
 
+def _per_tile(members: DataFrame, tile: tuple[str, ...], join: Callable, schema: str) -> DataFrame:
+    """Spark would take a bound method's ``self`` for an argument that wants the group's key."""
+    return members.groupBy(*tile).applyInArrow(lambda rows: join(rows), schema)
+
+
 def _shared_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key``, ``node`` and ``slack`` of every block that another node has, too.
 

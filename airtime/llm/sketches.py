@@ -18,6 +18,7 @@ import pyarrow as pa
 from airtime.llm.arrays import (
     bounds_of,
     list_lengths,
+    numbers,
     owners_of,
     ranges,
     row_sums,
@@ -82,28 +83,30 @@ class Similarity:
         the most keys has the least of its own, and so comes to stand for its class.
         """
         members = members.take(np.lexsort((members["root"].to_numpy(), -list_lengths(whole(members["keys"])))))
-        shingles, sizes = self._exact_sets(members["text"])
-        sets, sketches = np.split(shingles, bounds_of(sizes)[1:-1]), _folded(shingles, sizes)
-        roots = members["root"].to_numpy()
+        sets, roots = _Sets(*self._exact_sets(members["text"]), self.percent), members["root"].to_numpy()
         _, firsts, inverse = np.unique(roots, return_index=True, return_inverse=True)
         classes = firsts[inverse]
         for text, partners in enumerate(_earlier_partners(whole(members["keys"]))):
-            partners = partners[classes[partners] != classes[text]]
-            distances = np.bitwise_count(sketches[partners] ^ sketches[text]).sum(axis=1, dtype=np.int64)
-            possible = self._within(distances, sizes[partners] + sizes[text])
-            partners = partners[possible][np.argsort(distances[possible])]
+            partners = sets.possible(text, partners[classes[partners] != classes[text]])
             while len(partners):
-                partner, partners = partners[0], partners[1:]
-                difference = len(np.setxor1d(sets[text], sets[partner], assume_unique=True))
-                if self._within(difference, sizes[text] + sizes[partner]):
-                    lower, higher = sorted((classes[text], classes[partner]))
+                nearest, partners = partners[:1], partners[1:]
+                if sets.verify(text, nearest).any():
+                    lower, higher = sorted((classes[text], classes[nearest[0]]))
                     classes[classes == higher] = lower
                     partners = partners[classes[partners] != lower]
         moved = firsts[classes[firsts] != firsts]
         return pa.table({"root": roots[moved], "merged": roots[classes[moved]]})
 
-    def _within(self, difference: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
-        return (100 + self.percent) * difference <= (100 - self.percent) * both_sizes
+    def list_links(self, members: pa.Table) -> pa.Table:
+        """Every link within one ``pack``, or between two, as the ``id`` of both texts and their Jaccard index."""
+        sets, (ids, packs) = _Sets(*self._exact_sets(members["text"]), self.percent), numbers(members, "id", "pack")
+        two_packs, links = packs.min() != packs.max(), []
+        for text, partners in enumerate(_earlier_partners(whole(members["keys"]))):
+            partners = sets.possible(text, partners[(packs[partners] != packs[text]) == two_packs])
+            jaccard = sets.verify(text, partners)
+            others = ids[partners[jaccard > 0]]
+            links.append((np.minimum(ids[text], others), np.maximum(ids[text], others), jaccard[jaccard > 0]))
+        return pa.table([*map(np.concatenate, zip(*links))], ["doc_a", "doc_b", "jaccard"])
 
     def _exact_sets(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split_lowered(texts)
@@ -119,6 +122,29 @@ class Similarity:
         return padded, ranges(origins[:-1], shingles), shingles
 
 
+class _Sets:
+    """Sets of exactly numbered shingles, with their folded sketches."""
+
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray, percent: int):
+        self._shingles, self._sizes, self._bounds, self._percent = shingles, sizes, bounds_of(sizes), percent
+        self._sketches, self._marks = _folded(shingles, sizes), np.zeros(len(shingles), bool)
+
+    def possible(self, text: int, partners: np.ndarray) -> np.ndarray:
+        """The partners whose sketches are close enough for a link, the closest first."""
+        distances = np.bitwise_count(self._sketches[partners] ^ self._sketches[text]).sum(axis=1, dtype=np.int64)
+        close = (100 + self._percent) * distances <= (100 - self._percent) * (self._sizes[partners] + self._sizes[text])
+        return partners[close][np.argsort(distances[close])]
+
+    def verify(self, text: int, partners: np.ndarray) -> np.ndarray:
+        """The Jaccard index with each partner that is linked, and zero with the others."""
+        own, sizes = self._shingles[self._bounds[text] : self._bounds[text + 1]], self._sizes[partners]
+        self._marks[own] = True
+        shared = row_sums(self._marks[self._shingles[ranges(self._bounds[partners], sizes)]], sizes)
+        self._marks[own] = False
+        united = len(own) + sizes - shared
+        return np.where(100 * shared >= self._percent * united, shared / united, 0)
+
+
 def _distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for first, end in itertools.pairwise(bounds_of(counts).tolist()):
         values[first:end].sort()

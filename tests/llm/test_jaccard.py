@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtime.llm.jaccard import PACK_SHINGLES, drop_near_duplicates, near_duplicate_classes
+from airtime.llm.jaccard import PACK_SHINGLES, drop_near_duplicates, jaccard_links, near_duplicate_classes
 from airtime.llm.sketches import Similarity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, lowered_words, prose, with_ids
 
@@ -55,6 +55,17 @@ def test_classes_equal_those_of_all_pairs(spark, similarity, pack):
     assert [(row.n_shingles, row.component_id, row.component_size) for row in rows] == expected
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    texts = corpus()
+    sets = {texts.index(text): shingles(text, 5) for text in texts if shingles(text, 5)}
+    expected = [(first, at, 1.0) for at, first in enumerate(map(texts.index, texts)) if first != at and first in sets]
+    for a, b in itertools.combinations(sets, 2):
+        common = len(sets[a] & sets[b])
+        if 100 * common >= 80 * (united := len(sets[a]) + len(sets[b]) - common):
+            expected.append((a, b, common / united))
+    assert sorted(jaccard_links(documents(spark, texts), pack_shingles=9000).collect()) == sorted(expected)
+
+
 def test_linked_texts_share_a_block_whichever_are_left_out():
     for size in range(5, 700, 5):
         texts = pa.array([numbered(f"{size}-", size + 4), numbered(f"{size}-", size * 4 // 5 + 4)])
