@@ -81,7 +81,7 @@ GENERATORS = (
     Generator("phone", r"(?=[+(0-9])(?<![0-9])(?:\+[0-9]{1,3} )?\(?[0-9]{2,4}\)?[ .-][0-9]{3,5}[ .-][0-9]{3,4}\b"),
     Generator("ssn", r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
-    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+"),
+    Generator("secret", r"(?<![\w+/-])(?=[\w+/-]{20})[A-Za-z_+/-]*+[0-9][\w+/-]*+"),
 )
 
 

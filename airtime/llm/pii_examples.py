@@ -31,10 +31,11 @@ _FAMILIES = (
     (None, ("order no. ", "tracking number ", "Serial ", "invoice "), (*_CARDS, "###-###-####", "###-##-####")),
     (None, ("", "in ", "about ", "call ", "card "), ("##", "####", "######", "## ###", "####-##-##", "####-####")),
     (None, ("", "ISBN ", "total "), ("978-#-##-######-#", "1############", "### ### ###", "## ## ## ## ## ## ## ##")),
+    (None, ("", "", "card "), ("#" * 20, "#" * 28, "#" * 19 + " " + "#" * 13, "##### " * 7 + "###", "#" * 50)),
     (None, ("", "at ", "version "), ("##:##:##", "#:##:##", "#.#.9###.##", "##.#.7##.####")),
     (None, ("", "commit ", "checksum: ", "sha "), (*_HEX_STRINGS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    (None, ("", "", "the key "), ("~" * 20, "^" + "~" * 27, "^" * 22, "~~~~~~-~~~-~~~~~~~-~~~~~~", "~" * 40)),
-    (None, ("", "", "the key "), ("^" + "~" * 20, "^" + "~" * 45, "^" * 38, "^~~~~" * 5, "^~~~~~~" * 7)),
+    (None, ("", "", "the key "), ("~" * 20 + "#", "^" + "~" * 32 + "##", "^" * 22 + "#", "~~~~~~-##-~~~~~~~-~~~~~~")),
+    (None, ("", "", "the key "), ("^" + "~" * 45 + "#", "^" * 38 + "_#", "^~~~~" * 5 + "#", "^~~~~~~" * 7 + "##")),
     (None, ("", "file "), ("~~~/~~~~~/~~~~_~~~~/~~~~~#", "~~~~~~_####-##-##_~~~~~", "~~~~~~~~~~~~~~~~~~~~##")),
 )
 _OPENINGS = ("", "Yesterday it read ", "And so on.\n", "She wrote down the following, ", "da war noch ")

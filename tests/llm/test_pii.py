@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.boosting import BoostedTrees
 from airtime.llm.pii import find_personal_data
+from airtime.llm.tables import read_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -62,6 +63,13 @@ def test_format_and_context_decide_the_uncertain_spans(spark, span_model):
     assert [row.redacted_text for row in rows] == [*redactions.values(), *harmless]
 
 
+def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, span_model, large_dir):
+    personal = r"@|[0-9]{16}|[0-9A-Fa-f]{40}|([0-9]+\.){3}[0-9]|\+[0-9]"
+    found = find_personal_data(read_texts(spark, large_dir), span_model)
+    facts = F.col("text").rlike(personal), F.size("spans") > 0, F.col("redacted_text").rlike(personal)
+    assert sorted(found.select(*facts).distinct().collect()) == [(False, False, False), (True, True, False)]
+
+
 def test_long_runs_and_many_spans_take_no_stack_and_little_time(spark, span_model):
     texts = ["1 " * 200_000, "a" * 10**6 + "@ 1", "a@" + "b." * 200_000 + "c", "é a@b.co " * 30_000]
     counts = find_personal_data(documents(spark, texts), span_model).select("doc_id", F.size("spans").alias("spans"))
