@@ -238,12 +238,15 @@ class Lake:
         return self.of(table).snapshot().read(table)
 
     @contextmanager
-    def transaction(self, label: str) -> Iterator[Transaction]:
-        """Commit the block's writes together, unless it fails or another writer has committed in the meantime."""
+    def transaction(self, label: str, base: Snapshot | None = None) -> Iterator[Transaction]:
+        """Commit the block's writes together, unless it fails or another writer has committed in the meantime.
+
+        That is since ``base``, for a job that has already made decisions from a snapshot.
+        """
         scratch = Scratch(self.spark)
         try:
             with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-                change = Transaction(label, self.root, self.snapshot(), pool, scratch)
+                change = Transaction(label, self.root, base or self.snapshot(), pool, scratch)
                 yield change
                 change.wait()
             tables = {name: [asdict(write) for write in writes] for name, writes in change.writes.items()}
