@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from airtime.llm.franchise import Prior
+from airtime.llm.franchise import Franchise, Prior
 from airtime.llm.language_model import fit_language_model, score_texts
+from airtime.llm.parcels import Inbox
 from airtime.llm.seating import draw_tables, log_stirling
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, prose
 
@@ -60,6 +62,37 @@ def test_large_counts_get_about_the_exact_distribution(pull):
     assert drawn.std() == pytest.approx(math.sqrt(exact @ (tables - mean) ** 2), rel=0.1)
 
 
+def test_the_sweeps_sample_the_exact_posterior_of_a_small_corpus():
+    prior, text = Prior(discount=0.5, strength=5.0, root_strength=30.0, samples=1), "a b " * 6 + "a a a a c b c b c"
+    pairs = Counter(itertools.pairwise(["", *text.split(), ""]))
+    stirling = log_stirling(max(pairs.values()), prior.discount)
+
+    def log_weight(seating: tuple[int, ...]) -> float:
+        tables = Counter(dict(zip(pairs, seating)))
+        opened, served = (Counter(pair[side] for pair in tables.elements()) for side in (0, 1))
+        return (
+            sum(stirling[pairs[pair], tables[pair]] for pair in pairs)
+            + sum(math.log(prior.strength + prior.discount * n) for count in opened.values() for n in range(count))
+            + sum(math.lgamma(count - prior.root_discount) for count in served.values())
+            - math.lgamma(prior.root_strength + served.total())
+        )
+
+    def inbox(*batches: pa.RecordBatch) -> Inbox:
+        return Inbox(0, (tuple(row.values()) for batch in batches for row in batch.to_pylist()))
+
+    franchise, drawn = Franchise(prior, side=1), []
+    counted = list(franchise.sum_pairs(inbox(*franchise.count_pairs([pa.record_batch({"text": [text]})]))))
+    lone, seats = list(franchise.lone_tallies(counted)), list(franchise.first_seats(counted))
+    for sweep in range(1200):
+        draws = franchise.draw_words(sweep, inbox(*lone, *franchise.seat_tallies(seats)))
+        seats = list(franchise.reseat(sweep, inbox(*draws, *seats)))
+        drawn.append(sum(tables - 1 for tables in inbox(*seats).read(franchise.seats)["tables0"].to_pylist()))
+
+    seatings = list(itertools.product(*(range(1, count + 1) for count in pairs.values())))
+    weights = np.bincount(np.sum(seatings, axis=1) - len(pairs), np.exp([*map(log_weight, seatings)]))
+    assert np.bincount(drawn, minlength=len(weights)) / len(drawn) == pytest.approx(weights / weights.sum(), abs=0.04)
+
+
 def test_the_seating_accounts_for_every_customer(model):
     pairs = Counter(pair for text in TRAINING for pair in itertools.pairwise(["", *lowered_words(text), ""]))
     seats = {(row["context"], row["word"]): row for row in stored(model.franchise.seats, model.seats)}
