@@ -21,6 +21,7 @@ from airtime.queries.catalog import all_queries
 from airtime.session import cluster_session, local_session
 from airtime.settings import Configuration
 from airtime.sources.config_file import read_configuration
+from airtime.sources.imported import ImportedFolder
 from airtime.sources.lake import Lake
 from airtime.sources.responses import ResponseFolder
 from airtime.sources.tables import DataFolder
@@ -36,11 +37,20 @@ def _instant(text: str) -> datetime:
 _DECLARED = (*vars(schemas).values(), *schemas.LANDED.values())
 _TABLES = {table.name: table for table in _DECLARED if isinstance(table, schemas.Table)}
 _TRAINERS = {"on-topic": models.gate_prediction, "no-caption": models.caption_failure_prediction}
-_FOLDERS = {"parquet": DataFolder, "json": partial(DataFolder, format="json"), "responses": ResponseFolder}
+_FOLDERS = {
+    "parquet": DataFolder,
+    "json": partial(DataFolder, format="json"),
+    "responses": ResponseFolder,
+    "imported": ImportedFolder,
+}
 _ARGUMENTS = {
     "--lake": {"required": True, "help": "the lake's root folder"},
     "--data": {"required": True, "help": "the folder of input tables, each named <table>.<format>"},
-    "--format": {"default": "parquet", "choices": _FOLDERS, "help": "'responses' is JSON as the platform sends it"},
+    "--format": {
+        "default": "parquet",
+        "choices": _FOLDERS,
+        "help": "'responses' is JSON as the platform sends it, and 'imported' a lake that import-landing fills",
+    },
     "--headings": {"action": "store_true", "help": "give the columns their display names"},
     "--config": {"help": "a YAML or JSON file of channels and settings, in place of the tables in --data"},
     "--as-of": {"type": _instant, "help": "an ISO 8601 time, in UTC unless it has a zone (default: now)"},

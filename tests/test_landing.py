@@ -6,7 +6,8 @@ import math
 from airtime import schemas
 from airtime.cli import main
 from airtime.jobs.imports import import_tables
-from airtime.schemas import LANDED, LINEAGE, REJECTED_LINES, STATE
+from airtime.schemas import LINEAGE, REJECTED_LINES, STATE
+from airtime.sources.imported import ImportedFolder
 from airtime.sources.tables import DataFolder
 from airtime.streaming.landing import import_report, landing_import
 from tests.builders import capture, day, page, resource, state_row
@@ -43,7 +44,9 @@ def test_every_line_is_loaded_once_or_kept_with_its_reason(lake, tmp_path):
     ]
     malformed = values(lake.read(REJECTED_LINES).where("reason = 'malformed'"), "line")
     assert malformed == sorted([*broken, poll[:-1], answer[:30]])
-    ((first, second),) = (row["segments"] for row in rows_of(lake.read(LANDED[schemas.TRANSCRIPTS.name])))
+    imported = ImportedFolder(lake.spark, lake.root)
+    assert rows_of(imported.read(schemas.FEED_PAGES)) == [page(1, ("v", 0))]
+    ((first, second),) = (row["segments"] for row in rows_of(imported.read(schemas.TRANSCRIPTS)))
     assert first["text"] == "Irã 🌍" and math.isnan(first["start"]) and second is None
     lineage = values(lake.read(LINEAGE).groupBy("layer").sum("rows_read", "rows_discarded", "rows_promoted"))
     assert lineage == [("feed_pages", 2, 1, 1), ("transcripts", 12, 11, 1), ("video_resources", 2, 1, 1)]
