@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from airtime.llm.arrays import list_lengths, lists_of, slices_by_size
 from airtime.llm.documents import share, text
+from airtime.llm.expressions import let
 from airtime.llm.tokenizer import Tokenizer
-from airtime.operators.joins import salted_join
+from airtime.operators.joins import is_small, salted_join
+from airtime.sources.scratch import materialize, short_lived_shuffles
 
 _SIDES = ("chosen", "rejected")
 
@@ -42,47 +44,56 @@ def format_preferences(
     ``_ids``; each completion's ``_mask``, which is 1 on tokens that carry loss; and ``usable``, which says that both
     completions have such tokens. A pair is one row, with part 0. One with more than ``part_turns`` turns comes in
     parts of about that many, whose columns are to be joined in order, so no task holds a whole giant conversation.
+    Only such pairs are outlined beforehand. While their outlines can be broadcast, texts are shuffled just once.
 
     Repeated rows count once. Different messages with one turn number are ordered by a hash, and a null number comes
     first. A null text is empty, a null role is the template's ``missing_role``, and null ids are one conversation.
     Equal sides give empty completions, and a missing side an empty prompt; neither is usable. Other columns are
     ignored, and empty tables give no rows.
     """
-    turns = _turns(chosen, rejected, template)
-    placed = salted_join(turns, _outlines(turns, template), ["pair"], _place())
+    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    placed = _join_on_pair(turns, _long_outlines(turns, template, part_turns), "left")
     # Turn numbers and the hashes that break their ties are spread over a line, which is cut into equal parts.
     along = F.coalesce(F.col("turn").cast("double") - F.col("first_turn") + 1, F.lit(0)) + F.col("tie") / 2.0**64 + 0.5
     part = F.when(F.col("size") > part_turns, F.floor(along * F.col("most_tied") / part_turns)).otherwise(0)
-    in_prompt = F.col("fork").isNull() | (_place() < F.col("fork"))
-    members = [in_prompt.alias("prompt"), *((F.col(side) & ~in_prompt).alias(side) for side in _SIDES)]
-    parts = placed.groupBy("conv_id", part.alias("part"), "usable").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "tie", "role", "text", *members))).alias("turns"),
-        F.max(_place() == F.col("opening")).alias("opens"),
+    message = F.struct(_place().alias("place"), "role", "text").alias("message")
+    parts = placed.groupBy("conv_id", part.alias("part"), "fork", "usable").agg(
+        F.sort_array(F.collect_set(F.struct(message, "side"))).alias("turns"),
+        F.max(F.col("opening").isNull() | (_place() == F.col("opening"))).alias("opens"),
     )
-    return _rendered(parts, tokenizer, template)
+    return _rendered(_split_at_fork(parts, template), tokenizer, template)
 
 
 def _place() -> Column:
     return F.struct("turn", "tie")
 
 
-def _turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each distinct turn once, with a flag for each side that has it. Its ``pair`` is a key that is never null."""
+def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+    """The turns of one side. Their ``pair`` is a key that is never null."""
+    role = F.coalesce(F.make_valid_utf8("role"), F.lit(template.missing_role)).alias("role")
+    turns = conversations.select("conv_id", F.col("turn").cast("long"), role, F.make_valid_utf8(text()).alias("text"))
+    return turns.withColumns({"side": F.lit(side), "pair": F.struct("conv_id"), "tie": F.xxhash64("role", "text")})
 
-    def side(turns: DataFrame, name: str) -> DataFrame:
-        role = F.coalesce(F.make_valid_utf8("role"), F.lit(template.missing_role)).alias("role")
-        content = F.make_valid_utf8(text()).alias("text")
-        return turns.select("conv_id", F.col("turn").cast("long"), role, content, F.lit(name).alias("side"))
 
-    both = side(chosen, "chosen").union(side(rejected, "rejected")).groupBy("conv_id", "turn", "role", "text")
-    flagged = both.agg(*(F.max(F.col("side") == name).alias(name) for name in _SIDES))
-    return flagged.withColumns({"pair": F.struct("conv_id"), "tie": F.xxhash64("role", "text")})
+def _join_on_pair(turns: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Repeated turns would all get one salt, so they are merged before a join that shuffles."""
+    if is_small(pairs):
+        return turns.join(F.broadcast(pairs), "pair", how)
+    return salted_join(turns.distinct(), pairs, ["pair"], _place(), how)
+
+
+def _long_outlines(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The outlines of the pairs that have too many rows to be sure of fitting into one part."""
+    with short_lived_shuffles(turns.sparkSession):
+        long_pairs = materialize(turns.groupBy("pair").count().where(F.col("count") > part_turns).select("pair"))
+        return materialize(_outlines(_join_on_pair(turns.drop("text"), long_pairs, "inner"), template))
 
 
 def _outlines(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each pair its extent, the ``fork`` at the first turn that one side lacks, and whether it is usable."""
-    trained = F.col("role") == template.trained_role
-    per_number = turns.groupBy("pair", "turn").agg(
+    sides = (F.max(F.col("side") == side).alias(side) for side in _SIDES)
+    distinct, trained = turns.groupBy("pair", "turn", "tie", "role").agg(*sides), F.col("role") == template.trained_role
+    per_number = distinct.groupBy("pair", "turn").agg(
         F.count("*").alias("tied"),
         F.min(_place()).alias("opening"),
         F.min(F.when(F.col("chosen") != F.col("rejected"), _place())).alias("fork"),
@@ -98,6 +109,36 @@ def _outlines(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
+def _merge_sides(entries: Column) -> Column:
+    """Each message of the sorted entries once, with a flag for each side that has it."""
+
+    def flagged(entry: Column, i: Column) -> Column:
+        repeats, is_repeated = (F.get(entries, i + step).message.eqNullSafe(entry.message) for step in (-1, 1))
+        chosen = entry.side == "chosen"
+        return F.when(~repeats, entry.message.withField("chosen", chosen).withField("rejected", ~chosen | is_repeated))
+
+    return F.array_compact(F.transform(entries, flagged))
+
+
+def _split_at_fork(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Flags each turn as the prompt's or as its completions'. A pair without an outline is whole in its one row."""
+
+    def assigned(turn: Column, fork: Column) -> Column:
+        in_prompt = fork.isNull() | (turn.place < fork)
+        sides = ((turn[side] & ~in_prompt).alias(side) for side in _SIDES)
+        return F.struct(turn.role.alias("role"), turn.text.alias("text"), in_prompt.alias("prompt"), *sides)
+
+    def split(turns: Column) -> Column:
+        first_lone = F.get(F.filter(turns, lambda turn: turn.chosen != turn.rejected), 0).place
+        return let(F.coalesce("fork", first_lone), lambda fork: F.transform(turns, lambda turn: assigned(turn, fork)))
+
+    def carries_loss(side: str) -> Column:
+        return F.exists("turns", lambda turn: turn[side] & (turn.role == template.trained_role))
+
+    usable = F.coalesce("usable", carries_loss("chosen") & carries_loss("rejected"))
+    return parts.withColumn("turns", let(let(F.col("turns"), _merge_sides), split)).withColumn("usable", usable)
+
+
 def _rendered(parts: DataFrame, tokenizer: Tokenizer, template: ChatTemplate) -> DataFrame:
     shared = share(parts.sparkSession, tokenizer)
 

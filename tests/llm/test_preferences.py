@@ -1,8 +1,11 @@
 """Prompts, completions and masks of preference pairs. All chat turns here are made up."""
 
 import itertools
+import os
+import random
 
 import pyarrow as pa
+import pytest
 
 from airtime.llm.preferences import format_preferences
 
@@ -54,3 +57,31 @@ def test_the_parts_of_giant_conversations_add_up_to_the_whole(spark, tokenizer):
     for whole in wholes:
         for column in ("prompt", "chosen", "rejected", "prompt_ids", "chosen_ids", "chosen_mask", "rejected_mask"):
             assert [item for row in parts if row.conv_id == whole.conv_id for item in row[column]] == [*whole[column]]
+
+
+@pytest.mark.parametrize(("part_turns", "broadcast"), [(256, True), (4, True), (4, False)])
+def test_random_pairs_split_where_a_plain_comparison_does(spark, tokenizer, monkeypatch, part_turns, broadcast):
+    monkeypatch.setattr("airtime.llm.preferences.is_small", lambda pairs: broadcast)
+    chooser, chosen, rejected, expected = random.Random(0), [], [], {}
+    for conv_id in (None, *range(80)):
+        turns = [(conv_id, turn, chooser.choice(("user", "assistant"))) for turn in range(chooser.randint(1, 14))]
+        good = [(*turn, "same") for turn in turns]
+        bad = [(*turn, chooser.choices(("same", "other"), (8, 1))[0]) for turn in turns if chooser.random() < 0.95]
+        shared = len(os.path.commonprefix([good, bad]))
+        sections = good[:shared], good[shared:], bad[shared:]
+        usable = all(any(turn[2] == "assistant" for turn in section) for section in sections[1:])
+        expected[conv_id] = ["".join(f"<|{turn[2]}|>\n{turn[3]}</s>" for turn in own) for own in sections], {usable}, 1
+        chosen, rejected = chosen + good * chooser.randint(1, 3), rejected + bad[::-1]
+
+    found, result = {}, formatted(spark, tokenizer, chosen, rejected, part_turns=part_turns)
+    for conv_id, (*parts,) in itertools.groupby(result, lambda row: row.conv_id):
+        texts = ["".join(row[section] for row in parts) for section in ("prompt", "chosen", "rejected")]
+        beginnings = sum(row.prompt_ids.count(tokenizer.begin_id) for row in parts)
+        found[conv_id] = texts, {row.usable for row in parts}, beginnings
+    assert found == expected
+
+
+def test_texts_are_shuffled_once(spark, tokenizer, capsys):
+    turns = spark.createDataFrame(OPENING, TURNS)
+    format_preferences(turns, turns, tokenizer, part_turns=2).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
