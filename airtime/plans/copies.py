@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.operators.joins import broadcast_if_small
+from airtime.operators.joins import is_small, salted_join
 from airtime.operators.ranking import best_per_group
 from airtime.schemas import WRITE_NUMBER
 from airtime.sources.scratch import Materializer, materialize
 
 COPY = ["video_id", "dominio", "dt"]
+_SEGMENTS_PER_SALT = 1024
 
 
 def copy_key(silver: DataFrame) -> list[str]:
@@ -25,6 +26,13 @@ def of_latest_copy(summaries: DataFrame) -> DataFrame:
     return best_per_group(summaries, ["video_id"], _latest_first(), with_ties=True)
 
 
+def join_copies(segments: DataFrame, copies: DataFrame, how: str) -> DataFrame:
+    """Join segments to the keys of some copies. If those are too many to broadcast, long videos are split up."""
+    if is_small(copies):
+        return segments.join(F.broadcast(copies), copies.columns, how)
+    return salted_join(segments, copies, copies.columns, F.expr(f"ordem div {_SEGMENTS_PER_SALT}"), how)
+
+
 def current_segments(silver: DataFrame, store: Materializer = materialize) -> DataFrame:
     """All rows of each video's current copy.
 
@@ -33,4 +41,4 @@ def current_segments(silver: DataFrame, store: Materializer = materialize) -> Da
     """
     age = F.row_number().over(Window.partitionBy("video_id").orderBy(*_latest_first()))
     outdated = silver.select(*COPY).distinct().withColumn("age", age).where(F.col("age") > 1)
-    return silver.join(broadcast_if_small(store(outdated.drop("age"))), COPY, "left_anti").select(*silver.columns)
+    return join_copies(silver, store(outdated.drop("age")), "left_anti").select(*silver.columns)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.times import monday_of, utc_day
-from airtime.operators.joins import broadcast_if_small
 from airtime.operators.phrases import match_phrases
-from airtime.plans.copies import copy_key
+from airtime.plans.copies import copy_key, join_copies
 from airtime.plans.gate import video_terms
 from airtime.sources.scratch import Materializer, materialize
 
@@ -90,8 +89,7 @@ class Coverage:
     @cached_property
     def segments(self) -> DataFrame:
         """Whole on-topic segments. The gate is computed now, since a small one spares the text a shuffle."""
-        copy = copy_key(self.silver)
-        return self.silver.join(broadcast_if_small(materialize(self.passing.select(*copy))), copy)
+        return join_copies(self.silver, materialize(self.passing.select(*copy_key(self.silver))), "inner")
 
     @cached_property
     def mentions(self) -> DataFrame:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtime.jobs.imports import import_tables
+from airtime.plans.copies import COPY, join_copies
 from airtime.queries.catalog import all_queries
 from airtime.schemas import CHANNELS, SILVER, WATERMARKS
 from tests.builders import channel, copy
@@ -71,6 +73,20 @@ def test_unused_columns_are_not_read(operators_of, name, unread):
     assert scans and not any(re.search(unread, scan) for scan in scans)
 
 
+@pytest.mark.parametrize(("how", "listed"), [("inner", "long"), ("left_anti", "short")])
+def test_a_long_video_is_split_when_copies_cannot_be_broadcast(spark, monkeypatch, how, listed):
+    monkeypatch.setattr("airtime.plans.copies.is_small", lambda copies: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    video = "if(id < 100000, 'long', 'short') AS video_id"
+    segments = session.range(100_010).selectExpr(video, "'clima' AS dominio", "DATE '2025-01-06' AS dt", "id AS ordem")
+    joined = join_copies(segments, segments.select(*COPY).where(F.col("video_id") == listed).distinct(), how)
+    tasks = joined.select("video_id", F.spark_partition_id().alias("task")).groupBy("video_id", "task").count()
+    videos, _, sizes = zip(*tasks.collect())
+    assert set(videos) == {"long"} and sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
 def test_a_status_filter_reaches_the_files(operators_of):
     assert "EqualTo(status,FAILED)" in of_kind(operators_of("recent_failures"), "Scan parquet")[0]
 
