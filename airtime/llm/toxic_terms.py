@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.arrays import find_strings, owners_of, pieces, ranges, whole
+from airtime.llm.arrays import find_strings, numbers, owners_of, pieces, whole
+from airtime.llm.calibration import logistic
 from airtime.llm.words import Words
 
 _STEM_LETTERS = range(4, 9)
-_CANDIDATES_PER_TERM = 20
-_NOMINATIONS = 3
 _LEAST_SUPPORT = 2
+# The odds that a term tells of toxicity, before its examples are seen.
+_PRIOR_ODDS = 1e-4
 # A term is ranked as if further clean examples held it: a few, and so many per toxic example. A rare word must then
 # prove itself, and the stem of a family of words comes before its members.
 _DOUBT, _DOUBT_PER_TOXIC = 2, 0.25
@@ -29,7 +30,7 @@ _DOUBT, _DOUBT_PER_TOXIC = 2, 0.25
 class TermSpace:
     """``terms`` are whole words, which end in a full stop, and beginnings of words; the most telling come first.
 
-    ``idf`` has one more entry, for all other words.
+    ``idf`` is scaled by the trust in each term, and has one more entry, for all other words.
     """
 
     terms: pa.Array
@@ -44,9 +45,10 @@ class TermSpace:
         return terms, weights / norms[owners], np.bincount(owners, minlength=len(texts))
 
 
-def learn_term_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpace:
+def learn_term_space(examples: DataFrame, corpus: DataFrame) -> TermSpace:
     """Chooses terms by the ``toxic`` flags of the examples' ``text``, and weighs them by all texts of the corpus."""
-    terms = _nominated(examples, _candidates(examples, _CANDIDATES_PER_TERM * max_terms))[:max_terms]
+    supported = _supported(examples)
+    terms, trust = whole(supported["term"]), np.append(_trust(examples, supported), 1)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The documents with each term, with any other word, and last in all."""
@@ -57,7 +59,7 @@ def learn_term_space(examples: DataFrame, corpus: DataFrame, max_terms: int) ->
         yield pa.record_batch({"term": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     totals = _summed(corpus.mapInArrow(frequencies, "term long, count long"), len(terms) + 2)
-    return TermSpace(terms, 1 + np.log((1 + totals[-1]) / (1 + totals[:-1])))
+    return TermSpace(terms, trust * (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))))
 
 
 def _forms(words: pa.Array) -> pa.Array:
@@ -75,8 +77,8 @@ def _term_counts(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return keys // (other + 1), keys % (other + 1), counts
 
 
-def _candidates(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms whose examples are most surely toxic."""
+def _supported(examples: DataFrame) -> pa.Table:
+    """Every ``term`` of whose ``examples`` several, and most, are ``toxic``; the most surely toxic come first."""
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -93,23 +95,30 @@ def _candidates(examples: DataFrame, limit: int) -> pa.Array:
     telling = totals.where(f"toxic >= {_LEAST_SUPPORT} AND 2 * toxic > examples")
     doubt = _DOUBT + _DOUBT_PER_TOXIC * examples.where("toxic").count()
     ranked = telling.orderBy(F.desc(F.col("toxic") / (F.col("examples") + doubt)), F.desc(F.length("term")), "term")
-    return whole(ranked.limit(limit).toArrow()["term"])
+    return ranked.toArrow()
 
 
-def _nominated(examples: DataFrame, candidates: pa.Array) -> pa.Array:
-    """The candidates that are among the best of several toxic examples.
+def _trust(examples: DataFrame, supported: pa.Table) -> np.ndarray:
+    """The probability that each term is not in toxic examples by mere chance, as very many rare words are.
 
-    That leaves out the ordinary words of a toxic text that happens to have many copies.
+    A term of several toxic examples that no likely term explains is trusted in full, however rare it is.
     """
-
-    def nominations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms, (toxic, holders) = whole(supported["term"]), numbers(supported, "toxic", "examples")
+    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
+    by_chance = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
+    share = np.maximum((toxic + 1) / (holders + 2), by_chance)
+    evidence = toxic * np.log(share / by_chance) + (holders - toxic) * np.log((1 - share) / (1 - by_chance))
+    trust = logistic(evidence + np.log(_PRIOR_ODDS))
+    likely = np.append(trust > 0.5, False)
+
+    def unexplained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            owners, terms, _ = _term_counts(candidates, piece["text"])
-            best, counts = np.unique(terms[ranges(0, np.bincount(owners)) < _NOMINATIONS], return_counts=True)
-            yield pa.record_batch({"term": best, "count": counts})
+            owners, held, _ = _term_counts(terms, piece["text"])
+            left, counts = np.unique(held[~np.isin(owners, owners[likely[held]])], return_counts=True)
+            yield pa.record_batch({"term": left, "count": counts})
 
-    named = examples.where("toxic").select("text").mapInArrow(nominations, "term long, count long")
-    return candidates.filter(_summed(named, len(candidates) + 1)[:-1] >= _LEAST_SUPPORT)
+    counted = examples.where("toxic").select("text").mapInArrow(unexplained, "term long, count long")
+    return np.where(_summed(counted, len(terms) + 1)[:-1] >= _LEAST_SUPPORT, 1, trust)
 
 
 def _summed(counts: DataFrame, term_count: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airtime.llm.arrays import bounds_of, list_lengths, lists_of, struct_of, whole
 from airtime.llm.block_max import BlockMaxIndex
 from airtime.llm.calibration import Calibration
+from airtime.llm.distinct_examples import distinct_examples
 from airtime.llm.documents import limit_arrow_batches, on_all_cores, share, text, text_function, with_fields
 from airtime.llm.toxic_terms import TermSpace, learn_term_space
 from airtime.sources.scratch import Scratch, short_lived_shuffles
@@ -26,11 +27,10 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from at most ``max_examples`` labelled documents, drawn by a hash of their ids, and has at most
-    ``max_terms`` terms. These bound its size, so that it can be broadcast. So many ``neighbours`` vote on a text."""
+    """The model learns from at most ``max_examples`` distinct labelled texts, drawn by a hash of their ids. That bounds
+    its size, so that it can be broadcast. So many ``neighbours`` vote on a text."""
 
     max_examples: int = 50_000
-    max_terms: int = 2_000
     neighbours: int = 9
 
 
@@ -39,8 +39,12 @@ class ToxicityModel:
 
     def __init__(self, space: TermSpace, examples: list[tuple[int, bool, Vector]], neighbours: int):
         self.space, self._neighbours = space, neighbours
-        # Sorting by the most telling terms puts like points in one block, which keeps the blocks' bounds tight.
-        ordered = sorted(examples, key=lambda example: (_identity(example[2]), example[0]))
+        # Nearly all points have the term for other words, so sorting by its weight keeps the blocks' bounds tight.
+        def place(example: tuple[int, bool, Vector]) -> tuple:
+            doc_id, _, (terms, weights) = example
+            return -weights[terms == len(space.terms)].sum(), _identity((terms, weights)), doc_id
+
+        ordered = sorted(examples, key=place)
         points = [[*group] for _, group in itertools.groupby(ordered, lambda example: _identity(example[2]))]
         vectors = [point[0][2] for point in points]
         self._ids = [point[0][0] for point in points]
@@ -92,17 +96,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     Document frequencies are counted over all documents. Labels with a null id or flag are ignored, and of conflicting
     labels the toxic one holds. Repeated rows are one example; of different texts under one id, the least is taken.
+    Equal and near-equal texts with the same label are one example too, however many they are.
     Without examples, the model gives every text the same score below one half.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text()).alias("text"))
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    flags = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = F.broadcast(flags.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
+    flags = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
-        labelled = texts.join(drawn, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        examples = scratch.store(labelled)
-        space = learn_term_space(examples, on_all_cores(texts).select("text"), settings.max_terms)
+        labelled = texts.join(flags, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        labelled = scratch.store(labelled)
+        distinct = distinct_examples(labelled, scratch.store)
+        drawn = scratch.store(distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
+        examples = labelled.join(F.broadcast(drawn), "doc_id")
+        space = learn_term_space(examples, on_all_cores(texts).select("text"))
 
         def vectorise(batch: pa.Array) -> pa.StructArray:
             terms, weights, sizes = space.vectors(batch)

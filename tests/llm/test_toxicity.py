@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtime.llm.block_max import BlockMaxIndex
+from airtime.llm.distinct_examples import distinct_examples
 from airtime.llm.queries import toxicity_scores
 from airtime.llm.tables import read_table
 from airtime.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids
+from airtime.sources.scratch import materialize
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_ids
 
 INSULTS = ["grubwort", "snarfle", "dribbock", "flumph", "blatherskite"]
 
@@ -56,6 +58,33 @@ def test_the_examples_are_bounded(spark):
     assert len({example.doc_id for row in score_toxicity(docs, model).collect() for example in row.evidence}) == 2
 
 
+def test_only_copies_with_the_same_label_are_one_example(spark):
+    rows = [(n, False, edited(prose(0, 200), n, n % 3)) for n in range(100)] + [(100, True, prose(0, 200))]
+    rows += [(n, False, f"{prose(1, 60)} {prose(n, 40)}") for n in range(101, 150)]
+    rows += [(150, False, ""), (151, False, "")]
+    distinct = distinct_examples(spark.createDataFrame(rows, "doc_id long, toxic boolean, text string"), materialize)
+    assert [row.doc_id for row in by_id(distinct)] == [0, *range(100, 151)]
+
+
+def test_a_toxic_text_that_makes_up_a_third_of_the_rows_hides_no_other(spark):
+    def insulting(n):
+        return f"{prose(n, 150)} {' '.join(random.Random(n).sample(INSULTS, 3))}"
+
+    rows = [(n, prose(n, 150) if n % 5 else insulting(n)) for n in range(600)]
+    rows += [(n, edited(prose(-7000, 600), n, n % 3) + " zonkwit" * 12) for n in range(600, 900)]
+    model = fit_toxicity(with_ids(spark, rows), labels(spark, ((n, int(n % 5 == 0 or n >= 600)) for n in range(900))))
+    held_out = [*map(insulting, range(1000, 1050)), *(prose(n, 150) for n in range(1050, 1100))]
+    predicted = [row.predicted for row in by_id(score_toxicity(documents(spark, held_out), model))]
+    assert (sum(predicted[:50]), sum(predicted[50:])) == (50, 0)
+
+
+def test_an_insult_is_known_although_commoner_ones_always_accompany_it(spark):
+    insults = [INSULTS if n < 15 else INSULTS[:4] if n < 40 else [] for n in range(200)]
+    docs = documents(spark, [" ".join([prose(n, 80, 400), *own]) for n, own in enumerate(insults)])
+    model = fit_toxicity(docs, labels(spark, ((n, int(n < 40)) for n in range(200))))
+    assert score_toxicity(documents(spark, [INSULTS[4]]), model).first().terms == ["blatherskite."]
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
     truth = read_table(spark, large_dir, "labels")
     held_out = toxicity_scores(spark, large_dir).where("held_out").join(truth, "doc_id")
