@@ -1,7 +1,8 @@
 """The terms in which documents are compared for toxicity, and their TF-IDF vectors.
 
-A few abusive words make a long text toxic. A cosine over all words would measure topic and language instead, so the
-vectors have a dimension for each term that the labels single out, and one for all other words together.
+A small share of abusive words makes a text toxic. A cosine over all words would measure topic and language instead, so
+the vectors have a dimension for each term that the labels single out, and one for all other words together. Counts are
+taken as rates per length, so a stray hit weighs the less, the more text surrounds it.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ _PRIOR_ODDS = 1e-4
 # A term is ranked as if further clean examples held it: a few, and so many per toxic example. A rare word must then
 # prove itself, and the stem of a family of words comes before its members.
 _DOUBT, _DOUBT_PER_TOXIC = 2, 0.25
+_RATE_WORDS = 1000
+# A text of nothing but other words weighs about as much as a common insult that occurs once in ``_RATE_WORDS``.
+_OTHER_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,9 @@ class TermSpace:
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending terms and weights of each text's unit vector, and how many terms each text has."""
         owners, terms, counts = _term_counts(self.terms, texts)
-        damped = 1 + np.log(counts)
-        weights = np.where(terms == len(self.terms), 1 + np.log(damped), damped) * self.idf[terms]
+        shares = counts / np.bincount(owners, counts)[owners]
+        damped = np.where(terms == len(self.terms), _OTHER_WEIGHT * shares, np.log1p(_RATE_WORDS * shares))
+        weights = damped * self.idf[terms]
         norms = np.sqrt(np.bincount(owners, weights**2))
         return terms, weights / norms[owners], np.bincount(owners, minlength=len(texts))
 

@@ -1,5 +1,6 @@
 """The block-max index against brute force, and the classifier on held-out labels. The insults are made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from airtime.llm.block_max import BlockMaxIndex
 from airtime.llm.distinct_examples import distinct_examples
 from airtime.llm.queries import toxicity_scores
-from airtime.llm.tables import read_table
+from airtime.llm.tables import TOXICITY_TEST_FOLD, in_fold, read_table, training_labels
 from airtime.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
 from airtime.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_ids
@@ -95,3 +96,17 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, large_dir):
         F.avg(F.col("score") - F.col("toxic")),
     ).first()
     assert recall > 0.95 and false_alarms < 0.01 and abs(bias) < 0.01
+
+
+def test_long_clean_texts_stay_and_long_toxic_ones_go(spark, large_dir):
+    docs, truth = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, training_labels(spark, large_dir))
+    held_out = score_toxicity(docs.where(in_fold(TOXICITY_TEST_FOLD)).join(truth, "doc_id"), model)
+    parts, chooser, joins = by_id(held_out.where("predicted = toxic")), random.Random(0), []
+    for lang, toxic, _ in itertools.product(("de", "fr", "es", "en"), (0, 1), range(20)):
+        texts, words = [row.text for row in parts if (row.lang, row.toxic) == (lang, toxic)], []
+        while len(words) < 20_000:
+            words += chooser.choice(texts).split()
+        joins.append((lang, toxic, " ".join(words)))
+    scored = score_toxicity(spark.createDataFrame(joins, "lang string, toxic int, text string"), model)
+    assert scored.where("predicted != toxic").groupBy("lang", "toxic").count().collect() == []
