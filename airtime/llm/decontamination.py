@@ -8,7 +8,7 @@ from airtime.llm.documents import on_all_cores, share, text, text_function, with
 from airtime.llm.edit_index import EditIndex, Matching
 from airtime.sources.scratch import Passes
 
-_LEAKS = "array<struct<item_id: long, edits: int>>"
+_LEAKS = "array<struct<item_id: long, edits: int, short: boolean>>"
 _LEAST_ITEM_BYTES = 200
 
 
@@ -22,6 +22,9 @@ def find_leaks(
     matches. Documents are not shuffled: they are read against a broadcast index of about ``index_bytes`` of items. A
     larger benchmark is split, and takes a pass for each part.
 
+    Items with fewer than ``matching.min_words`` words may be everyday phrases. The ids of those that a text holds word
+    for word are added as ``short_leaks``, and do not make it ``contaminated``; the caller decides whether they count.
+
     Each row is judged alone, so document ids and repeated rows do not matter. Null and empty texts, on either side,
     match nothing. A repeated item counts once, and one with a null id is reported so. Other columns pass through
     unless a result replaces them. An empty table stays empty, and an empty benchmark contaminates nothing.
@@ -35,7 +38,10 @@ def find_leaks(
         if part:
             rows, leaks = passes.store(rows), F.concat("leaks", leaks)
         rows = with_fields(rows, F.struct(F.sort_array(leaks).alias("leaks")))
-    return rows.drop("contaminated").withColumn("contaminated", F.size("leaks") > 0)
+    leaks = F.transform(F.filter("leaks", lambda leak: ~leak.short), lambda leak: leak.dropFields("short"))
+    short_leaks = F.filter("leaks", lambda leak: leak.short).item_id
+    results = {"leaks": leaks, "contaminated": F.size(leaks) > 0, "short_leaks": short_leaks}
+    return rows.drop("contaminated", "short_leaks").withColumns(results)
 
 
 def _search(items: DataFrame, matching: Matching) -> Column:
@@ -44,7 +50,7 @@ def _search(items: DataFrame, matching: Matching) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         index, ids = shared.value
-        leaks = [[(ids[item], edits) for item, edits in found.items()] for found in index.search(texts)]
-        return pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()})))
+        leaks = [[(ids[item], edits, index.short[item]) for item, edits in own.items()] for own in index.search(texts)]
+        return pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "short": pa.bool_()})))
 
     return text_function(search, _LEAKS)(F.make_valid_utf8(text()))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from airtime.llm.arrays import bounds_of, find_strings, owners_of, ranges, run_heads, scramble, window_hashes
+from airtime.llm.word_trie import WordTrie
 from airtime.llm.words import Words
 
 _UNKNOWN, _PAST_THE_END, _FIRST_WORD = 1, 0, 2
@@ -28,7 +29,7 @@ _CELLS_AT_ONCE = 1 << 22
 class Matching:
     """A passage matches an item if at most ``edit_percent`` of the item's words must be edited to get it.
 
-    Items with fewer than ``min_words`` words are everyday phrases and are not searched. The index takes as many walks
+    Items with fewer than ``min_words`` words are *short*, and match only word for word. The index takes as many walks
     as it needs to find the share ``recall`` of trial passages that have the most edits allowed. A passage without
     edits is always found.
     """
@@ -54,6 +55,8 @@ class EditIndex:
         self._matching, self._vocabulary = matching, words.vocabulary
         self._symbols, self._bounds = (words.codes + _FIRST_WORD).astype(np.uint32), bounds_of(words.counts)
         self._searched = np.flatnonzero(words.counts >= matching.min_words)
+        self.short = (words.counts > 0) & (words.counts < matching.min_words)
+        self._short_items = WordTrie(self._symbols, self._bounds, np.flatnonzero(self.short))
         self._lengths = np.unique(words.counts[self._searched]).tolist()
         self._pair_marks = np.zeros(1 << (8 * len(self._symbols)).bit_length(), np.uint64)
         lengths = words.counts[owners_of(words.counts)][:-1]
@@ -70,7 +73,10 @@ class EditIndex:
         """For each text, the items that it holds and the edit distance of each."""
         words = Words.split_letters(texts)
         symbols = (find_strings(self._vocabulary, words.vocabulary) + _FIRST_WORD).astype(np.uint32)[words.codes]
-        return self._search(symbols, words.counts)
+        found = self._search(symbols, words.counts)
+        for text, item in self._short_items.search(symbols, words.counts):
+            found[text][item] = 0
+        return found
 
     def _search(self, symbols: np.ndarray, counts: np.ndarray) -> list[dict[int, int]]:
         bounds, found = bounds_of(counts), [{} for _ in counts]

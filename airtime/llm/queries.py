@@ -59,13 +59,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, which ones, and how closely."""
+    """Whether each document holds a benchmark item, which ones, and how closely. Short items are listed apart."""
     return find_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.size("leaks").cast("long").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
         F.array_min("leaks.edits").alias("least_edits"),
+        F.array_join(F.col("short_leaks").cast("array<string>"), ",").alias("short_item_ids"),
     )
 
 

@@ -60,5 +60,22 @@ def test_leaks_are_reported_whatever_the_case_punctuation_and_place(spark, index
     assert [row.contaminated for row in rows] == [True] * 3 + [False] * (len(texts) - 3)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(*(st.lists(st.text("abc", max_size=words), min_size=1, max_size=8) for words in (5, 12)))
+def test_short_items_are_found_exactly(items, texts):
+    index = EditIndex(pa.array(map(" ".join, items)), Matching())
+    expected = [{number: 0 for number, item in enumerate(items) if item and item in text} for text in texts]
+    assert index.search(pa.array(map(" ".join, texts))) == expected
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 600])
+def test_short_items_are_reported_apart(spark, index_bytes):
+    items = [(0, ITEMS[0]), (1, "Who painted the blue moon?"), (2, "moon"), (3, "blue moon"), (4, "?")]
+    texts = ["So: WHO painted, the blue moon", f"{ITEMS[0]} moon", "who painted the blue", "moonlight", None]
+    rows = by_id(find_leaks(documents(spark, texts), benchmark(spark, items), index_bytes=index_bytes))
+    assert [row.short_leaks for row in rows] == [[1, 2, 3], [2], [], [], []]
+    assert [(row.leaks, row.contaminated) for row in rows[:2]] == [([], False), ([(0, 0)], True)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert not any(row.contaminated for row in find_leaks(documents(spark, ITEMS), benchmark(spark, [])).collect())
