@@ -45,6 +45,11 @@ def in_long_runs(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.roll(heads, -1))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of integers that are not negative. In a narrow type, NumPy finds it in linear time."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned integers under which every bit depends on all the others."""
     bits = 8 * values.itemsize

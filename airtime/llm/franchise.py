@@ -156,13 +156,13 @@ class Franchise:
         draws = {"word": words.take(asked), "opening": opening[asked], "weight": weight[asked]}
         yield _DRAWS.deal(draws, cells[cells != _NO_CELL])
 
-    def reseat(self, sweep: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    def reseat(self, sweep: int, inbox: Inbox, stirling: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         draws, seats = inbox.read(_DRAWS), inbox.read(self.seats)
         random = np.random.default_rng([self.prior.seed, sweep, inbox.bucket, 1])
         words, (opening, weight) = whole(draws["word"]), numbers(draws, "opening", "weight")
         root_share = weight[find_strings(words, seats["word"])] / weight[words.index(ALL_WORDS).as_py()]
         pulls = opening[find_strings(words, seats["context"])] * root_share
-        tables = draw_tables(seats["count"].to_numpy(), pulls, self.prior.discount, random)
+        tables = draw_tables(seats["count"].to_numpy(), pulls, self.prior.discount, random, stirling)
         history = dict(zip(self.per_sample("tables"), [tables, *seats.select(self.per_sample("tables")).columns]))
         yield self.seats.deal({name: seats[name] for name in PAIRS.columns} | history, inbox.bucket)
 
@@ -206,7 +206,9 @@ def _sorted_codes(strings: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings in order, and the position of each string among them."""
     encoded = whole(strings).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return encoded.dictionary.take(order), ranks[encoded.indices.to_numpy()]
 
 
 def _sums(codes: np.ndarray, values: pa.ChunkedArray, size: int) -> np.ndarray:

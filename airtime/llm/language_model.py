@@ -15,16 +15,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.arrays import bounds_of, numbers, pieces, whole
+from airtime.llm.arrays import bounds_of, numbers, pieces, stable_order, whole
 from airtime.llm.documents import KEY, key, keyed_texts, text_bytes, with_results
 from airtime.llm.franchise import PAIR_ANSWERS, PAIR_QUESTIONS, WORD_QUESTIONS, Batches, Franchise, Prior, tokenise
 from airtime.llm.parcels import PARCELS, Inbox, Parcel, bucket_count, per_bucket, store_parcels
+from airtime.llm.seating import TABULATED_CUSTOMERS, log_stirling
 from airtime.llm.words import Words
 from airtime.sources.scratch import Passes, Scratch, materialize, short_lived_shuffles
 
 # A piece of text is one parcel that wraps these three, so that no split of a file can part them.
 _PIECE = Parcel(0, {"part": "text"})
-_VOCABULARY = Parcel(0, {"word": "text"})
+_VOCABULARY = Parcel(0, {"word": "text", "shelf": "i4"})
 _TOKENS = Parcel(1, {"code": "i4"})
 _TEXTS = Parcel(2, {"id": "i8", "variant": "i4", "n_tokens": "i8"})
 _SCORES = "id long, variant int, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -54,11 +55,12 @@ def fit_language_model(docs: DataFrame, prior: Prior = Prior(), cell_bytes: int
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
         pairs = store_parcels(kept, gather(franchise.sum_pairs, _map(franchise.count_pairs, keyed_texts(docs))))
         lone = store_parcels(scratch, gather(franchise.sum_tallies, _map(franchise.lone_tallies, pairs)))
-        sweeps = Passes(spark)
+        sweeps, stirling = Passes(spark), log_stirling(TABULATED_CUSTOMERS, prior.discount)
         seats = store_parcels(sweeps, _map(franchise.first_seats, pairs))
         for sweep in range(prior.burn_in + prior.samples):
             draws = gather(functools.partial(franchise.draw_words, sweep), lone, _map(franchise.seat_tallies, seats))
-            seats = store_parcels(sweeps, gather(functools.partial(franchise.reseat, sweep), draws, seats))
+            reseat = functools.partial(franchise.reseat, sweep, stirling=stirling)
+            seats = store_parcels(sweeps, gather(reseat, draws, seats))
         words = store_parcels(kept, gather(franchise.sum_tallies, lone, _map(franchise.seat_tallies, seats)))
 
     def sizes(parcels: Batches) -> Iterator[pa.RecordBatch]:
@@ -82,7 +84,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     gather = functools.partial(_gather, model.franchise)
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
         store = functools.partial(store_parcels, scratch)
-        texts = store(_map(_numbered_pieces, keyed_texts(docs)))
+        texts = store(_map(functools.partial(_numbered_pieces, model.franchise), keyed_texts(docs)))
         words = store(gather(model.franchise.answer_words, model.words, _map(scorer.ask_words, texts)))
         pairs = store(gather(model.franchise.answer_pairs, model.pairs, model.seats, _map(scorer.ask_pairs, texts)))
         scores = materialize(gather(scorer.score, texts, words, pairs, schema=_SCORES).dropDuplicates(list(KEY)))
@@ -99,12 +101,12 @@ def _gather(
     return per_bucket(functools.reduce(DataFrame.union, parcels), franchise.side**2, work, schema)
 
 
-def _numbered_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each piece of the texts as one parcel, in a bucket of its own."""
+def _numbered_pieces(franchise: Franchise, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each piece of the texts as one parcel, in a bucket of its own. Its words are hashed here for all later steps."""
     for number, piece in enumerate(pieces(batches)):
         bucket, tokens = TaskContext.get().partitionId() << 32 | number, tokenise(piece["text"])
         contents = [
-            _VOCABULARY.deal({"word": tokens.vocabulary}, bucket),
+            _VOCABULARY.deal({"word": tokens.vocabulary, "shelf": franchise.shelves(tokens.vocabulary)}, bucket),
             _TOKENS.deal({"code": tokens.codes}, bucket),
             _TEXTS.deal(piece.append_column("n_tokens", pa.array(tokens.counts)), bucket),
         ]
@@ -118,21 +120,19 @@ class _Scorer:
 
     def ask_words(self, parcels: Batches) -> Iterator[pa.RecordBatch]:
         for bucket, piece in _PIECE.each(parcels):
-            words = _unpack(piece)[1].vocabulary
-            questions = {"word": words, "asker": np.full(len(words), bucket)}
-            yield WORD_QUESTIONS.deal(questions, self.franchise.shelves(words))
+            _, tokens, shelves = _unpack(piece)
+            yield WORD_QUESTIONS.deal({"word": tokens.vocabulary, "asker": np.full(len(shelves), bucket)}, shelves)
 
     def ask_pairs(self, parcels: Batches) -> Iterator[pa.RecordBatch]:
         for bucket, piece in _PIECE.each(parcels):
-            tokens = _unpack(piece)[1]
-            contexts, words, cells, _ = self.franchise.pairs(tokens, self.franchise.shelves(tokens.vocabulary))
+            _, tokens, shelves = _unpack(piece)
+            contexts, words, cells, _ = self.franchise.pairs(tokens, shelves)
             spelled = {"context": tokens.vocabulary.take(contexts), "word": tokens.vocabulary.take(words)}
             yield PAIR_QUESTIONS.deal(spelled | {"asker": np.full(len(cells), bucket)}, cells)
 
     def score(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         franchise, prior = self.franchise, self.franchise.prior
-        texts, tokens = _unpack(inbox.read(_PIECE))
-        shelves = franchise.shelves(tokens.vocabulary)
+        texts, tokens, shelves = _unpack(inbox.read(_PIECE))
         contexts, dishes, cells, slots = franchise.pairs(tokens, shelves)
         customers, tables = numbers(_as_asked(inbox.read(PAIR_ANSWERS), cells), "count", "tables")
         words = _as_asked(inbox.read(franchise.word_answers), shelves)
@@ -156,14 +156,15 @@ class _Scorer:
         yield from pa.table({name: texts[name] for name in _TEXTS.columns} | figures).to_batches()
 
 
-def _unpack(piece: pa.Table) -> tuple[pa.Table, Words]:
+def _unpack(piece: pa.Table) -> tuple[pa.Table, Words, np.ndarray]:
     parts = piece["part"].cast(pa.binary()).to_pylist()
     vocabulary, codes, texts = (parcel.open([part]) for parcel, part in zip((_VOCABULARY, _TOKENS, _TEXTS), parts))
-    return texts, Words(whole(vocabulary["word"]), codes["code"].to_numpy(), texts["n_tokens"].to_numpy())
+    tokens = Words(whole(vocabulary["word"]), codes["code"].to_numpy(), texts["n_tokens"].to_numpy())
+    return texts, tokens, vocabulary["shelf"].to_numpy()
 
 
 def _as_asked(answers: pa.Table, buckets: np.ndarray) -> pa.Table:
     """The answers in the order of questions that went to these buckets. Each bucket kept its share in order."""
     places = np.empty(len(buckets), np.int64)
-    places[np.argsort(buckets, kind="stable")] = np.argsort(answers["source"].to_numpy(), kind="stable")
+    places[stable_order(buckets)] = stable_order(answers["source"].to_numpy())
     return answers.take(places)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.llm.arrays import bounds_of, from_bytes, run_heads, to_bytes
+from airtime.llm.arrays import bounds_of, from_bytes, run_heads, stable_order, to_bytes
 from airtime.sources.scratch import Passes, Scratch
 
 PARCELS = "bucket long, kind int, payload binary"
@@ -35,18 +35,20 @@ class Parcel:
         """One parcel for each bucket, with its rows in their given order."""
         rows = pa.table(rows).select(list(self.columns))
         buckets = np.broadcast_to(buckets, len(rows)).astype(np.int64)
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-        planes, texts = self._to_planes(rows.take(order))
-        firsts = np.flatnonzero(run_heads(buckets[order]))
+        if (buckets[1:] < buckets[:-1]).any():
+            order = stable_order(buckets)
+            rows, buckets = rows.take(order), buckets[order]
+        planes, texts = self._to_planes(rows)
+        firsts = np.flatnonzero(run_heads(buckets))
         compress = zstandard.ZstdCompressor(level=1).compress
         payloads = []
         for first, end in itertools.pairwise([*firsts.tolist(), len(rows)]):
-            fixed = compress(planes[:, first:end].tobytes())
+            fixed = compress(planes[:, first:end].ravel())
             variable = compress(b"".join(data[bounds[first] : bounds[end]] for data, bounds in texts))
             payloads.append(struct.pack(_HEADER, end - first, len(fixed)) + fixed + variable)
         kinds = np.full(len(firsts), self.kind, np.int32)
         packed = pa.array(payloads, pa.binary())
-        return pa.record_batch({"bucket": buckets[order[firsts]], "kind": kinds, "payload": packed})
+        return pa.record_batch({"bucket": buckets[firsts], "kind": kinds, "payload": packed})
 
     def open(self, payloads: Iterable[bytes]) -> pa.Table:
         """The rows of any number of parcels."""
@@ -59,11 +61,12 @@ class Parcel:
             body = memoryview(payload)[struct.calcsize(_HEADER) :]
             planes.append(np.frombuffer(decompress(body[:size]), np.uint8).reshape(-1, count))
             variable.append(memoryview(decompress(body[size:])))
-        records = np.ascontiguousarray(np.concatenate(planes, axis=1).T).reshape(-1).view(record)
+        joined = np.concatenate(planes, axis=1)
         parcel_bounds = np.cumsum([plane.shape[1] for plane in planes])
         columns = {}
         for name, kind in self.columns.items():
-            columns[name] = records[name].copy()
+            dtype, offset = record.fields[name]
+            columns[name] = _from_planes(joined[offset : offset + dtype.itemsize], dtype)
             if kind == "text":
                 sizes = np.diff(bounds_of(columns[name])[parcel_bounds]).tolist()
                 columns[name] = from_bytes(b"".join(data[:n] for data, n in zip(variable, sizes)), columns[name])
@@ -79,14 +82,17 @@ class Parcel:
 
     def _to_planes(self, rows: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Numbers and text lengths with their bytes of like weight together, which compresses well; and the texts."""
-        records, texts = np.empty(len(rows), self._record()), []
+        record, texts = self._record(), []
+        planes = np.zeros((record.itemsize, len(rows)), np.uint8)
         for name, kind in self.columns.items():
             if kind == "text":
-                data, records[name] = to_bytes(rows[name])
-                texts.append((data, bounds_of(records[name])))
+                data, values = to_bytes(rows[name])
+                texts.append((data, bounds_of(values)))
             else:
-                records[name] = rows[name].to_numpy()
-        return records.view(np.uint8).reshape(len(rows), records.itemsize).T, texts
+                values = rows[name].to_numpy()
+            dtype, offset = record.fields[name]
+            _fill_planes(planes[offset : offset + dtype.itemsize], np.ascontiguousarray(values, dtype))
+        return planes, texts
 
 
 class Inbox:
@@ -143,6 +149,20 @@ def store_parcels(scratch: Scratch | Passes, parcels: DataFrame) -> DataFrame:
     return scratch.store(parcels, compression="none", **layout)
 
 
+def _fill_planes(planes: np.ndarray, values: np.ndarray) -> None:
+    """Copies each byte of the values to its plane of zeros. Most numbers are small and leave most planes alone."""
+    in_use = np.bitwise_or.reduce(values.view(f"u{values.itemsize}"), keepdims=True).view(np.uint8)
+    for byte in np.flatnonzero(in_use):
+        planes[byte] = values.view(np.uint8)[byte :: values.itemsize]
+
+
+def _from_planes(planes: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    values = np.zeros(planes.shape[1], dtype)
+    for byte in np.flatnonzero(planes.max(axis=1, initial=0)):
+        values.view(np.uint8)[byte :: dtype.itemsize] = planes[byte]
+    return values
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
     for batch in batches:
         payloads = (payload.as_py() for payload in batch["payload"])

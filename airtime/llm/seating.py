@@ -15,10 +15,21 @@ TABULATED_CUSTOMERS = 512
 _CHOICES_AT_ONCE = 1 << 20
 
 
-def draw_tables(customers: np.ndarray, pulls: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """A number of tables for each dish. Beyond the tabulated Stirling numbers, their saddle-point form takes over."""
+def draw_tables(
+    customers: np.ndarray,
+    pulls: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    stirling: np.ndarray | None = None,
+) -> np.ndarray:
+    """A number of tables for each dish. Beyond the tabulated Stirling numbers, their saddle-point form takes over.
+
+    A caller that draws many times can pass ``log_stirling(TABULATED_CUSTOMERS, discount)``, which is slow to make.
+    """
     tables, few = np.empty(len(customers), np.int64), customers <= TABULATED_CUSTOMERS
-    tables[few] = _draw_tabulated(customers[few], pulls[few], discount, random)
+    if stirling is None:
+        stirling = log_stirling(int(customers[few].max(initial=0)), discount)
+    tables[few] = _draw_tabulated(customers[few], pulls[few], stirling, random)
     tables[~few] = _draw_asymptotic(customers[~few], pulls[~few], discount, random)
     return tables
 
@@ -34,9 +45,8 @@ def log_stirling(limit: int, discount: float) -> np.ndarray:
 
 
 def _draw_tabulated(
-    customers: np.ndarray, pulls: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray, pulls: np.ndarray, stirling: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    stirling = log_stirling(int(customers.max(initial=0)), discount)
     tables = np.empty(len(customers), np.int64)
     cuts = np.flatnonzero(run_heads(np.cumsum(customers) // _CHOICES_AT_ONCE))
     for dishes in itertools.starmap(slice, itertools.pairwise([*cuts, len(customers)])):

@@ -13,6 +13,7 @@ from airtime.llm.franchise import Franchise, Prior
 from airtime.llm.language_model import fit_language_model, score_texts
 from airtime.llm.parcels import Inbox
 from airtime.llm.seating import draw_tables, log_stirling
+from airtime.llm.words import string_hashes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, prose
 
 PRIOR = Prior(burn_in=2, samples=2)
@@ -138,6 +139,30 @@ def test_held_out_perplexity_is_close_to_that_of_the_source(spark, model):
     assert 2.9 < fitting.perplexity < 3.3 and backwards.perplexity > 100
 
 
+def test_scoring_hashes_each_word_once(spark, model, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    def counting(words: pa.Array) -> np.ndarray:
+        hashed.add(words.to_pylist().count("w7"))
+        return string_hashes(words)
+
+    monkeypatch.setattr("airtime.llm.franchise.string_hashes", counting)
+    assert score_texts(documents(spark, ["w1 w7 w9 W7"]), model).first().n_known == 5
+    assert hashed.value == 1
+
+
+def test_cells_do_not_make_their_own_stirling_numbers(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counting(limit: int, discount: float) -> np.ndarray:
+        made.add(1)
+        return log_stirling(limit, discount)
+
+    monkeypatch.setattr("airtime.llm.seating.log_stirling", counting)
+    assert fit_language_model(documents(spark, ["a b a b a"]), Prior(burn_in=0, samples=1)).vocabulary_size == 3
+    assert made.value == 0
+
+
 def test_a_model_of_no_text_knows_nothing(spark):
     empty = fit_language_model(documents(spark, []), Prior(burn_in=0, samples=1))
     row = score_texts(documents(spark, ["a b"]), empty).first()
