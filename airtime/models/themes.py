@@ -1,13 +1,12 @@
 """The themes of the on-topic captions, learned by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import share_within
 from airtime.functions.text import words_of
+from airtime.models.lda import theme_mixtures
 from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_per_group
 from airtime.plans.coverage import name_countries
@@ -31,7 +30,7 @@ def country_themes(
     A mention is divided among the themes as its stretch of the video is. ``share`` is the theme's part of the
     country's mentions, and ``lift`` compares that with its part of all mentions. Country names are no part of a
     theme, so that themes tell subjects apart and not places. All other words are hashed into so many ``features``,
-    which bounds the model, and every step of the fit sees every document.
+    which bounds the model, and every step of the fit draws on all documents.
     """
     stretches = segments.withColumn("stretch", F.expr(f"ordem div {_SEGMENTS_PER_DOCUMENT}"))
     name_parts = broadcast_if_small(countries.select(F.explode(words_of("pais")).alias("word")))
@@ -41,7 +40,7 @@ def country_themes(
         if words.isEmpty():
             return COUNTRY_THEMES.empty(segments.sparkSession)
         mixtures = materialize(_mixtures(scratch.store(_hashed(words, features)), themes, scratch.store))
-        top_words = materialize(_top_words(words, mixtures))
+        top_words = materialize(_top_words(words, mixtures, themes))
     overall = F.expr("sum(mencoes) OVER (PARTITION BY theme) / sum(mencoes) OVER ()")
     mixture = F.coalesce("mixture", F.lit([1 / themes] * themes))
     return COUNTRY_THEMES.conform(
@@ -74,18 +73,16 @@ def _mixtures(documents: DataFrame, themes: int, store: Materializer) -> DataFra
     in_use = [feature for feature, spread in enumerate(rarity.docFreq) if spread]
     compact = VectorSlicer(inputCol="weights", outputCol="features", indices=in_use)
     weighted = store(compact.transform(rarity.transform(documents)).select(*_DOCUMENT, "features"))
-    model = LDA(k=themes, maxIter=_STEPS, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(weighted)
-    mixtures = model.transform(weighted).select(*_DOCUMENT, vector_to_array("topicDistribution").alias("mixture"))
-    return mixtures.withColumn("mixture", F.when(F.array_max("mixture") > 0, F.col("mixture")))
+    return theme_mixtures(weighted, themes, _STEPS)
 
 
-def _top_words(words: DataFrame, mixtures: DataFrame) -> DataFrame:
+def _top_words(words: DataFrame, mixtures: DataFrame, themes: int) -> DataFrame:
     """For each theme, the words that add most to how far it differs from the captions as a whole."""
     said = (
-        words.join(mixtures, _DOCUMENT)
-        .select("word", "count", F.posexplode("mixture").alias("theme", "part"))
-        .groupBy("word", "theme")
-        .agg(F.expr("sum(count * part) AS said"))
+        words.join(mixtures.where("mixture IS NOT NULL"), _DOCUMENT)
+        .groupBy("word")
+        .agg(F.array(*(F.expr(f"sum(count * mixture[{theme}])") for theme in range(themes))).alias("sums"))
+        .select("word", F.posexplode("sums").alias("theme", "said"))
     )
     sizes = said.groupBy("theme").agg(F.sum("said").alias("size")).selectExpr("theme", "size / sum(size) OVER () size")
     scored = said.withColumn("share", share_within("said", "word")).join(F.broadcast(sizes), "theme")

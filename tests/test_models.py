@@ -7,10 +7,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from airtime.models.clusters import channel_clusters
 from airtime.models.forecast import mention_forecast
+from airtime.models.lda import theme_mixtures
 from airtime.models.terms import term_suggestions
 from airtime.models.themes import country_themes
 from airtime.models.video_scores import ON_TOPIC, VideoScorer, backtest
@@ -21,6 +24,7 @@ from airtime.plans.feeds import video_metadata
 from airtime.queries import models
 from airtime.queries.support import TRAINING_END
 from airtime.schemas import CHANNELS, COUNTRIES, SILVER, STATE, VIDEO_RESOURCES, Table
+from airtime.sources.scratch import materialize
 from airtime.sources.tables import DataFolder
 from tests.builders import channel, copy, countries, day, hour, resource, stored_rows
 from tests.comparison import sql_rows, sql_table, values
@@ -154,6 +158,32 @@ def test_a_theme_of_rare_words_is_found(spark):
     assert set(top_words.split()) <= set(rare)
 
 
+@pytest.mark.parametrize("lengths", [[0], [5], [0, 1, 3000, *range(2, 120, 3)]])
+def test_mixtures_equal_those_of_inferring_one_document_at_a_time(spark, lengths):
+    chance = random.Random(5)
+    bags = [{word: chance.uniform(0.1, 3) for word in chance.sample(range(50 + n), n)} for n in lengths] + [{7: 0.0}]
+    rows = [(number, Vectors.sparse(4000, bag)) for number, bag in enumerate(bags)]
+    documents = materialize(spark.createDataFrame(rows, ["id", "features"]))
+    singly = LDA(k=3, maxIter=8, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents).transform(documents)
+    found = dict(theme_mixtures(documents, themes=3, steps=8).collect())
+    assert len(found) == len(bags)
+    for number, _, mixture in singly.collect():
+        assert found[number] == (pytest.approx(list(mixture), rel=1e-7) if any(mixture) else None)
+
+
+def test_every_step_of_the_theme_fit_uses_all_cores(spark):
+    context, segments = spark.sparkContext, [row for n in range(30) for row in copy(f"v{n}", [f"alfa mar{'x' * n}"])]
+    context.setLocalProperty("spark.jobGroup.id", "themes")
+    try:
+        country_themes(SILVER.of(spark, segments).coalesce(1), COUNTRIES.of(spark, countries("alfa")), themes=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("themes") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert tasks.count(context.defaultParallelism) >= 20
+
+
 def test_themes_account_for_every_mention(spark, data_dir):
     mentions = Counter(row["pais"] for row in sql_rows(data_dir, "segment_mentions"))
     divided = models.coverage_topics(spark, data_dir).groupBy("pais").sum("mencoes")
