near_duplicates: stop reshuffling rows that are already in place

Symptom: Grouping near copies shuffled almost seven times the size of its input.
Evidence: Of 683 MB shuffled on 0.10 GB, 329 MB were three shuffles of the whole text, and 190 MB were salted joins that mostly moved keys with only a few holders.
Fix: The distinct texts stay in buckets by digest and results are joined on a digest column, so the whole text moves once; keys that one bucket sees in full are counted there and totalled by a window, and only the others are salted. The buckets need a short-lived external table in the session's catalog.
Effect: at 0.6 GB of input CPU 742 -> 834 s, shuffle 4.04 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 3.15 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 4065 -> 3430 s, shuffle 44.17 -> 24.49 GB, spill 0.10 -> 0.00 GB, read 30.52 -> 30.14 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 638 -> 237 MB; with hot keys, at 0.6 GB of input CPU 1091 -> 1022 s, shuffle 2.50 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.28 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 411 -> 377 MB.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.llm.arrays import in_long_runs, numbers, pieces, run_heads, scramble
+from airtime.llm.arrays import in_long_runs, numbers, pieces, row_sums, run_heads, scramble
 from airtime.llm.documents import KEY, LAST_ID, key, spare_name, text, text_function, with_results
 from airtime.llm.parcels import PARCELS, Inbox, Parcel, bucket_count, per_bucket
 from airtime.llm.sketches import BANDS, Similarity
@@ -28,6 +28,7 @@ from airtime.sources.scratch import Materializer, Scratch, materialize, short_li
 PACK_SHINGLES = 200_000
 _LEAST_WEIGHT = 200
 _BUCKET_SHINGLES = 2_000_000
+_NODES_PER_SALT = 1024
 _BLOCKS = Parcel(0, {"key": "i8", "node": "i8", "slack": "i4"})
 _SHARED_BLOCKS = Parcel(1, _BLOCKS.columns)
 _WITNESS = -1
@@ -49,7 +50,10 @@ def near_duplicate_classes(
         "digest", "n_shingles", F.nullif("first.id", F.lit(LAST_ID)).alias("component_id"), "component_size"
     )
     alone = F.col("n_shingles") == 0
-    return with_results(docs, classes, {"digest": _digest()}).withColumns(
+    # Joining on the expression would shuffle the texts even for a caller that drops them.
+    digest = spare_name(docs, "digest")
+    classified = with_results(docs.withColumn(digest, _digest()), classes, {"digest": F.col(digest)})
+    return classified.drop(digest).withColumns(
         {
             "component_id": F.when(alone, F.col("doc_id").cast("long")).otherwise(F.col("component_id")),
             "component_size": F.when(alone, 1).otherwise(F.col("component_size")),
@@ -81,7 +85,7 @@ def jaccard_links(
     """
     with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
         join = _Join(similarity, pack_shingles, scratch.store)
-        nodes = join.nodes(docs)
+        nodes = join.nodes(docs, scratch)
         rows = docs.select(_digest().alias("digest"), key()["id"].alias("copy")).distinct()
         copies = rows.join(nodes.where("n_shingles > 0"), "digest").where("copy != id").selectExpr("id", "copy", "1D")
         ids = {side: F.nullif(side, F.lit(LAST_ID)) for side in ("doc_a", "doc_b")}
@@ -93,15 +97,40 @@ def _digest() -> Column:
 
 
 def _with_totals(nodes: DataFrame, totals: DataFrame, group: str) -> DataFrame:
-    """Joins each node's row to its group's, spreading the nodes of a large group over many tasks."""
-    return salted_join(nodes, totals, [group], F.col("node"))
+    """Joins each node's row to its group's, spreading the nodes of a large group over many tasks.
+
+    Neighbouring nodes share a salt, so that a group's row is not repeated for every one of them.
+    """
+    return salted_join(nodes, totals, [group], F.expr(f"node div {_NODES_PER_SALT}"))
+
+
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The postings of keys that several nodes hold, with the least of those as the ``leader``."""
+    rare, common = postings.where("rare"), postings.where("NOT rare")
+    totals = {"leader": F.min("node"), "holders": F.count("*")}
+    led = rare.withColumns({name: total.over(Window.partitionBy("key")) for name, total in totals.items()})
+    leaders = common.groupBy("key").agg(*(total.alias(name) for name, total in totals.items())).where("holders > 1")
+    return led.where("holders > 1").unionByName(_with_totals(common, leaders, "key")).drop("holders")
+
+
+def _with_largest_class(postings: DataFrame) -> DataFrame:
+    """The postings of keys that several classes hold, with the root of the class that has most as ``largest``."""
+    rare, common = postings.where("rare"), postings.where("NOT rare")
+    totals = {"largest": F.max_by("root", F.struct("count", "root")), "low": F.min("root"), "high": F.max("root")}
+    same_key = Window.partitionBy("key")
+    same_class = same_key.orderBy("root").rangeBetween(Window.currentRow, Window.currentRow)
+    counted = rare.withColumn("count", F.count("*").over(same_class))
+    compared = counted.withColumns({name: total.over(same_key) for name, total in totals.items()}).drop("count")
+    classes = common.groupBy("key", "root").count()
+    open_keys = classes.groupBy("key").agg(*(total.alias(name) for name, total in totals.items())).where("low < high")
+    return compared.where("low < high").unionByName(_with_totals(common, open_keys, "key")).drop("low", "high")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, pack_shingles: int) -> DataFrame:
     """For each distinct text its ``digest``, least ``KEY`` and set size, and its class's ``first`` key and size."""
     with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
         join = _Join(similarity, pack_shingles, scratch.store)
-        nodes = join.nodes(docs)
+        nodes = join.nodes(docs, scratch)
         rooted = nodes.drop("text").join(join.roots(nodes), "node", "left")
         rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "node")))
         totals = F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("component_size")
@@ -115,14 +144,15 @@ class _Join:
     pack_shingles: int
     store: Materializer
 
-    def nodes(self, docs: DataFrame) -> DataFrame:
+    def nodes(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
+        """The distinct texts, in buckets by ``digest``. A join on that fetches texts without shuffling them all."""
         similarity = self.similarity
         set_size = text_function(lambda texts: pa.array(similarity.hashed_sets(texts)[1]), "long")
         distinct = docs.groupBy(_digest().alias("digest")).agg(
             F.min(key()["id"]).alias("id"), F.count("*").alias("copies"), F.any_value(text()).alias("text")
         )
         sized = distinct.withColumns({"variant": key()["variant"], "n_shingles": set_size("text")})
-        return self.store(sized.withColumn("node", F.monotonically_increasing_id()))
+        return scratch.store_bucketed(sized.withColumn("node", F.monotonically_increasing_id()), "digest")
 
     def roots(self, nodes: DataFrame) -> DataFrame:
         """The ``root`` of the class of each ``node`` that has a candidate partner."""
@@ -142,17 +172,22 @@ class _Join:
         """The nodes that have postings, with their ``keys`` and an ``anchor`` that near copies mostly share."""
         anchored = postings.groupBy("node").agg(F.min("leader").alias("anchor"), F.collect_list("key").alias("keys"))
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-        return self.store(nodes.select("node", "id", weight, "text").join(anchored, "node"))
+        wanted = nodes.select("node", "digest").join(anchored, "node")
+        return self.store(nodes.select("digest", "id", weight, "text").join(wanted, "digest").drop("digest"))
 
     def _postings(self, nodes: DataFrame) -> DataFrame:
-        """Each ``key`` that several nodes keep, with each such ``node`` and the least of them, the ``leader``."""
-        shared = self.store(_shared_blocks(nodes, self.similarity))
-        counted = _with_totals(shared, shared.groupBy("key").count(), "key")
+        """Each ``key`` that several nodes keep, with each such ``node`` and the least of them, the ``leader``.
+
+        A key is ``rare`` if one bucket has seen all its holders. They fit in a task, so a window gives their totals in
+        one shuffle. Only the other keys need a salted join, which takes five.
+        """
+        shared = self.store(_shared_blocks(nodes, self.similarity)).withColumn("rare", F.col("count").isNotNull())
+        common = shared.where("NOT rare").drop("count")
+        counted = shared.where("rare").unionByName(_with_totals(common, common.groupBy("key").count(), "key"))
         commonest = Window.partitionBy("node", F.pmod("key", F.lit(BANDS))).orderBy(F.desc("count"), "key")
         ranked = counted.withColumn("rank", F.row_number().over(commonest))
-        kept = self.store(ranked.where("rank > slack").select("key", "node"))
-        leaders = kept.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-        return self.store(_with_totals(kept, leaders.where("holders > 1").drop("holders"), "key"))
+        kept = self.store(ranked.where("rank > slack").select("key", "node", "rare"))
+        return self.store(_with_leaders(kept))
 
     def _link_within_packs(self, members: DataFrame) -> DataFrame:
         roots, active = members.selectExpr("node", "node AS root"), members
@@ -167,10 +202,7 @@ class _Join:
 
     def _link_across_packs(self, members: DataFrame, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """Joins each pack that holds a *stray*, a node outside a key's largest class, to that key's other packs."""
-        rooted = self.store(postings.drop("leader").join(roots, "node"))
-        tallies = F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes")
-        open_keys = rooted.groupBy("key", "root").count().groupBy("key").agg(*tallies).where("classes > 1")
-        compared = _with_totals(rooted, open_keys, "key")
+        compared = _with_largest_class(self.store(postings.drop("leader").join(roots, "node")))
         disputed = self.store(compared.selectExpr("key", "node", "root", "root != largest AS stray"))
         if disputed.isEmpty():
             return roots
@@ -195,7 +227,7 @@ class _Join:
         meetings = entries.where("stray").selectExpr("key", "pack AS other").join(entries, "key")
         tiles = meetings.selectExpr("least(pack, other) AS low", "greatest(pack, other) AS high").distinct()
         sides = tiles.selectExpr(*_TILE, "explode(array_distinct(array(low, high))) AS pack")
-        return sides.join(packs.join(members, "node"), "pack")
+        return sides.join(packs, "pack").join(members, "node")
 
     def _link(self, members: DataFrame, tile: tuple[str, ...]) -> DataFrame:
         return self.store(_per_tile(members, tile, self.similarity.link, "root long, merged long"))
@@ -213,7 +245,8 @@ def _shared_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key``, ``node`` and ``slack`` of every block that another node has, too.
 
     Blocks that repeat within a piece of input are known to be shared, and spread out by their nodes. Their key's
-    bucket gets a single witness, so no key is hot.
+    bucket gets a single witness, so no key is hot. A key without a witness has all its holders in its bucket, which
+    gives them their ``count``; that of the others is null.
     """
     buckets = bucket_count(nodes.sparkSession, nodes.agg(F.sum("n_shingles")).first()[0] or 0, _BUCKET_SHINGLES)
 
@@ -235,9 +268,17 @@ def _shared_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         blocks = inbox.read(_BLOCKS)
         keys, holders = numbers(blocks, "key", "node")
         order = np.argsort(keys)
-        yield from blocks.take(order[in_long_runs(run_heads(keys[order])) & (holders[order] != _WITNESS)]).to_batches()
+        order = order[in_long_runs(run_heads(keys[order]))]
+        counts, witness = np.unique_counts(keys[order]).counts, holders[order] == _WITNESS
+        complete = row_sums(witness, counts) == 0
+        rare, counts = np.repeat(complete, counts), counts[complete]
+        yield from blocks.take(order[rare]).append_column("count", pa.array(np.repeat(counts, counts))).to_batches()
+        yield from uncounted(blocks.take(order[~rare & ~witness]))
         for portion in inbox.portions(_SHARED_BLOCKS):
-            yield from portion.to_batches()
+            yield from uncounted(portion)
+
+    def uncounted(blocks: pa.Table) -> list[pa.RecordBatch]:
+        return blocks.append_column("count", pa.nulls(len(blocks), pa.int64())).to_batches()
 
     parcels = nodes.select("node", "text").mapInArrow(deal, PARCELS)
-    return per_bucket(parcels, buckets, keep_shared, "key long, node long, slack int")
+    return per_bucket(parcels, buckets, keep_shared, "key long, node long, slack int, count long")

@@ -12,6 +12,8 @@ from airtime.sources.files import Folder
 
 Materializer = Callable[[DataFrame], DataFrame]
 
+_OPEN_BUCKETS = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
@@ -47,6 +49,25 @@ class Scratch:
         rows.write.options(**parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """``store`` for rows that were just grouped by ``key``, so that a join on it need not shuffle them again.
+
+        Each shuffle partition becomes a bucket. A task thus has one bucket or a few small ones, and writes them without
+        a sort. Spark learns of buckets only from its catalog, where the files are listed until they have been opened.
+        """
+        conf, table = self._spark.conf, f"airtime_{uuid.uuid4().hex}"
+        partitions = conf.get("spark.sql.shuffle.partitions")
+        buckets = int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions))
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        before = conf.get(setting)
+        conf.set(setting, _OPEN_BUCKETS)
+        try:
+            rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=self.new_path())
+            return self._spark.table(table)
+        finally:
+            conf.set(setting, before)
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def discard(self) -> None:
         self._folder.discard()
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,25 @@ def corpus() -> list[str | None]:
     return texts
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets options of the session for one test."""
+    before = {}
+
+    def set_option(name: str, value: int) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize(
     "similarity, pack", [(Similarity(), PACK_SHINGLES), (Similarity(), 2500), (Similarity(2, 50), 20_000)]
 )
@@ -81,3 +101,26 @@ def test_exactly_one_row_of_each_class_stays(spark):
     rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (3, third), (8, None), (9, "")]
     kept = drop_near_duplicates(with_ids(spark, [*rows, (None, "no id"), (None, "NO id")])).collect()
     assert sorted(row.doc_id or 99 for row in kept) == [3, 3, 7, 8, 9, 99]
+
+
+def test_the_whole_text_is_shuffled_once_even_without_broadcasts(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.createDataFrame([(n, edited(prose(n // 2, 200), n, 1)) for n in range(8)], "doc_id long, text string")
+    near_duplicate_classes(docs).drop("text").write.format("noop").mode("append").save()
+    after_grouping = [columns for plan in written_plans[1:] for columns in shuffled_columns(plan) if "text" in columns]
+    # Only the texts that have a candidate partner have keys.
+    assert after_grouping and all("keys" in columns for columns in after_grouping)
+    assert not spark.catalog.listTables(pattern="airtime_*")
+
+
+@pytest.mark.parametrize("texts_per_piece", [1, 1000])
+def test_odd_rows_get_the_same_classes_whether_keys_are_rare_or_common(spark, configure, texts_per_piece):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", texts_per_piece)
+    chain = [(n, numbered("w", 100 + 10 * n)) for n in range(1, 13)]
+    odd = [(None, chain[0][1]), chain[1], (3, numbered("w", 70)), (20, None), (21, ""), (None, None), (None, "no id")]
+    docs = with_ids(spark, chain + odd).selectExpr("*", "'own' AS digest")
+    result = near_duplicate_classes(docs, pack_shingles=500)
+    assert result.columns == [*docs.columns, "n_shingles", "component_id", "component_size"]
+    expected = [(n, 1, 14) for n in (*range(1, 13), None, 2)] + [(n, n, 1) for n in (3, 20, 21, None, None)]
+    rows = result.where("digest = 'own'").select("doc_id", "component_id", "component_size").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
