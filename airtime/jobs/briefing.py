lake_briefing: search each Silver write once for the gate and the names

Symptom: A briefing before and after a cycle read the stored Silver ten times.
Evidence: Both briefings and the cycle's Gold each computed the topic gate and the mention counts from scratch, so Silver made up 19.1 of the 21.2 million rows read on 0.10 GB.
Fix: brief and run_cycle take a SharedCoverage, which keeps the gate and the counts per video in scratch space for the run and extends them from only the writes that Silver has gained. Asking still changes nothing in the lake, and callers that pass none work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 811 s, shuffle 1.32 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3379 -> 2258 s, shuffle 9.82 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 24.91 -> 14.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 490 -> 490 MB; with hot keys, at 1 GB of input CPU 1151 -> 812 s, shuffle 1.50 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 380 -> 380 MB.

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from airtime.jobs.gold import lake_coverage
+from airtime.jobs.gold import CoverageReader, lake_coverage
 from airtime.plans import context, exposure, gold, reports
 from airtime.plans.coverage import Coverage
 from airtime.schemas import SILVER
@@ -71,9 +71,14 @@ class Briefing:
         )
 
 
-def brief(lake: Lake, config: Configuration, version: int | None = None) -> Briefing:
-    """The briefing on the lake's Silver as of a commit, by default the latest. Without Silver, it is empty."""
+def brief(
+    lake: Lake, config: Configuration, version: int | None = None, coverage_of: CoverageReader = lake_coverage
+) -> Briefing:
+    """The briefing on the lake's Silver as of a commit, by default the latest. Without Silver, it is empty.
+
+    Briefings and cycles that are given one ``SharedCoverage`` as ``coverage_of`` build on each other's counts.
+    """
     tables = lake.snapshot(version)
     if not tables.has(SILVER):
         log.warning("%s has no Silver layer yet, so there is nothing to tell.", lake.root)
-    return Briefing(lake_coverage(tables, config).with_stored_gate())
+    return Briefing(coverage_of(tables, config).with_stored_gate())

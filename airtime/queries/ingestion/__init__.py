@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.jobs.briefing import brief
 from airtime.jobs.cycle import last_run_id, run_cycle, run_due_cycles
+from airtime.jobs.shared_coverage import SharedCoverage
 from airtime.jobs.state import merge_state, recover_control
 from airtime.plans import discovery, feeds
 from airtime.plans.channels import interval_minutes
@@ -111,9 +112,10 @@ def lake_briefing(spark: SparkSession, data_dir: str, as_of: datetime = CYCLE_TI
     """Each country's exposure, bloc and context as a lake tells them after a cycle, beside its mentions before."""
     data = DataFolder(spark, data_dir)
     lake, config = working_lake(data, SILVER, STATE, WATERMARKS, RUNS), data.configuration()
-    before = brief(lake, config)
-    run_cycle(lake, data, config, as_of)
-    return brief(lake, config).overview(before)
+    shared = SharedCoverage()
+    before = brief(lake, config, coverage_of=shared)
+    run_cycle(lake, data, config, as_of, coverage_of=shared)
+    return brief(lake, config, coverage_of=shared).overview(before)
 
 
 def control_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

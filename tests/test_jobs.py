@@ -13,9 +13,10 @@ from airtime.jobs.briefing import QUESTIONS, brief
 from airtime.jobs.bronze import load_bronze
 from airtime.jobs.cycle import due_channels, run_cycle, run_due_cycles
 from airtime.jobs.dashboards import analytics_page, operations_page
-from airtime.jobs.gold import refresh_gold, update_gold
+from airtime.jobs.gold import lake_coverage, refresh_gold, update_gold
 from airtime.jobs.imports import import_tables
 from airtime.jobs.rebuild import rebuild_lake
+from airtime.jobs.shared_coverage import SharedCoverage
 from airtime.jobs.silver import build_silver, compact_silver, upsert_silver
 from airtime.jobs.state import merge_state, recover_control
 from airtime.jobs.totals import add_day, add_days
@@ -148,6 +149,41 @@ def test_a_recovered_lake_does_not_ingest_its_videos_again(lake, landing, config
     assert values(lake.read(RUNS).where("channel_id = 'c'"), "ingeridos", "pulados") == [(0, 1)]
 
 
+def test_briefings_around_a_cycle_search_the_stored_text_once_per_purpose(spark, odd_dir, written_plans):
+    lake_briefing(spark, odd_dir).write.format("noop").mode("append").save()
+    scans = [schema for plan in written_plans for schema in re.findall(r"ReadSchema: (.*)", plan)]
+    # The gate, the names and their terms, in the stored Silver and in what the cycle has added.
+    assert sum("texto_limpo" in schema and "segments:" not in schema for schema in scans) == 3 * 2
+
+
+def test_shared_coverage_equals_a_fresh_one_after_every_kind_of_change(spark, lake, landing, config):
+    shared = SharedCoverage()
+
+    def compare(config, version: int | None = None) -> None:
+        tables = lake.snapshot(version)
+        reused, fresh = shared(tables, config), lake_coverage(tables, config).with_stored_gate()
+        assert_same_rows(rows_of(reused.gate), rows_of(fresh.gate))
+        assert_same_rows(rows_of(reused.video_pairs), rows_of(fresh.video_pairs))
+
+    def silver(*copies: list[dict]):
+        return SILVER.of(spark, list(itertools.chain(*copies)))
+
+    compare(config)
+    stored = [copy(video, ["guerra alfa beta"]) for video in ("kept", "kept", "changed", "emptied", "outdated", None)]
+    odd = copy("kept", {5: "guerra beta"}, channel_id="idle"), copy("blank", ["alfa"], texto_limpo=None)
+    with lake.transaction("first") as first:
+        first.overwrite(SILVER, silver(*stored, *odd, copy("undated", ["guerra alfa"], dt=None, duration=None)))
+    compare(config)
+    with lake.transaction("second") as second:
+        changed = copy("changed", ["guerra beta"], dt=day(-1))
+        second.upsert(SILVER, silver(changed), keys=silver(changed, copy("emptied", [""])))
+        second.append(SILVER, silver(copy("outdated", ["alfa"], dt=day(1)), copy("kept", ["guerra alfa"], dt=day(-1))))
+    compare(config)
+    compare(config, version=1)
+    landing.land(COUNTRIES, countries("guerra"))
+    compare(landing.configuration(), version=1)
+
+
 def test_the_briefing_answers_from_the_silver_that_the_cycle_left(spark, odd_dir, landing):
     landing.land(SILVER, sql_rows(odd_dir, "cycle_silver"))
     for table in (CHANNELS, COUNTRIES):
