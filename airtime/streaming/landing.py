landing_import: parse and count all sources in one pass

Symptom: An import read every landed file three times, once for each source.
Evidence: A filter on a stream's batch skips no files, so three stages each read all 15,381 lines, and each source then had two aggregates and a join of its own for the account.
Fix: One pass parses each line by its source's schema into one staged table, from which the typed rows, the rejected lines and a single aggregate for the account are taken.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 600 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.41 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 170 -> 210 MB; at 6 GB of input CPU 2663 -> 2376 s, shuffle 16.45 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 44.24 -> 20.76 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 340 -> 604 MB; with hot keys, at 1 GB of input CPU 695 -> 720 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.41 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 170 -> 210 MB.

@@ -49,29 +49,48 @@ def import_report(lake: Lake) -> DataFrame:
 
 
 def _import_lines(change: Transaction, lines: DataFrame) -> None:
-    rejects, accounts = zip(*(_import_source(change, lines, *source) for source in SOURCES))
-    account = change.stage(functools.reduce(DataFrame.union, accounts))
-    change.append(REJECTED_LINES, functools.reduce(DataFrame.union, rejects))
+    parsed = change.stage(_parse_sources(lines))
+    loaded = functools.reduce(DataFrame.union, (_import_source(change, parsed, *source) for source in SOURCES))
+    account = change.stage(_account(parsed, loaded))
+    change.append(REJECTED_LINES, parsed.where("reason IS NOT NULL"))
     change.append(IMPORT_LOG, account)
     counts = account.groupBy("source").agg(F.sum("lines").alias("rows_read"), F.sum("loaded").alias("rows_promoted"))
     record_lineage(change, F.col("source"), counts)
 
 
-def _import_source(
-    change: Transaction, lines: DataFrame, table: Table, instant: str, items: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store one source's new rows, and return its rejected lines and its account."""
-    parsed = parse_lines(lines.where(F.col("source") == table.name), table)
-    parsed = change.stage(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    digest = F.sha2(F.to_json("row", EXACT_TIMES), 256).alias("digest")
-    rows = parsed.where("reason IS NULL").select(F.col("dt").alias("landed_on"), digest, "row.*")
+def _parse_sources(lines: DataFrame) -> DataFrame:
+    """Each line's row in a column named after its source, or else the ``line`` and the ``reason`` why it has none.
+
+    A filter on a stream's batch skips no files, so all sources are parsed in one pass. Each parser gets null for the
+    lines of the other sources.
+    """
+    names = [table.name for table, *_ in SOURCES]
+    parsed, reasons = lines.where(F.col("source").isin(names)).withColumnRenamed("line", "text"), []
+    for table, *_ in SOURCES:
+        is_own, reason = F.col("source") == table.name, f"{table.name}_reason"
+        own = parsed.withColumn("line", F.when(is_own, F.col("text")))
+        parsed = parse_lines(own, table).withColumnsRenamed({"row": table.name, "reason": reason})
+        reasons.append(F.when(is_own, F.col(reason)))
+    line = F.when(F.col("reason").isNotNull(), F.col("text")).alias("line")
+    return parsed.withColumn("reason", F.coalesce(*reasons)).select(*_FOLDER, "file", line, "reason", *names)
+
+
+def _import_source(change: Transaction, parsed: DataFrame, table: Table, instant: str, items: str) -> DataFrame:
+    """Store one source's new rows, and return the landing folder and the number of ``items`` of each."""
+    digest = F.sha2(F.to_json(table.name, EXACT_TIMES), 256).alias("digest")
+    readable = parsed.where((F.col("source") == table.name) & F.col("reason").isNull())
+    rows = readable.select(F.col("dt").alias("landed_on"), digest, f"{table.name}.*")
     firsts = best_per_group(rows, ["digest"], ["landed_on"]).withColumn("dt", utc_day(instant))
-    fresh = change.stage(change.unseen(LANDED[table.name], firsts, instant))
+    fresh = change.stage(change.unseen(LANDED[table.name], firsts, instant).withColumn("items", F.array_size(items)))
     change.append(LANDED[table.name], fresh)
+    return fresh.select(F.lit(table.name).alias("source"), F.col("landed_on").alias("dt"), "items")
+
 
+def _account(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What became of each landing folder's lines, given the rows that were loaded from them."""
+    read = parsed.select(*_FOLDER, "reason", F.lit(1).alias("lines"))
+    both = read.unionByName(loaded.withColumn("loaded", F.lit(1)), allowMissingColumns=True)
     rejected = (F.count_if(F.col("reason") == reason).alias(reason) for reason in (MALFORMED, INCOMPLETE))
-    read = parsed.groupBy(*_FOLDER).agg(F.count("*").alias("lines"), *rejected)
-    loaded = fresh.groupBy("landed_on").agg(F.count("*").alias("loaded"), total(F.array_size(items)).alias("items"))
-    account = read.join(loaded, F.col("dt").eqNullSafe(F.col("landed_on")), "left").fillna(0)
+    account = both.groupBy(*_FOLDER).agg(*(total(name).alias(name) for name in ("lines", "loaded", "items")), *rejected)
     repeated = F.col("lines") - F.col(MALFORMED) - F.col(INCOMPLETE) - F.col("loaded")
-    return parsed.where("reason IS NOT NULL").drop("row"), IMPORT_LOG.conform(account.withColumn("repeated", repeated))
+    return IMPORT_LOG.conform(account.withColumn("repeated", repeated))

@@ -52,6 +52,29 @@ def test_every_line_is_loaded_once_or_kept_with_its_reason(lake, tmp_path):
     assert lineage == [("feed_pages", 2, 1, 1), ("transcripts", 12, 11, 1), ("video_resources", 2, 1, 1)]
 
 
+def test_all_sources_are_imported_in_one_pass_over_the_files(lake, tmp_path, written_plans):
+    track, poll = as_line(capture(1, "v", segments=None)), as_line(page(1, ("v", 0)))
+    files = {
+        "transcripts.json/dt=unknown/lines": [track, track, poll, ""],
+        f"transcripts.json/dt={day(0)}/lines": [track, as_line(capture(1, "v", "same id"))],
+        f"feed_pages.json/dt={day(0)}/lines": [poll, "{", "{"],
+        f"feed_pages.json/dt={day(0)}/nested/lines": ["not in a day's folder"],
+    }
+    for name, lines in files.items():
+        file = tmp_path / "landed" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(lines) + "\n")
+    landing_import(lake, str(tmp_path / "landed")).catch_up()
+
+    assert values(import_report(lake)) == [
+        ("feed_pages", day(0), 3, 2, 0, 0, 1, 1),
+        ("transcripts", None, 4, 1, 1, 1, 1, 0),
+        ("transcripts", day(0), 2, 0, 0, 1, 1, 1),
+    ]
+    assert values(lake.read(REJECTED_LINES), "line") == ["", "{", "{", poll]
+    assert sum("Scan ExistingRDD" in plan for plan in written_plans) == 1
+
+
 def test_a_cut_off_line_of_a_stored_table_gives_no_row(spark, lake, tmp_path):
     line = as_line(state_row("v"))
     (tmp_path / f"{STATE.name}.json").write_text(f"{line[:20]}\n{line}\n{{}}\n")
